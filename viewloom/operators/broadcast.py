@@ -1,0 +1,19 @@
+"""Size-checked broadcasting of small tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest table, in rows, that is shipped whole to every task.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint ``df`` for a broadcast join only when its row count is within ``max_rows``.
+
+    The count runs on the (small) candidate table itself.  Beyond the bound the
+    table is joined by shuffle, where adaptive execution splits skewed keys.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
