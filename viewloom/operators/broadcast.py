@@ -12,8 +12,30 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint ``df`` for a broadcast join only when its row count is within ``max_rows``.
 
-    The count runs on the (small) candidate table itself.  Beyond the bound the
-    table is joined by shuffle, where adaptive execution splits skewed keys.
+    Meant for raw dimension tables and for tables already materialized by
+    ``materialize``, where the count is cheap.  Beyond the bound the table is
+    joined by shuffle, where adaptive execution splits skewed keys.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (counting stops past the bound)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the session's (shared) checkpoint folder.
+
+    Used for derived tables that are bounded by the domain (video classes,
+    signature lists) and read more than once, so their plan is not rerun.
+    """
+    from viewloom.session import shared_root
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def materialize_and_broadcast(df: DataFrame,
+                              max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``materialize`` then ``broadcast_if_small``."""
+    return broadcast_if_small(materialize(df), max_rows)

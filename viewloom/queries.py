@@ -144,3 +144,158 @@ def q_history_month_partitions(spark: SparkSession, root: str) -> DataFrame:
 def q_sink_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return storage.csv_round_trip(spark, Inputs(spark, root).videos,
                                   run_folder(spark, "videos_csv"))
+
+
+def _augmented(spark: SparkSession, root: str):
+    from viewloom.operators import affinity
+    i = Inputs(spark, root)
+    return (affinity.augment_users(i.users, i.quotas),
+            affinity.augment_videos(i.videos, i.profiles))
+
+
+def q_augment_users(spark: SparkSession, root: str) -> DataFrame:
+    return _augmented(spark, root)[0]
+
+
+def q_augment_videos(spark: SparkSession, root: str) -> DataFrame:
+    return _augmented(spark, root)[1]
+
+
+def q_affinity_tier_counts(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators import affinity
+    return affinity.affinity_tier_counts(*_augmented(spark, root))
+
+
+def q_quota_pick(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators import affinity
+    return affinity.quota_pick(*_augmented(spark, root)).select("user_id", "video_id",
+                                                                "weight_bucket")
+
+
+def q_quota_pick_inclusive(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators import affinity
+    return affinity.quota_pick(*_augmented(spark, root), inclusive=True) \
+        .select("user_id", "video_id", "weight_bucket")
+
+
+def q_history_view_date(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators import affinity
+    picks = affinity.quota_pick(*_augmented(spark, root))
+    return picks.select("user_id", "video_id", affinity.view_date().alias("view_date"))
+
+
+def q_history_view_duration(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators import affinity
+    picks = affinity.quota_pick(*_augmented(spark, root))
+    return picks.select("user_id", "video_id", affinity.view_duration().alias("view_duration"))
+
+
+def q_history_view_duration_long_buckets(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators import affinity
+    picks = affinity.quota_pick(*_augmented(spark, root))
+    return picks.select("user_id", "video_id",
+                        affinity.view_duration(affinity.LONG_BUCKETS_CLEAN).alias("view_duration"))
+
+
+def q_history_generate(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.plans.history_job import run_history_generation
+    i = Inputs(spark, root)
+    return run_history_generation(spark, i.users, i.videos, i.quotas, i.profiles,
+                                  run_folder(spark, "history_generate"))
+
+
+def _model_inputs(spark: SparkSession, root: str):
+    i = Inputs(spark, root)
+    return i.history, i.users, i.videos
+
+
+def q_nb_temporal_split(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators import bayes
+    return bayes.temporal_split(Inputs(spark, root).videos)
+
+
+def q_nb_feature_grid(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators import bayes
+    i = Inputs(spark, root)
+    return bayes.feature_grid(i.users, bayes.feature_values(i.videos))
+
+
+def q_nb_priors(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators import bayes
+    i = Inputs(spark, root)
+    return bayes.priors(i.history, i.videos)
+
+
+def q_nb_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators import bayes
+    counts = bayes.training_counts(*_model_inputs(spark, root))
+    return bayes.likelihood_rows(bayes.with_log_likelihoods(counts, 1.0))
+
+
+def q_nb_laplace(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators import bayes
+    counts = bayes.training_counts(*_model_inputs(spark, root))
+    return bayes.likelihood_rows(bayes.with_log_likelihoods(counts, 1.0, laplace=True))
+
+
+def q_nb_profile_scores(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators import bayes
+    return bayes.scored_profiles(*_model_inputs(spark, root))
+
+
+def q_nb_profile_predictions(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators import bayes
+    scored = bayes.scored_profiles(*_model_inputs(spark, root))
+    return bayes.predict(scored).select("user_id", *bayes.PROFILE, "n_videos", "watched", "pw",
+                                        "pn", "pred")
+
+
+def q_eval_confusion(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators import bayes
+    return bayes.confusion(bayes.predict(bayes.scored_profiles(*_model_inputs(spark, root))))
+
+
+def q_eval_metrics(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators import bayes
+    conf = bayes.confusion(bayes.predict(bayes.scored_profiles(*_model_inputs(spark, root))))
+    return bayes.with_metrics(conf).select("accuracy", "precision", "recall")
+
+
+def q_trending_videos(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators import bayes, evaluation
+    history, users, videos = _model_inputs(spark, root)
+    predicted = bayes.predict(bayes.scored_profiles(history, users, videos))
+    return evaluation.trending_videos(predicted, history, users, videos)
+
+
+def q_eval_trending_overlap(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators import evaluation
+    return evaluation.trending_overlap(q_trending_videos(spark, root))
+
+
+def q_nb_experiment(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.plans.experiment import metrics_frame, run_experiment
+    res = run_experiment(spark, *_model_inputs(spark, root), out=run_folder(spark, "nb"))
+    return metrics_frame(spark, [res])
+
+
+def q_nb_leak_free(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.plans.experiment import Setting, metrics_frame, run_experiment
+    res = run_experiment(spark, *_model_inputs(spark, root), Setting(leak_free=True))
+    return metrics_frame(spark, [res])
+
+
+def q_nb_param_grid(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.plans.experiment import run_param_grid
+    return run_param_grid(spark, *_model_inputs(spark, root), out=run_folder(spark, "nb_grid"))
+
+
+def q_nb_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.plans.experiment import threshold_sweep
+    return threshold_sweep(*_model_inputs(spark, root))
+
+
+def q_metrics_sentence(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.plans.experiment import run_experiment
+    res = run_experiment(spark, *_model_inputs(spark, root), out=run_folder(spark, "nb"))
+    return spark.createDataFrame([(res["sentence"],)], "value string")
