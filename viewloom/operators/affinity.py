@@ -195,7 +195,7 @@ def view_duration(long_buckets=LONG_BUCKETS_AS_WRITTEN, share: float = 0.8) -> C
             .otherwise(F.lit(share) * F.col("duration")))
 
 
-def _with_augmented(body: str) -> str:
+def augmented_sql(body: str) -> str:
     from viewloom.operators.cleaning import CLEAN_USERS_SQL, CLEAN_VIDEOS_SQL
     return f"""
 WITH clean_users AS ({CLEAN_USERS_SQL}), clean_videos AS ({CLEAN_VIDEOS_SQL}),
@@ -231,25 +231,25 @@ numbered AS (
 # DuckDB statements stating what the affinity and quota-pick queries return.  They
 # score the full user x video product on purpose, as an independent statement of
 # the class-level computation above.
-AUGMENT_USERS_SQL = _with_augmented("SELECT * FROM augmented_users")
-AUGMENT_VIDEOS_SQL = _with_augmented("SELECT * FROM augmented_videos")
-AFFINITY_TIER_COUNTS_SQL = _with_augmented(
+AUGMENT_USERS_SQL = augmented_sql("SELECT * FROM augmented_users")
+AUGMENT_VIDEOS_SQL = augmented_sql("SELECT * FROM augmented_videos")
+AFFINITY_TIER_COUNTS_SQL = augmented_sql(
     "SELECT user_id, weight_bucket, count(*) AS videos FROM tiered GROUP BY ALL")
-QUOTA_PICK_SQL = _with_augmented(
+QUOTA_PICK_SQL = augmented_sql(
     "SELECT user_id, video_id, weight_bucket FROM numbered WHERE pos < views_from_bucket")
-QUOTA_PICK_INCLUSIVE_SQL = _with_augmented(
+QUOTA_PICK_INCLUSIVE_SQL = augmented_sql(
     "SELECT user_id, video_id, weight_bucket FROM numbered WHERE pos <= views_from_bucket")
-HISTORY_VIEW_DURATION_SQL = _with_augmented("""
+HISTORY_VIEW_DURATION_SQL = augmented_sql("""
 SELECT user_id, video_id,
   CASE WHEN duration_bucket IN ('Tiring', 'Lengthy') THEN toleration_level * duration
        ELSE 0.8 * duration END AS view_duration
 FROM numbered WHERE pos < views_from_bucket""")
-HISTORY_VIEW_DURATION_LONG_BUCKETS_SQL = _with_augmented("""
+HISTORY_VIEW_DURATION_LONG_BUCKETS_SQL = augmented_sql("""
 SELECT user_id, video_id,
   CASE WHEN duration_bucket IN ('tiring', 'lengthy') THEN toleration_level * duration
        ELSE 0.8 * duration END AS view_duration
 FROM numbered WHERE pos < views_from_bucket""")
-HISTORY_GENERATE_SQL = _with_augmented("""
+HISTORY_GENERATE_SQL = augmented_sql("""
 SELECT user_id AS wh_user_id, video_id AS wh_video_id,
   CASE WHEN duration_bucket IN ('Tiring', 'Lengthy') THEN toleration_level * duration
        ELSE 0.8 * duration END AS view_duration

@@ -32,3 +32,4 @@ HISTORY_MONTH_PARTITIONS_SQL = """
 SELECT strftime(view_date, '%Y-%m') AS view_month, count(*) AS row_count
 FROM watch_events GROUP BY 1
 """
+STREAM_HISTORY_DEDUPE_SQL = "SELECT DISTINCT * FROM watch_events"

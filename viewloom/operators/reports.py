@@ -306,3 +306,5 @@ UNION ALL SELECT 'query_8', row_number() OVER (ORDER BY view_count DESC, strptim
 UNION ALL SELECT 'query_9', row_number() OVER (ORDER BY number_of_users DESC, category NULLS LAST), category, number_of_users FROM r9
 UNION ALL SELECT 'query_10', row_number() OVER (ORDER BY view_count DESC, occupation NULLS LAST), occupation, view_count FROM r10
 """
+STREAM_VIEWS_BY_CATEGORY_SQL = _enriched(
+    "SELECT category, count(*) AS views FROM enriched GROUP BY category")

@@ -299,3 +299,86 @@ def q_metrics_sentence(spark: SparkSession, root: str) -> DataFrame:
     from viewloom.plans.experiment import run_experiment
     res = run_experiment(spark, *_model_inputs(spark, root), out=run_folder(spark, "nb"))
     return spark.createDataFrame([(res["sentence"],)], "value string")
+
+
+def _landing(root: str, table: str) -> tuple[str, str]:
+    return root.rstrip("/"), f"{table}.parquet"
+
+
+def q_stream_clean_videos(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.streaming import jobs
+    folder = run_folder(spark, "stream_clean_videos")
+    landing, glob = _landing(root, "video_catalog")
+    schema = Inputs(spark, root).raw("video_catalog").schema
+    jobs.stream_clean_videos(spark, landing, glob, f"{folder}/videos", f"{folder}/checkpoint",
+                             schema)
+    return jobs.read_clean_videos(spark, f"{folder}/videos")
+
+
+def q_stream_history_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.streaming import jobs
+    folder = run_folder(spark, "stream_history_dedupe")
+    landing, glob = _landing(root, "watch_events")
+    schema = Inputs(spark, root).history.schema
+    jobs.stream_history_dedupe(spark, landing, glob, f"{folder}/history", f"{folder}/checkpoint",
+                               schema)
+    return jobs.read_history_table(spark, f"{folder}/history")
+
+
+def q_stream_views_by_category(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.streaming import jobs
+    folder = run_folder(spark, "stream_views_by_category")
+    landing, glob = _landing(root, "watch_events")
+    i = Inputs(spark, root)
+    jobs.stream_views_by_category(spark, landing, glob, i.videos, f"{folder}/counts",
+                                  f"{folder}/checkpoint", i.history.schema)
+    return jobs.latest_counts(spark, f"{folder}/counts")
+
+
+def q_viewing_reports(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.plans.reports_job import run_viewing_reports
+    i = Inputs(spark, root)
+    return run_viewing_reports(spark, i.history, i.users, i.videos, i.profiles,
+                               run_folder(spark, "viewing_reports"))
+
+
+def q_demo_end_to_end(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.plans.demo import run_demo
+    from viewloom.plans.experiment import metrics_frame
+    i = Inputs(spark, root)
+    res = run_demo(spark, i.raw("user_lines"), i.raw("video_catalog"), i.quotas, i.profiles,
+                   run_folder(spark, "demo"))
+    return metrics_frame(spark, [res])
+
+
+def q_snapshot_sample(spark: SparkSession, root: str, fraction: float = 0.05,
+                      seed: int = 1) -> DataFrame:
+    from pyspark.sql import functions as F
+    from viewloom.functions.random import keep_with_probability
+    from viewloom.sources.files import snapshot
+    users = Inputs(spark, root).users.select("user_id").distinct()
+    sample = users.where(keep_with_probability(fraction, seed, "users", F.col("user_id")))
+    return snapshot(spark, sample, run_folder(spark, "user_sample"))
+
+
+def q_category_dimension(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators.synth import category_dimension
+    from viewloom.sources.files import snapshot
+    dims = category_dimension(Inputs(spark, root).raw("category_feed"))
+    return snapshot(spark, dims, run_folder(spark, "categories"))
+
+
+def q_quota_split(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators.synth import quota_split
+    return quota_split(Inputs(spark, root).users)
+
+
+def q_assign_interest(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators.synth import assign_interest
+    i = Inputs(spark, root)
+    return assign_interest(i.users, i.profiles)
+
+
+def q_inject_noise(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators.synth import inject_noise
+    return inject_noise(Inputs(spark, root).videos, key="video_id")
