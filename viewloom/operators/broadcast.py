@@ -25,14 +25,17 @@ def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the session's (shared) checkpoint folder.
+    """Compute ``df`` once, store it as Parquet in the shared folder and read it back.
 
-    Used for derived tables that are bounded by the domain (video classes,
-    signature lists) and read more than once, so their plan is not rerun.
+    Used for tables read more than once (cleaned dimensions, video classes,
+    signature lists, trained counts) so their plan is not rerun, and to cut
+    lineage: a lost executor re-reads the stored files instead of recomputing.
+    The stored table also gives the optimizer its real size.
     """
-    from viewloom.session import shared_root
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    from viewloom.session import run_folder
+    path = run_folder(df.sparkSession, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def materialize_and_broadcast(df: DataFrame,

@@ -205,8 +205,14 @@ def q_history_generate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _model_inputs(spark: SparkSession, root: str):
+    """History plus cleaned users and videos, the latter computed once and checkpointed.
+
+    The model reads both dimensions in many small steps; materializing them
+    keeps every step from re-running the cleaning.
+    """
+    from viewloom.operators.broadcast import materialize
     i = Inputs(spark, root)
-    return i.history, i.users, i.videos
+    return i.history, materialize(i.users), materialize(i.videos)
 
 
 def q_nb_temporal_split(spark: SparkSession, root: str) -> DataFrame:

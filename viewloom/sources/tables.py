@@ -1,8 +1,9 @@
 """Access to the raw input tables stored as Parquet.
 
-Some exports deliver the same record more than once (a re-sent file part);
-such copies share the table's natural key and are collapsed on read.  The
-history is different: a repeated view is data, so it is never collapsed here.
+The dimension exports hold each record once; a re-sent file part would repeat
+whole rows, which ``collapse_copies`` removes (a shuffle on the natural key,
+so it is off unless asked for).  The history is different: a repeated view is
+data, so it is never collapsed here.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table, collapsing redundant copies of keyed records."""
+def read_table(spark: SparkSession, root: str, name: str,
+               collapse_copies: bool = False) -> DataFrame:
+    """Read one raw table; optionally keep one row per natural key of a keyed table."""
     df = spark.read.parquet(table_path(root, name))
     key = COPY_KEYS.get(name)
-    if key:
+    if key and collapse_copies:
         df = df.dropDuplicates(list(key))
     return df
 
