@@ -59,3 +59,32 @@ def test_snapshot_reads_back_same_rows(spark):
     stored = snapshot(spark, df, path)
     assert sorted(r[0] for r in stored.collect()) == list(range(1000))
     assert spark.read.parquet(path).count() == 1000
+
+
+def test_read_text_export_numbers_lines_across_blocks(spark, tmp_path):
+    from viewloom.sources.user_lines import read_text_export
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        # Export lines made up for the test, long enough to span several read blocks.
+        for name, n in (("a.csv", 900), ("b.csv", 7)):
+            (tmp_path / name).write_text("".join(f"{i},{'x' * 30}\n" for i in range(1, n + 1)))
+        rows = read_text_export(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 907
+    assert all(int(r["line"].split(",")[0]) == r["line_no"] for r in rows)
+
+
+def test_read_catalog_csv(spark, tmp_path):
+    from viewloom.sources.video_catalog import read_catalog_csv, scan_videos_typed
+    # A catalog export made up for the test, with a quoted comma and an unparsable time.
+    (tmp_path / "v.csv").write_text(
+        ",video_id,title,country,lat,long,duration_bucket,duration,category,"
+        "max_available_resolution,posted_on,url\n"
+        '0,1,"Quillby Marvels, Inc",US,38.44,-97.12,Short,7.0,Magic Tricks,1080p,'
+        "2020-10-02 18:30:00,http://tubeland.example/videoId=1\n"
+        "1,2,Plain,UK,1,2,tiring,,Hiking,240p,unknown,http://tubeland.example/videoId=2\n")
+    rows = {r["video_id"]: r for r in scan_videos_typed(read_catalog_csv(spark, str(tmp_path)))
+            .collect()}
+    assert rows[1]["title"] == "Quillby Marvels, Inc" and rows[1]["duration"] == 7
+    assert rows[2]["duration"] is None and rows[2]["posted_on"] is None

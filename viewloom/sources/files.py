@@ -11,7 +11,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "quote": '"',
     "multiLine": "true",
-    "nullValue": "",
+    # Nulls are written as \N and empty text as "", so both survive a round trip.
+    "nullValue": "\\N",
     "emptyValue": '""',
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "encoding": "UTF-8",
@@ -27,6 +28,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
     """Read CSV parts written by ``write_csv`` under a declared schema."""
     opts = dict(CSV_OPTIONS, header=str(header).lower(), mode="PERMISSIVE")
+    opts.pop("emptyValue")
     return spark.read.schema(schema).options(**opts).csv(path)
 
 

@@ -33,13 +33,25 @@ def scan_user_lines(lines: DataFrame, header_token: str = USER_HEADER_TOKEN) ->
 def read_text_export(spark, path: str) -> DataFrame:
     """Read export files as lines with their file name and 1-based line number.
 
-    Line numbers come from a per-file window, so each file is numbered by one
-    task; export files are bounded in size by the exporter.
+    A large file is read as several blocks by different tasks.  A line's
+    number is the number of lines in earlier blocks of its file plus its place
+    in its own block; only the per-block line counts (one row per block) are
+    ranked per file, so no task ever holds a whole file.
     """
     from pyspark.sql.window import Window
     raw = (spark.read.text(path)
            .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("source_file"),
+                   F.input_file_block_start().alias("block"),
                    F.monotonically_increasing_id().alias("_pos"),
                    F.col("value").alias("line")))
-    w = Window.partitionBy("source_file").orderBy("_pos")
-    return raw.select("source_file", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+    blocks = raw.groupBy("source_file", "block").agg(F.count("*").alias("n"),
+                                                      F.min("_pos").alias("first_pos"))
+    before = Window.partitionBy("source_file").orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = blocks.select("source_file", "block", "first_pos",
+                            F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    return (raw.join(offsets, ["source_file", "block"])
+            .select("source_file",
+                    (F.col("offset") + F.col("_pos") - F.col("first_pos") + 1).cast("bigint")
+                    .alias("line_no"),
+                    "line"))

@@ -27,3 +27,19 @@ def scan_videos_typed(catalog: DataFrame) -> DataFrame:
 
 def video_columns() -> list[str]:
     return list(VIDEO_COLUMNS)
+
+
+def read_catalog_csv(spark, path: str) -> DataFrame:
+    """Read raw catalog CSV exports (header, quoted titles) as text columns plus numbers.
+
+    The first, unnamed column is the export's row number (``_c0``).  Values that
+    do not fit the declared type become null.
+    """
+    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+    numeric = {"_c0": LongType(), "video_id": LongType(), "lat": DoubleType(),
+               "long": DoubleType(), "duration": DoubleType()}
+    names = ["_c0", *VIDEO_COLUMNS]
+    schema = StructType([StructField(n, numeric.get(n, StringType())) for n in names])
+    return (spark.read.schema(schema)
+            .options(header="true", quote='"', escape='"', multiLine="true", mode="PERMISSIVE")
+            .csv(path))
