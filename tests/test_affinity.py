@@ -15,6 +15,7 @@ from viewloom.operators import affinity
     ("augment_users", affinity.AUGMENT_USERS_SQL),
     ("augment_videos", affinity.AUGMENT_VIDEOS_SQL),
     ("affinity_tier_counts", affinity.AFFINITY_TIER_COUNTS_SQL),
+    ("affinity_class_scores", affinity.AFFINITY_CLASS_SCORES_SQL),
     ("quota_pick", affinity.QUOTA_PICK_SQL),
     ("quota_pick_inclusive", affinity.QUOTA_PICK_INCLUSIVE_SQL),
     ("history_view_duration", affinity.HISTORY_VIEW_DURATION_SQL),

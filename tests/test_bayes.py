@@ -87,6 +87,7 @@ def test_metrics_sentence_format():
     ("nb_temporal_split", bayes.NB_TEMPORAL_SPLIT_SQL),
     ("nb_feature_grid", bayes.NB_FEATURE_GRID_SQL),
     ("nb_priors", bayes.NB_PRIORS_SQL),
+    ("nb_training_counts", bayes.NB_TRAINING_COUNTS_SQL),
     ("nb_likelihoods", bayes.NB_LIKELIHOODS_SQL),
     ("nb_laplace", bayes.NB_LAPLACE_SQL),
     ("eval_confusion", bayes.EVAL_CONFUSION_SQL),

@@ -118,6 +118,21 @@ def affinity_tier_counts(aug_users: DataFrame, aug_videos: DataFrame) -> DataFra
             .select("user_id", "weight_bucket", F.col("videos").cast("bigint").alias("videos")))
 
 
+def affinity_class_scores(aug_users: DataFrame, aug_videos: DataFrame) -> DataFrame:
+    """Per user and video class: the affinity weight, its tier, the tier quota and the class size.
+
+    This is the per-pair affinity in compact form: every video of a class has
+    the same weight for a given user.
+    """
+    sct = materialize(signature_class_tiers(signatures(aug_users), video_classes(aug_videos)))
+    quota = F.coalesce(*[F.when(F.col("weight_bucket") == t, F.col(f"views_from_{t}"))
+                         for t in TIERS])
+    return (aug_users.join(broadcast_if_small(sct), list(SIGNATURE))
+            .select("user_id", *VIDEO_CLASS, (F.col("tenths") / 10.0).alias("weight"),
+                    "weight_bucket", quota.alias("views_from_bucket"),
+                    F.col("videos").cast("bigint").alias("videos")))
+
+
 def _user_tier_quotas(aug_users: DataFrame) -> DataFrame:
     quota = F.explode(F.array(*[
         F.struct(F.lit(t).alias("weight_bucket"), F.col(f"views_from_{t}").alias("quota"))
@@ -171,7 +186,7 @@ def quota_pick(aug_users: DataFrame, aug_videos: DataFrame, inclusive: bool = Fa
                          .alias("weight"), "duration", "duration_bucket", "toleration_level")
 
 
-# Reference day and offset distribution of synthetic view dates.
+# Base day and offset distribution of synthetic view dates.
 VIEW_DATE_BASE = dt.date(2021, 1, 20)
 VIEW_DATE_MEAN_DAYS = 100.0
 VIEW_DATE_SD_DAYS = 10.0
@@ -209,7 +224,8 @@ augmented_videos AS (
   SELECT v.video_id, v.category, v.country, v.duration, v.duration_bucket, p.target_age, p.sd
   FROM clean_videos v LEFT JOIN category_profiles p ON v.category = p.category),
 scored AS (
-  SELECT u.user_id, v.video_id, u.toleration_level, v.duration, v.duration_bucket,
+  SELECT u.user_id, v.video_id, u.toleration_level, v.duration, v.duration_bucket, v.category,
+    v.country,
     (CASE WHEN u.interest = v.category THEN 5 ELSE 0 END
      + CASE WHEN u.location = v.country THEN 4 ELSE 0 END
      + CASE WHEN v.target_age - v.sd < u.age AND u.age < v.target_age + v.sd THEN 1 ELSE 0 END)
@@ -233,6 +249,10 @@ numbered AS (
 # the class-level computation above.
 AUGMENT_USERS_SQL = augmented_sql("SELECT * FROM augmented_users")
 AUGMENT_VIDEOS_SQL = augmented_sql("SELECT * FROM augmented_videos")
+AFFINITY_CLASS_SCORES_SQL = augmented_sql("""
+SELECT user_id, category, country, tenths / 10.0 AS weight, weight_bucket, views_from_bucket,
+  count(*) AS videos
+FROM tiered GROUP BY ALL""")
 AFFINITY_TIER_COUNTS_SQL = augmented_sql(
     "SELECT user_id, weight_bucket, count(*) AS videos FROM tiered GROUP BY ALL")
 QUOTA_PICK_SQL = augmented_sql(

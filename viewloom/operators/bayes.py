@@ -373,6 +373,17 @@ experiment AS (
 NB_TEMPORAL_SPLIT_SQL = model_sql("SELECT * FROM split")
 NB_FEATURE_GRID_SQL = model_sql("SELECT * FROM grid")
 NB_PRIORS_SQL = model_sql("SELECT * FROM priors")
+NB_TRAINING_COUNTS_SQL = model_sql("""
+SELECT g.user_id, g.feature, g.value, coalesce(c1.cnt, 0) AS pos_cnt,
+  coalesce(t1.total, 0) AS pos_total, coalesce(c0.cnt, 0) AS neg_cnt,
+  coalesce(t0.total, 0) AS neg_total
+FROM grid g
+LEFT JOIN cnts c1 ON c1.user_id = g.user_id AND c1.label = 1 AND c1.feature = g.feature
+  AND c1.value = g.value
+LEFT JOIN cnts c0 ON c0.user_id = g.user_id AND c0.label = 0 AND c0.feature = g.feature
+  AND c0.value = g.value
+LEFT JOIN totals t1 ON t1.user_id = g.user_id AND t1.label = 1
+LEFT JOIN totals t0 ON t0.user_id = g.user_id AND t0.label = 0""")
 NB_LIKELIHOODS_SQL = model_sql("SELECT * FROM lik")
 NB_LAPLACE_SQL = model_sql("SELECT * FROM lik", laplace=True)
 EVAL_CONFUSION_SQL = model_sql("SELECT * FROM confusion")

@@ -388,3 +388,13 @@ def q_assign_interest(spark: SparkSession, root: str) -> DataFrame:
 def q_inject_noise(spark: SparkSession, root: str) -> DataFrame:
     from viewloom.operators.synth import inject_noise
     return inject_noise(Inputs(spark, root).videos, key="video_id")
+
+
+def q_affinity_class_scores(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators import affinity
+    return affinity.affinity_class_scores(*_augmented(spark, root))
+
+
+def q_nb_training_counts(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators import bayes
+    return bayes.training_counts(*_model_inputs(spark, root)).drop("n_values")

@@ -18,17 +18,45 @@ DEFAULT_CONF = {
 }
 
 
+# Target bytes per shuffle partition and per scan split on a cluster.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Settings sized to the input: enough shuffle partitions that each holds about 256 MB.
+
+    Adaptive execution starts from that many partitions and coalesces small
+    ones, splits skewed join partitions, and broadcasts a side only when its
+    measured size is below the threshold.
+    """
+    partitions = max(2 * total_cores, -(-int(input_bytes) // PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES // 2),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(PARTITION_BYTES),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "viewloom",
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
+                  extra_conf: dict[str, str] | None = None,
+                  input_bytes: int | None = None, total_cores: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
 
-    UTC is required: every timestamp in the data model is UTC.
+    UTC is required: every timestamp in the data model is UTC.  With
+    ``input_bytes`` and ``total_cores`` the shuffle and scan sizes follow
+    ``scale_conf``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if input_bytes and total_cores:
+        conf.update(scale_conf(input_bytes, total_cores))
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
