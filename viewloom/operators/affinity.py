@@ -147,25 +147,82 @@ def max_quotas(aug_users: DataFrame) -> dict[str, int]:
     return {t: max(int(row[t] or 0), 0) for t in TIERS}
 
 
+def _ranked(df: DataFrame, keys: list[str], bound: int) -> DataFrame:
+    """Number rows by video id within ``keys`` and keep the first ``bound`` (a literal)."""
+    w = Window.partitionBy(*keys).orderBy("video_id")
+    return df.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= F.lit(bound))
+
+
 def signature_pick_lists(aug_users: DataFrame, aug_videos: DataFrame,
                          bounds: dict[str, int]) -> DataFrame:
-    """Per signature and tier, the first ``bounds[tier]`` videos by id, numbered from 1."""
-    k_max = max(bounds.values()) if bounds else 0
+    """Per signature and tier, the first ``bounds[tier]`` videos by id, numbered from 1.
+
+    Within a class only its first K videos can be among a tier's first K, so
+    everything starts from per-class top lists.  Tiers by construction:
+
+    - low: country differs from the location and category from the interest;
+      independent of age, so ranked once per (interest, location);
+    - mid: the location's country, category not the interest and not in the
+      age band; the first 2K of the (location, age) list suffice, because the
+      interest's class can remove at most K of them;
+    - high: the interest's category anywhere, or the location's country with
+      the category in the age band; the first K of each part suffice.
+    """
+    k_low, k_mid, k_high = bounds["low"], bounds["mid"], bounds["high"]
+    k_max = max(k_low, 2 * k_mid, k_high, 1)
+    video_cols = ["class_pos", "video_id", "duration", "duration_bucket"]
+    by_class = Window.partitionBy(*VIDEO_CLASS).orderBy("video_id")
+    class_top = materialize(
+        aug_videos.withColumn("class_pos", F.row_number().over(by_class))
+        .where(F.col("class_pos") <= F.lit(max(k_low, k_mid, k_high)))
+        .select(*VIDEO_CLASS, "target_age", "sd", *video_cols))
+    small = is_small(class_top, DEFAULT_MAX_BROADCAST_ROWS // len(USER_LOCATIONS))
+
+    def bc(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    sigs = materialize(signatures(aug_users))
+    in_band = ((F.col("target_age") - F.col("sd") < F.col("age"))
+               & (F.col("age") < F.col("target_age") + F.col("sd")))
+    in_band = F.coalesce(in_band, F.lit(False))
+
+    pairs = sigs.select("interest", "location").distinct()
+    foreign = bc(class_top.where(F.col("class_pos") <= F.lit(k_low)).withColumn(
+        "foreign_location",
+        F.explode(F.filter(F.array(*[F.lit(x) for x in USER_LOCATIONS]),
+                           lambda x: x != F.col("country")))))
+    low = _ranked(pairs.join(foreign, (pairs["location"] == foreign["foreign_location"])
+                             & (pairs["interest"] != foreign["category"])),
+                  ["interest", "location"], k_low).drop("foreign_location", "pos")
+    low = sigs.join(low, ["interest", "location"]).withColumn("weight_bucket", F.lit("low"))
+
+    places = sigs.select("location", "age").distinct()
+    local = bc(class_top)
+    at_home = places.join(local, places["location"] == local["country"])
+    mid_pre = _ranked(at_home.where(~in_band & (F.col("class_pos") <= F.lit(k_mid))),
+                      ["location", "age"], 2 * k_mid).drop("pos")
+    mid = (sigs.join(mid_pre, ["location", "age"]).where(F.col("interest") != F.col("category"))
+           .withColumn("weight_bucket", F.lit("mid")))
+
+    near = _ranked(at_home.where(in_band & (F.col("class_pos") <= F.lit(k_high))),
+                   ["location", "age"], k_high).drop("pos")
+    loved = _ranked(class_top.where(F.col("class_pos") <= F.lit(k_high))
+                    .withColumnRenamed("category", "interest"), ["interest"], k_high) \
+        .drop("pos").withColumn("category", F.col("interest"))
+    cols = [*SIGNATURE, *VIDEO_CLASS, "target_age", "sd", *video_cols]
+    high = (sigs.join(near, ["location", "age"]).select(*cols)
+            .unionByName(sigs.join(bc(loved), "interest").select(*cols))
+            .distinct().withColumn("weight_bucket", F.lit("high")))
+
+    cand = (low.select(*cols, "weight_bucket").unionByName(mid.select(*cols, "weight_bucket"))
+            .unionByName(high.select(*cols, "weight_bucket")))
     tier_bound = F.coalesce(*[F.when(F.col("weight_bucket") == t, F.lit(bounds[t]))
                               for t in TIERS])
-    by_class = Window.partitionBy(*VIDEO_CLASS).orderBy("video_id")
-    class_top = (aug_videos.withColumn("class_pos", F.row_number().over(by_class))
-                 .where(F.col("class_pos") <= F.lit(k_max)))
-    sct = signature_class_tiers(signatures(aug_users), video_classes(aug_videos))
-    cand = (sct.select(*SIGNATURE, *VIDEO_CLASS, "weight_bucket", "tenths")
-            .join(materialize_and_broadcast(class_top.select(*VIDEO_CLASS, "class_pos", "video_id",
-                                                             "duration", "duration_bucket")),
-                  list(VIDEO_CLASS))
-            .where(F.col("class_pos") <= tier_bound))
     by_list = Window.partitionBy(*SIGNATURE, "weight_bucket").orderBy("video_id")
     return (cand.withColumn("pos", F.row_number().over(by_list))
             .where(F.col("pos") <= F.lit(k_max))
             .where(F.col("pos") <= tier_bound)
+            .withColumn("tenths", weight_tenths())
             .select(*SIGNATURE, "weight_bucket", "pos", "video_id", "tenths", "duration",
                     "duration_bucket"))
 

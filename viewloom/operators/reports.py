@@ -189,42 +189,88 @@ def report_order(df: DataFrame, ascending: bool = False) -> list:
     return [F.asc(count) if ascending else F.desc(count), F.asc_nulls_last(key)]
 
 
-def viewing_reports_from_enriched(enriched: DataFrame) -> dict[str, tuple[DataFrame, list]]:
-    """The ten reports computed from one enriched history (one row per view).
-
-    Returns report name -> (report, order columns).
+# Grouping sets of the viewing-report job: name -> grouping columns.
+REPORT_GROUPS = {
+    "user": ("wh_user_id", "first", "last", "location"),
+    "location": ("location",),
+    "category": ("category",),
+    "duration": ("duration_bucket",),
+    "video": ("wh_video_id", "title"),
+    "resolution": ("resolution_preference",),
+    "month": ("month_no",),
+    "occupation": ("occupation",),
+}
+
+
+def report_counts(enriched: DataFrame, year: int = 2021,
+                  since: str = "2021-01-01") -> DataFrame:
+    """Every count the ten reports need, from one pass over the enriched history.
+
+    One aggregation over grouping sets (one scan, one shuffle, combined
+    map-side) yields per group: all views, views by US viewers, by viewers
+    recorded as 'F', from ``since`` on, and within ``year``.  ``grp`` names the
+    grouping set of each row.
     """
-    ones = enriched.withColumn("views", F.lit(1))
-    user_counts = ones.groupBy(F.col("wh_user_id").alias("user_id"), "first", "last", "location") \
-        .agg(F.count("*").alias("number_of_videos_watched"))
-    since = F.lit(dt.date(2021, 1, 1))
-    video_counts = ones.where(F.col("view_date") >= since) \
-        .groupBy(F.col("wh_video_id").alias("video_id"), "title") \
-        .agg(F.count("*").alias("view_count"))
-    us = ones.where(F.col("location") == F.lit("US"))
-    female = ones.where(female_filter(False))
-    reports = {
-        "query_1": user_counts.orderBy(*report_order(user_counts)).limit(10),
-        "query_2": grouped_views(ones, "location", "location", "number_of_users"),
-        "query_3": grouped_views(us, "category", "category", "view_count", 5),
-        "query_4": grouped_views(ones, "duration_bucket", "video_duration", "user_count", 4),
-        "query_5": video_counts.orderBy(*report_order(video_counts)).limit(10),
-        "query_6": grouped_views(ones, "resolution_preference", "resolution_preference",
-                                 "user_count", 3),
-        "query_7": grouped_views(female, "category", "category", "view_count", 5, ascending=True),
-        "query_8": report_by_month(enriched),
-        "query_9": grouped_views(ones, "category", "category", "number_of_users"),
-        "query_10": grouped_views(ones, "occupation", "occupation", "view_count"),
+    cols = [c for g in REPORT_GROUPS.values() for c in g]
+    keys = list(dict.fromkeys(cols))
+    frame = enriched.withColumn("month_no", F.month("view_date"))
+    gid = {}
+    for name, group in REPORT_GROUPS.items():
+        gid[name] = sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in group)
+    grp = None
+    for name, g in gid.items():
+        grp = (F.when(F.col("gid") == g, F.lit(name)) if grp is None
+               else grp.when(F.col("gid") == g, F.lit(name)))
+    start = F.lit(dt.date.fromisoformat(since))
+    in_year = F.col("view_date").between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31)))
+    agg = frame.groupingSets([list(g) for g in REPORT_GROUPS.values()], *keys).agg(
+        F.count("*").alias("views"),
+        F.count_if(F.col("location") == F.lit("US")).alias("us_views"),
+        F.count_if(female_filter(False)).alias("female_views"),
+        F.count_if(F.col("view_date") >= start).alias("recent_views"),
+        F.count_if(in_year).alias("year_views"),
+        F.grouping_id().alias("gid"))
+    return agg.withColumn("grp", grp).drop("gid")
+
+
+def viewing_reports_from_counts(counts: DataFrame, year: int = 2021) -> dict[str, tuple[DataFrame, list]]:
+    """The ten reports from ``report_counts``; returns name -> (report, order columns)."""
+    def part(name: str) -> DataFrame:
+        return counts.where(F.col("grp") == F.lit(name))
+
+    def top(df: DataFrame, k: int | None, ascending: bool = False):
+        order = report_order(df, ascending)
+        ordered = df.orderBy(*order)
+        return (ordered.limit(k) if k else ordered), order
+
+    users = part("user").select(F.col("wh_user_id").alias("user_id"), "first", "last", "location",
+                                F.col("views").alias("number_of_videos_watched"))
+    videos = part("video").where(F.col("recent_views") > 0).select(
+        F.col("wh_video_id").alias("video_id"), "title", F.col("recent_views").alias("view_count"))
+    months = part("month").where(F.col("year_views") > 0).select(
+        F.date_format(F.make_date(F.lit(year), F.col("month_no"), F.lit(1)), "MMMM").alias("month"),
+        F.col("year_views").alias("view_count"), "month_no")
+    month_order = [F.desc("view_count"), F.asc("month_no")]
+    cats = part("category")
+    return {
+        "query_1": top(users, 10),
+        "query_2": top(part("location").select("location", F.col("views").alias("number_of_users")),
+                       None),
+        "query_3": top(cats.where(F.col("us_views") > 0).select(
+            "category", F.col("us_views").alias("view_count")), 5),
+        "query_4": top(part("duration").select(F.col("duration_bucket").alias("video_duration"),
+                                               F.col("views").alias("user_count")), 4),
+        "query_5": top(videos, 10),
+        "query_6": top(part("resolution").select("resolution_preference",
+                                                 F.col("views").alias("user_count")), 3),
+        "query_7": top(cats.where(F.col("female_views") > 0).select(
+            "category", F.col("female_views").alias("view_count")), 5, ascending=True),
+        "query_8": (months.orderBy(*month_order).select("month", "view_count", "month_no"),
+                    month_order),
+        "query_9": top(cats.select("category", F.col("views").alias("number_of_users")), None),
+        "query_10": top(part("occupation").select("occupation", F.col("views").alias("view_count")),
+                        None),
     }
-    out = {}
-    for name, df in reports.items():
-        if name == "query_8":
-            order = [F.desc("view_count"),
-                     F.month(F.to_date(F.concat(F.lit("2021 "), F.col("month")), "yyyy MMMM"))]
-        else:
-            order = report_order(df, ascending=(name == "query_7"))
-        out[name] = (df, order)
-    return out
 
 
 def stack_reports(reports: dict[str, tuple[DataFrame, list]]) -> DataFrame:
@@ -236,7 +282,8 @@ def stack_reports(reports: dict[str, tuple[DataFrame, list]]) -> DataFrame:
     from pyspark.sql.window import Window
     parts = []
     for name, (df, order) in reports.items():
-        key, count = df.columns[0], df.columns[-1]
+        key = df.columns[0]
+        count = "view_count" if "month_no" in df.columns else df.columns[-1]
         parts.append(df.select(F.lit(name).alias("report"),
                                F.row_number().over(Window.orderBy(*order)).cast("int")
                                .alias("position"),

@@ -11,17 +11,20 @@ from viewloom.sources.files import write_parquet, write_single_csv
 
 def run_viewing_reports(spark: SparkSession, history: DataFrame, users: DataFrame,
                         videos: DataFrame, profiles: DataFrame, out: str) -> DataFrame:
-    """Store the enriched history under ``out/enriched``, write ``out/statistical/query_N``.
+    """Write the ten reports under ``out/statistical/query_N``.
 
-    The enriched history is written once (Parquet) and every report reads only
-    the columns it needs from it.  Each report is small and is written as one
-    CSV file with a header.  Returns all report rows as one long table.
+    The history is enriched once and consumed by a single grouping-sets
+    aggregation that yields every count the reports need (one pass over the
+    fact table, only the needed columns).  That small count table is stored
+    under ``out/counts``; each report is derived from it and written as one CSV
+    file with a header.  Returns all report rows as one long table.
     """
     if "logged_at" not in history.columns:
         history = history.withColumn("logged_at", F.lit(None).cast("timestamp"))
-    write_parquet(enrich.enrich_history(history, users, videos, profiles), f"{out}/enriched")
-    enriched = spark.read.parquet(f"{out}/enriched")
-    built = reports.viewing_reports_from_enriched(enriched)
+    enriched = enrich.enrich_history(history, users, videos, profiles)
+    write_parquet(reports.report_counts(enriched), f"{out}/counts")
+    counts = spark.read.parquet(f"{out}/counts")
+    built = reports.viewing_reports_from_counts(counts)
     for name, (df, order) in built.items():
-        write_single_csv(df, f"{out}/statistical/{name}", order)
+        write_single_csv(df.drop("month_no"), f"{out}/statistical/{name}", order)
     return reports.stack_reports(built)

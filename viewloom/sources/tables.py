@@ -34,5 +34,19 @@ def read_table(spark: SparkSession, root: str, name: str,
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
-    """The observed watch history, one row per logged view (repeats kept)."""
-    return spark.read.parquet(table_path(root, "watch_events"))
+    """The observed watch history, one row per logged view (repeats kept).
+
+    A history stored in fewer read splits than the session has cores (a small
+    table in a few large row groups) is spread evenly first, so the map side
+    of every job uses all cores.  A large history has far more splits than
+    cores and is read as it is.
+    """
+    return spread(spark.read.parquet(table_path(root, "watch_events")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer input splits."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
