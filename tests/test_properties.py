@@ -7,6 +7,7 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.helpers import norm_rows
 from viewloom.operators import cleaning, enrich, reports
@@ -113,15 +114,13 @@ def test_results_do_not_change_with_skew_handling(spark):
     profiles = spark.createDataFrame([("Music", 30, 5.0)], "category string, target_age int, "
                                                            "sd double")
     for c in ("join_date", "lat", "long", "location_bias", "toleration_level", "interest", "url"):
-        users = users.withColumn(c, __import__("pyspark.sql.functions", fromlist=["lit"]).lit(None)
-                                 .cast("string" if c in ("join_date", "interest", "url")
-                                       else "double"))
+        users = users.withColumn(c, F.lit(None).cast(
+            "string" if c in ("join_date", "interest", "url") else "double"))
     for c in ("country", "lat", "long", "duration", "max_available_resolution", "posted_on",
               "url"):
-        videos = videos.withColumn(c, __import__("pyspark.sql.functions", fromlist=["lit"]).lit(None)
-                                   .cast("double" if c in ("lat", "long") else
-                                         "int" if c == "duration" else
-                                         "timestamp" if c == "posted_on" else "string"))
+        videos = videos.withColumn(c, F.lit(None).cast(
+            "double" if c in ("lat", "long") else "int" if c == "duration"
+            else "timestamp" if c == "posted_on" else "string"))
 
     def run():
         e = enrich.enrich_history(history, users, videos, profiles)
