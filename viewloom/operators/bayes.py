@@ -168,19 +168,33 @@ def test_profiles(videos: DataFrame, cutoff: int = TRAIN_CUTOFF_EPOCH) -> DataFr
 def profile_scores(wide: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per (user, test profile): summed label-1 and label-0 log likelihoods (missing adds 0).
 
-    The grid is hash-partitioned by user once; the broadcast join with the
-    profile features keeps that partitioning, so the per-(user, profile) sum
-    runs without another shuffle.
+    Each user's likelihoods (one per catalog feature value, a domain-sized set)
+    are gathered into a map.  The user's rows for the first feature (one per
+    catalog value) are joined to the broadcast profiles on that value, which
+    yields exactly one row per (user, profile); the other three features are
+    map lookups.  No per-feature rows of the (user, profile) product are made.
     """
-    prof_long = (profiles.select(*PROFILE, *[F.col(f).alias(f"p_{f}") for f in PROFILE])
-                 .unpivot([f"p_{f}" for f in PROFILE], list(PROFILE), "feature", "value"))
-    scored = (wide.select("user_id", "feature", "value", "log_p1", "log_p0")
-              .repartition("user_id")
-              .join(broadcast_if_small(prof_long), ["feature", "value"]))
-    return (scored.groupBy("user_id", *[f"p_{f}" for f in PROFILE])
-            .agg(F.coalesce(F.sum("log_p1"), F.lit(0.0)).alias("p_watch"),
-                 F.coalesce(F.sum("log_p0"), F.lit(0.0)).alias("p_not"))
-            .withColumnsRenamed({f"p_{f}": f for f in PROFILE}))
+    anchor, others = PROFILE[0], PROFILE[1:]
+    key = F.concat_ws("\u0001", F.col("feature"), F.col("value"))
+    lik = wide.groupBy("user_id").agg(F.map_from_entries(F.collect_list(
+        F.struct(key, F.struct(F.col("log_p1").alias("w"), F.col("log_p0").alias("n")))))
+        .alias("lik"))
+    first = (wide.where(F.col("feature") == F.lit(anchor))
+             .select("user_id", F.col("value").alias(anchor), F.col("log_p1").alias("w0"),
+                     F.col("log_p0").alias("n0")))
+    rows = first.join(lik, "user_id").join(broadcast_if_small(profiles.select(*PROFILE)), anchor)
+
+    def total(part: str, base: str) -> F.Column:
+        terms = [F.coalesce(F.col(base), F.lit(0.0))]
+        for f in others:
+            hit = F.try_element_at(F.col("lik"), F.concat_ws("\u0001", F.lit(f), F.col(f)))
+            terms.append(F.coalesce(hit.getField(part), F.lit(0.0)))
+        out = terms[0]
+        for t in terms[1:]:
+            out = out + t
+        return out
+    return rows.select("user_id", *PROFILE, total("w", "w0").alias("p_watch"),
+                       total("n", "n0").alias("p_not"))
 
 
 def profile_watch_counts(history: DataFrame, videos: DataFrame,
