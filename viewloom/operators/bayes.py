@@ -168,30 +168,39 @@ def test_profiles(videos: DataFrame, cutoff: int = TRAIN_CUTOFF_EPOCH) -> DataFr
 def profile_scores(wide: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per (user, test profile): summed label-1 and label-0 log likelihoods (missing adds 0).
 
-    Each user's likelihoods (one per catalog feature value, a domain-sized set)
-    are gathered into a map.  The user's rows for the first feature (one per
-    catalog value) are joined to the broadcast profiles on that value, which
-    yields exactly one row per (user, profile); the other three features are
-    map lookups.  No per-feature rows of the (user, profile) product are made.
+    One aggregation per user gathers the user's likelihoods (one per catalog
+    feature value, a domain-sized set): the first feature's entries as a list,
+    each other feature's as a small map keyed by value.  The list is exploded
+    and joined to the broadcast profiles on the first feature (null-safe, with
+    an extra empty entry for profiles whose value is null), which yields
+    exactly one row per (user, profile); the other features are map lookups.
+    No per-feature rows of the (user, profile) product are made and the grid
+    is read once.
     """
     anchor, others = PROFILE[0], PROFILE[1:]
-    key = F.concat_ws("\u0001", F.col("feature"), F.col("value"))
-    lik = wide.groupBy("user_id").agg(F.map_from_entries(F.collect_list(
-        F.struct(key, F.struct(F.col("log_p1").alias("w"), F.col("log_p0").alias("n")))))
-        .alias("lik"))
-    first = (wide.where(F.col("feature") == F.lit(anchor))
-             .select("user_id", F.col("value").alias(anchor), F.col("log_p1").alias("w0"),
-                     F.col("log_p0").alias("n0")))
-    rows = first.join(lik, "user_id").join(broadcast_if_small(profiles.select(*PROFILE)), anchor)
-
-    def total(part: str, base: str) -> F.Column:
-        terms = [F.coalesce(F.col(base), F.lit(0.0))]
+    like = F.struct(F.col("log_p1").alias("w"), F.col("log_p0").alias("n"))
+    is_f = {f: F.col("feature") == F.lit(f) for f in PROFILE}
+    per_user = wide.groupBy("user_id").agg(
+        F.collect_list(F.when(is_f[anchor], F.struct(F.col("value").alias("v"), like.alias("e"))))
+        .alias("anchors"),
+        *[F.map_from_entries(F.collect_list(F.when(is_f[f], F.struct(F.col("value"), like))))
+          .alias(f"m_{f}") for f in others])
+    no_value = F.struct(F.lit(None).cast("string").alias("v"),
+                        F.struct(F.lit(None).cast("double").alias("w"),
+                                 F.lit(None).cast("double").alias("n")).alias("e"))
+    rows = (per_user
+            .select("user_id", *[f"m_{f}" for f in others],
+                    F.explode(F.concat(F.col("anchors"), F.array(no_value))).alias("a"))
+            .select("user_id", *[f"m_{f}" for f in others], F.col("a.v").alias("anchor_value"),
+                    F.col("a.e.w").alias("w0"), F.col("a.e.n").alias("n0")))
+    prof = broadcast_if_small(profiles.select(*PROFILE))
+    rows = rows.join(prof, F.col("anchor_value").eqNullSafe(prof[anchor]))
+
+    def total(part: str, base: str) -> Column:
+        out = F.coalesce(F.col(base), F.lit(0.0))
         for f in others:
-            hit = F.try_element_at(F.col("lik"), F.concat_ws("\u0001", F.lit(f), F.col(f)))
-            terms.append(F.coalesce(hit.getField(part), F.lit(0.0)))
-        out = terms[0]
-        for t in terms[1:]:
-            out = out + t
+            hit = F.try_element_at(F.col(f"m_{f}"), F.col(f)).getField(part)
+            out = out + F.coalesce(hit, F.lit(0.0))
         return out
     return rows.select("user_id", *PROFILE, total("w", "w0").alias("p_watch"),
                        total("n", "n0").alias("p_not"))
