@@ -70,6 +70,37 @@ def test_laplace_probabilities_sum_to_one(fixture):
     assert sums and all(abs(s - 1) < 1e-9 for s in sums.values())
 
 
+def test_profile_scores_match_per_feature_sums(spark):
+    # Likelihood rows of two users; user 2 has a missing label-1 likelihood and
+    # one profile has no country, so its country term adds nothing.
+    wide = spark.createDataFrame([
+        (1, "country", "US", -1.0, -2.0), (1, "country", "DE", -1.5, -2.5),
+        (1, "duration_bucket", "short", -0.1, -0.2), (1, "duration_bucket", "long", -0.3, -0.4),
+        (1, "category", "Music", -0.5, -0.6), (1, "max_available_resolution", "1080p", -0.7, -0.8),
+        (2, "country", "US", None, -3.0), (2, "country", "DE", -2.0, -3.5),
+        (2, "duration_bucket", "short", -0.2, -0.3), (2, "duration_bucket", "long", -0.4, None),
+        (2, "category", "Music", -0.6, -0.7), (2, "max_available_resolution", "1080p", -0.9, -1.0),
+    ], "user_id int, feature string, value string, log_p1 double, log_p0 double")
+    profiles = spark.createDataFrame([
+        ("US", "short", "Music", "1080p", 4), ("DE", "long", "Music", "1080p", 1),
+        (None, "long", "Music", "1080p", 2), ("US", "short", "Music", None, 1),
+    ], "country string, duration_bucket string, category string, "
+       "max_available_resolution string, n_videos long")
+    lik = {(r["user_id"], r["feature"], r["value"]): (r["log_p1"], r["log_p0"])
+           for r in wide.collect()}
+    want = {}
+    for user in (1, 2):
+        for p in profiles.collect():
+            terms = [lik.get((user, f, p[f]), (None, None)) for f in bayes.PROFILE]
+            want[(user, *[p[f] for f in bayes.PROFILE])] = (
+                sum(t[0] or 0.0 for t in terms), sum(t[1] or 0.0 for t in terms))
+    got = {(r["user_id"], *[r[f] for f in bayes.PROFILE]): (r["p_watch"], r["p_not"])
+           for r in bayes.profile_scores(wide, profiles).collect()}
+    assert got.keys() == want.keys()
+    for key, (w, n) in want.items():
+        assert got[key] == (pytest.approx(w), pytest.approx(n))
+
+
 def test_empty_denominators_give_null(spark):
     conf = spark.createDataFrame([(0, 0, 0, 0, 3)], "tp long, fp long, fn long, tn long, "
                                                     "n_unscored long")
