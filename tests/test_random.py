@@ -108,3 +108,70 @@ def test_inject_noise_rates(spark, sf001):
     changed = noisy.alias("n").join(videos.alias("c"), "video_id").where(
         ~F.col("n.title").eqNullSafe(F.col("c.title"))).count()
     assert n == videos.count() and 0.1 * n < changed < 0.3 * n
+
+
+def _name_source(spark):
+    # Made-up people for the test: they only supply names and coordinates.
+    return spark.createDataFrame([
+        (1, "Ana", "Moreno", "US", 38.0, -97.0), (2, "Ben", "Okafor", "US", 39.0, -96.0),
+        (3, "Chloe", "Tremblay", "Canada", 56.0, -106.0), (4, "Dev", "Patel", "UK", 54.0, -2.0),
+        (5, None, "Nguyen", "UK", 55.0, -3.0), (6, "Eva", None, None, None, None),
+    ], "user_id long, first string, last string, location string, lat double, long double")
+
+
+def _profiles(spark):
+    return spark.createDataFrame([("Music", 25, 8.0), ("Gaming", 20, 5.0), ("News", 60, 10.0)],
+                                 "category string, target_age int, sd double")
+
+
+def test_synth_users_laws_and_cleaning_round_trip(spark):
+    from viewloom.operators import cleaning
+    from viewloom.schemas import MAX_AGE, MIN_AGE, USER_FIELDS, USER_GENDERS
+    n = 20000
+    users = synth.synth_users(spark, n, _name_source(spark), _profiles(spark), seed=5)
+    assert tuple(users.columns) == USER_FIELDS
+    s = users.agg(F.count("*").alias("n"), F.count_distinct("user_id").alias("ids"),
+                  F.min("index").alias("i0"), F.max("index").alias("i1"),
+                  F.avg("age").alias("age"), F.avg("location_bias").alias("bias"),
+                  F.avg("toleration_level").alias("tol"),
+                  F.avg((F.col("location") == "US").cast("int")).alias("us"),
+                  F.count_if(F.col("first").isNull() | F.col("interest").isNull()
+                             | F.col("lat").isNull()).alias("nulls"),
+                  F.min("join_date").alias("j0"), F.max("join_date").alias("j1")).first()
+    assert s["n"] == s["ids"] == n and (s["i0"], s["i1"]) == (0, n - 1)
+    assert abs(s["age"] - 29.5) < 0.3 and abs(s["bias"] - 0.3) < 0.01
+    assert abs(s["tol"] - 5 / 6) < 0.01 and abs(s["us"] - 0.5) < 0.02
+    assert s["nulls"] == 0 and "2004-01-01" <= s["j0"] and s["j1"] < "2019-12-31"
+    firsts = {r["first"] for r in users.select("first").distinct().collect()}
+    assert firsts == {"Ana", "Ben", "Chloe", "Dev", "Eva"}
+    # Export lines of the generated users pass cleaning unless gender or age breaks a rule.
+    kept = {r["user_id"] for r in cleaning.clean_users(synth.as_export_lines(users))
+            .select("user_id").collect()}
+    want = {r["user_id"] for r in users.where(
+        F.col("gender").isin(*USER_GENDERS) & F.col("age").between(MIN_AGE, MAX_AGE))
+        .select("user_id").collect()}
+    assert kept == want and 0.9 * n < len(kept) < n
+
+
+def test_synth_videos_laws_and_cleaning(spark):
+    from viewloom.operators import cleaning
+    from viewloom.schemas import VIDEO_COLUMNS
+    n = 20000
+    videos = synth.synth_videos(spark, n, _name_source(spark), _profiles(spark), seed=5)
+    assert tuple(videos.columns) == VIDEO_COLUMNS
+    bands = {b: (lo, hi) for b, _, lo, hi in synth.DURATION_BUCKETS}
+    rows = videos.groupBy("duration_bucket").agg(
+        F.count("*").alias("n"), F.min("duration").alias("lo"),
+        F.max("duration").alias("hi")).collect()
+    weights = {b: w for b, w, _, _ in synth.DURATION_BUCKETS}
+    for r in rows:
+        assert bands[r["duration_bucket"]][0] <= r["lo"] and r["hi"] <= bands[r["duration_bucket"]][1]
+        assert abs(r["n"] / n - weights[r["duration_bucket"]]) < 0.015
+    cats = {r["category"] for r in videos.select("category").distinct().collect()}
+    assert cats == {"Music", "Gaming", "News"}
+    titles = videos.where(~F.col("title").rlike(
+        "^(Moreno|Okafor|Tremblay|Patel|Nguyen) (Inc|and Sons|LLC|Group|PLC|Ltd)$")).count()
+    assert titles == 0
+    # Every generated video is complete and on the site, so cleaning keeps all of them.
+    raw = videos.withColumn("_c0", F.col("video_id") - 1).select("_c0", *VIDEO_COLUMNS)
+    assert cleaning.clean_videos(raw).count() == n

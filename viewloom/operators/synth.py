@@ -1,4 +1,4 @@
-"""Synthesis of the seed tables: categories, view quotas, interests and deliberate noise.
+"""Synthesis of the seed tables: users, videos, categories, view quotas, interests and noise.
 
 All draws come from ``viewloom.functions.random``: they are fixed by a seed and
 the row's key, so outputs do not depend on partitioning and reruns agree.
@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType, StringType, TimestampType
 
 from viewloom.functions.random import beta_half_integers, normal, uniform
 from viewloom.operators.broadcast import broadcast_if_small
+from viewloom.schemas import USER_FIELDS, USER_URL_NEEDLE, VIDEO_COLUMNS, VIDEO_URL_NEEDLE
 from viewloom.sources.category_feed import scan_category_feed
 
 # Feed title left out of the category dimension (a format, not a topic).
@@ -138,3 +139,179 @@ def inject_noise(df: DataFrame, key: str, rate: float = 0.007, seed: int = 0,
             cols.append(_noisy(c, field.dataType, field.name, rate, seed,
                                F.col(key).cast("string")).alias(field.name))
     return df.select(*cols)
+
+
+# Values the table generators draw, with their probabilities.
+COUNTRY_WEIGHTS = (("Canada", 0.3), ("US", 0.5), ("UK", 0.2))
+# Gender spellings of generated users; the last five are deliberately invalid.
+GENDER_WEIGHTS = (("M", 0.40), ("F", 0.40), ("O", 0.01), ("MALE", 0.06), ("Female", 0.02),
+                  ("f", 0.07), ("FEMALE", 0.03), ("ED", 0.002), ("MF", 0.002), ("Fimale", 0.002),
+                  ("Malee", 0.002), ("FT", 0.002))
+RESOLUTION_PREFERENCE_WEIGHTS = (("HD", 0.10), ("ED", 0.70), ("SD", 0.20))
+# Occupations of generated users, drawn uniformly.
+OCCUPATIONS = ("Accountant", "Actor", "Architect", "Author", "Cleaner", "Chef", "Designer",
+               "Doctor", "Electrician", "Engineer", "Farmer", "Journalist", "Lawyer", "Lecturer",
+               "Mechanic", "Nurse", "Pilot", "Politician", "Policeman", "Scientist", "Soldier",
+               "Teacher", "Real estate agent", "Travel agent", "College Student",
+               "Factory worker", "Photographer", "School Student", "Youtuber", "Freelancer",
+               "Social Media influencer", "Gamer", "Model", "Private Business",
+               "Govenment Worker")
+# Duration buckets of generated videos: (bucket, probability, shortest, longest minutes).
+DURATION_BUCKETS = (("Supershort", 0.18, 1, 5), ("Short", 0.20, 6, 10), ("Medium", 0.15, 11, 15),
+                    ("Lengthy", 0.15, 16, 30), ("Tiring", 0.10, 31, 50),
+                    ("supershort", 0.02, 1, 5), ("short", 0.05, 6, 10), ("medium", 0.05, 11, 15),
+                    ("lengthy", 0.05, 16, 30), ("tiring", 0.05, 31, 50))
+# Video resolutions, drawn uniformly.
+VIDEO_RESOLUTIONS = ("144p", "240p", "360p", "480p", "720p", "1080p")
+# Company-style title suffixes of generated videos.
+TITLE_SUFFIXES = ("Inc", "and Sons", "LLC", "Group", "PLC", "Ltd")
+# Time ranges (inclusive start, exclusive end) of join dates and posting times.
+JOIN_RANGE = ("2004-01-01", "2019-12-31")
+POSTED_RANGE = ("2018-01-01", "2020-12-31")
+# Age ~ Gamma(shape 15, scale 2); location bias ~ |Normal(0.3, 0.1)|; tolerance ~ Power(5).
+AGE_SHAPE, AGE_SCALE = 15.0, 2.0
+BIAS_MEAN, BIAS_SD = 0.3, 0.1
+TOLERANCE_POWER = 5.0
+# Largest name vocabulary the generators accept (it is broadcast).
+MAX_VOCABULARY = 1_000_000
+
+
+def _weighted(weights, u: Column) -> Column:
+    """The value whose cumulative-probability interval contains the uniform ``u``."""
+    expr, acc = None, 0.0
+    for value, w in weights[:-1]:
+        acc += w
+        expr = F.when(u < F.lit(acc), F.lit(value)) if expr is None else \
+            expr.when(u < F.lit(acc), F.lit(value))
+    return expr.otherwise(F.lit(weights[-1][0]))
+
+
+def _uniform_pick(values, u: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]),
+                        (F.floor(u * F.lit(len(values))) + 1).cast("int"))
+
+
+def _seconds_between(seed: int, name: str, key: Column, bounds) -> Column:
+    lo, hi = (F.unix_seconds(F.to_timestamp(F.lit(b))) for b in bounds)
+    return F.timestamp_seconds(lo + F.floor(uniform(seed, name, key) * (hi - lo)).cast("long"))
+
+
+def _gamma(seed: int, name: str, shape: float, scale: float, key: Column) -> Column:
+    """Gamma draw by the Wilson-Hilferty cube of a normal (close for shape >= 5)."""
+    c = 1.0 / (9.0 * shape)
+    z = normal(seed, name, key)
+    return F.lit(shape * scale) * F.pow(F.lit(1.0 - c) + z * F.lit(c ** 0.5), F.lit(3.0))
+
+
+def _name_table(names: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """Distinct non-null names numbered 0..n-1, within the broadcast bound."""
+    from pyspark.sql import Window
+    from viewloom.operators.broadcast import is_small
+    vocab = names.select(F.col(column).alias("name")).where(F.col("name").isNotNull()).distinct()
+    if not is_small(vocab, MAX_VOCABULARY):
+        raise ValueError(f"more than {MAX_VOCABULARY} distinct values of {column}")
+    numbered = vocab.select("name", (F.row_number().over(Window.orderBy("name")) - 1)
+                            .alias("i"))
+    return numbered, numbered.count()
+
+
+def _draw_name(df: DataFrame, numbered: DataFrame, size: int, u: Column, out: str) -> DataFrame:
+    if size == 0:
+        return df.withColumn(out, F.lit(None).cast("string"))
+    idx = F.least(F.floor(u * F.lit(size)).cast("long"), F.lit(size - 1))
+    table = F.broadcast(numbered.select(F.col("i").alias(f"_{out}_i"), F.col("name").alias(out)))
+    return df.withColumn(f"_{out}_i", idx).join(table, f"_{out}_i", "left").drop(f"_{out}_i")
+
+
+def _coordinates(people: DataFrame, place: str) -> DataFrame:
+    """One (lat, long) per place: that of its lowest-keyed row (one point per country)."""
+    return (people.where(F.col(place).isNotNull())
+            .groupBy(F.col(place).alias("place"))
+            .agg(F.min_by(F.struct("lat", "long"), F.col("user_id")).alias("xy"))
+            .select("place", F.col("xy.lat").alias("lat"), F.col("xy.long").alias("long")))
+
+
+def synth_users(spark, size: int, names: DataFrame, profiles: DataFrame, seed: int = 0,
+                start_id: int = 300000) -> DataFrame:
+    """A clean-shaped user table of ``size`` rows with ids from ``start_id``.
+
+    ``names`` (columns first, last, location, lat, long, user_id) supplies the
+    first- and last-name vocabularies and each location's coordinates;
+    ``profiles`` are the category age profiles that interests are drawn from.
+    Every column is a keyed draw on the user id, so the table is generated in
+    parallel over ``spark.range`` partitions at any size.  Corrupt rows are
+    added separately with ``inject_noise``.
+    """
+    key = F.col("user_id")
+    base = spark.range(start_id, start_id + size).select(F.col("id").alias("user_id"))
+    age = F.abs(_gamma(seed, "age", AGE_SHAPE, AGE_SCALE, key)).cast("int")
+    users = base.select(
+        "user_id",
+        F.date_format(_seconds_between(seed, "join_date", key, JOIN_RANGE),
+                      "yyyy-MM-dd HH:mm:ss").alias("join_date"),
+        age.alias("age"),
+        _weighted(GENDER_WEIGHTS, uniform(seed, "gender", key)).alias("gender"),
+        _uniform_pick(OCCUPATIONS, uniform(seed, "occupation", key)).alias("occupation"),
+        _weighted(COUNTRY_WEIGHTS, uniform(seed, "location", key)).alias("location"),
+        F.abs(F.lit(BIAS_MEAN) + F.lit(BIAS_SD) * normal(seed, "location_bias", key))
+        .alias("location_bias"),
+        F.pow(uniform(seed, "toleration", key), F.lit(1.0 / TOLERANCE_POWER))
+        .alias("toleration_level"),
+        _weighted(RESOLUTION_PREFERENCE_WEIGHTS, uniform(seed, "resolution", key))
+        .alias("resolution_preference"),
+        F.concat(F.lit(USER_URL_NEEDLE), key.cast("string")).alias("url"))
+    for col in ("first", "last"):
+        table, n = _name_table(names, col)
+        users = _draw_name(users, table, n, uniform(seed, f"name_{col}", key), col)
+    coords = F.broadcast(_coordinates(names, "location"))
+    users = users.join(coords, users["location"] == coords["place"], "left").drop("place")
+    users = users.join(assign_interest(users, profiles, seed), "user_id", "left")
+    index = (F.col("user_id") - F.lit(start_id)).alias("index")
+    return users.select(index, *[c for c in USER_FIELDS if c != "index"])
+
+
+def as_export_lines(users: DataFrame, source_file: str = "generated-users.csv") -> DataFrame:
+    """User rows as raw export lines (unquoted, comma-separated, a null as an empty field)."""
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in USER_FIELDS]
+    return users.select(F.concat_ws(",", *fields).alias("line"),
+                        (F.col("index") + 2).alias("line_no"),
+                        F.lit(source_file).alias("source_file"))
+
+
+def synth_videos(spark, size: int, names: DataFrame, categories: DataFrame, seed: int = 0,
+                 start_id: int = 1) -> DataFrame:
+    """A clean-shaped video catalog of ``size`` rows with ids from ``start_id``.
+
+    Titles are company-style names built from the last names in ``names``,
+    countries carry the coordinates of the same location in ``names``, the
+    duration is drawn within its bucket's band and the category uniformly from
+    ``categories`` (column category, a small dimension).
+    """
+    key = F.col("video_id")
+    base = spark.range(start_id, start_id + size).select(F.col("id").alias("video_id"))
+    bucket_weights = [(b, w) for b, w, _, _ in DURATION_BUCKETS]
+    bucket = _weighted(bucket_weights, uniform(seed, "bucket", key))
+    lo = _weighted([(lo_, w) for _, w, lo_, _ in DURATION_BUCKETS], uniform(seed, "bucket", key))
+    hi = _weighted([(hi_, w) for _, w, _, hi_ in DURATION_BUCKETS], uniform(seed, "bucket", key))
+    cats = sorted(r["category"] for r in categories.select("category").where(
+        F.col("category").isNotNull()).distinct().collect())
+    videos = base.select(
+        "video_id",
+        _weighted(COUNTRY_WEIGHTS, uniform(seed, "country", key)).alias("country"),
+        bucket.alias("duration_bucket"),
+        (lo.cast("int") + F.floor(uniform(seed, "duration", key) * (hi.cast("int") - lo.cast("int")
+                                                                     + 1)).cast("int"))
+        .alias("duration"),
+        (_uniform_pick(cats, uniform(seed, "category", key)) if cats
+         else F.lit(None).cast("string")).alias("category"),
+        _uniform_pick(VIDEO_RESOLUTIONS, uniform(seed, "resolution", key))
+        .alias("max_available_resolution"),
+        _seconds_between(seed, "posted_on", key, POSTED_RANGE).alias("posted_on"),
+        F.concat(F.lit(VIDEO_URL_NEEDLE + "="), key.cast("string")).alias("url"))
+    table, n = _name_table(names, "last")
+    videos = _draw_name(videos, table, n, uniform(seed, "title_name", key), "title_name")
+    suffix = _uniform_pick(TITLE_SUFFIXES, uniform(seed, "title_suffix", key))
+    videos = videos.withColumn("title", F.concat_ws(" ", F.col("title_name"), suffix))
+    coords = F.broadcast(_coordinates(names, "location"))
+    videos = videos.join(coords, videos["country"] == coords["place"], "left")
+    return videos.select(*VIDEO_COLUMNS)

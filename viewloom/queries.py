@@ -398,3 +398,21 @@ def q_affinity_class_scores(spark: SparkSession, root: str) -> DataFrame:
 def q_nb_training_counts(spark: SparkSession, root: str) -> DataFrame:
     from viewloom.operators import bayes
     return bayes.training_counts(*_model_inputs(spark, root)).drop("n_values")
+
+
+def q_synth_users(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    """As many generated users as the clean user table holds, named from its vocabulary."""
+    from viewloom.operators.synth import synth_users
+    from viewloom.operators.broadcast import materialize
+    i = Inputs(spark, root)
+    users = materialize(i.users)
+    return synth_users(spark, users.count(), users, i.profiles, seed)
+
+
+def q_synth_videos(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    """As many generated videos as the clean catalog holds, over the profiled categories."""
+    from viewloom.operators.synth import synth_videos
+    from viewloom.operators.broadcast import materialize
+    i = Inputs(spark, root)
+    users = materialize(i.users)
+    return synth_videos(spark, i.videos.count(), users, i.profiles, seed)
