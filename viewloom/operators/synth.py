@@ -78,9 +78,19 @@ def assign_interest(users: DataFrame, profiles: DataFrame, seed: int = 0,
     """Per user, a category whose band target_age +- spread x sd strictly contains the age.
 
     Drawn uniformly among fitting categories, or among all profiled categories
-    when none fits.  Bands are expanded to the whole ages they contain, so the
-    range condition becomes an equi-join on age with a table of at most
-    (categories x ages) rows.
+    when none fits.  See ``with_interest``.
+    """
+    return with_interest(users.select("user_id", "age"), profiles, seed, spread) \
+        .select("user_id", "interest")
+
+
+def with_interest(users: DataFrame, profiles: DataFrame, seed: int = 0,
+                  spread: float = 2.0) -> DataFrame:
+    """``users`` (with user_id and age) plus a drawn ``interest`` column.
+
+    Bands are expanded to the whole ages they contain, so the range condition
+    becomes an equi-join on age with a table of at most (categories x ages)
+    rows, which is broadcast; the users are not shuffled.
     """
     lo = F.floor(F.col("target_age") - F.lit(spread) * F.col("sd")).cast("int") + 1
     hi = F.ceil(F.col("target_age") + F.lit(spread) * F.col("sd")).cast("int") - 1
@@ -88,16 +98,17 @@ def assign_interest(users: DataFrame, profiles: DataFrame, seed: int = 0,
     by_age = (valid.select("category", F.explode(F.sequence(lo, F.greatest(lo, hi))).alias("age"),
                            lo.alias("lo"), hi.alias("hi"))
               .where(F.col("age") <= F.col("hi"))
-              .groupBy("age").agg(F.sort_array(F.collect_set("category")).alias("fit")))
+              .groupBy(F.col("age").alias("_fit_age"))
+              .agg(F.sort_array(F.collect_set("category")).alias("_fit")))
     u = uniform(seed, "interest", F.col("user_id"))
-    people = users.select("user_id", "age")
-    with_fit = people.join(broadcast_if_small(by_age), "age", "left")
+    table = broadcast_if_small(by_age)
+    with_fit = users.join(table, users["age"] == table["_fit_age"], "left")
     # The profile table is a fixed, small list of categories.
     all_cats = [r["category"] for r in profiles.select("category").distinct().collect()]
     all_arr = F.array(*[F.lit(c) for c in sorted(all_cats)]) if all_cats else F.array()
-    pool = F.coalesce(F.col("fit"), all_arr)
+    pool = F.coalesce(F.col("_fit"), all_arr)
     pick = F.element_at(pool, (F.floor(u * F.size(pool)) + 1).cast("int"))
-    return with_fit.select("user_id", pick.alias("interest"))
+    return with_fit.select(*[users[c] for c in users.columns], pick.alias("interest"))
 
 
 def _noisy(col: Column, dtype, name: str, rate: float, seed: int, key: Column) -> Column:
@@ -265,7 +276,7 @@ def synth_users(spark, size: int, names: DataFrame, profiles: DataFrame, seed: i
         users = _draw_name(users, table, n, uniform(seed, f"name_{col}", key), col)
     coords = F.broadcast(_coordinates(names, "location"))
     users = users.join(coords, users["location"] == coords["place"], "left").drop("place")
-    users = users.join(assign_interest(users, profiles, seed), "user_id", "left")
+    users = with_interest(users, profiles, seed)
     index = (F.col("user_id") - F.lit(start_id)).alias("index")
     return users.select(index, *[c for c in USER_FIELDS if c != "index"])
 
