@@ -185,6 +185,13 @@ BIAS_MEAN, BIAS_SD = 0.3, 0.1
 TOLERANCE_POWER = 5.0
 # Largest name vocabulary the generators accept (it is broadcast).
 MAX_VOCABULARY = 1_000_000
+# Most generated rows per task, so output files stay moderate on small clusters.
+ROWS_PER_SPLIT = 5_000_000
+
+
+def _ids(spark, start: int, size: int, name: str) -> DataFrame:
+    splits = max(spark.sparkContext.defaultParallelism, -(-size // ROWS_PER_SPLIT))
+    return spark.range(start, start + size, numPartitions=splits).select(F.col("id").alias(name))
 
 
 def _weighted(weights, u: Column) -> Column:
@@ -254,7 +261,7 @@ def synth_users(spark, size: int, names: DataFrame, profiles: DataFrame, seed: i
     added separately with ``inject_noise``.
     """
     key = F.col("user_id")
-    base = spark.range(start_id, start_id + size).select(F.col("id").alias("user_id"))
+    base = _ids(spark, start_id, size, "user_id")
     age = F.abs(_gamma(seed, "age", AGE_SHAPE, AGE_SCALE, key)).cast("int")
     users = base.select(
         "user_id",
@@ -299,7 +306,7 @@ def synth_videos(spark, size: int, names: DataFrame, categories: DataFrame, seed
     ``categories`` (column category, a small dimension).
     """
     key = F.col("video_id")
-    base = spark.range(start_id, start_id + size).select(F.col("id").alias("video_id"))
+    base = _ids(spark, start_id, size, "video_id")
     bucket_weights = [(b, w) for b, w, _, _ in DURATION_BUCKETS]
     bucket = _weighted(bucket_weights, uniform(seed, "bucket", key))
     lo = _weighted([(lo_, w) for _, w, lo_, _ in DURATION_BUCKETS], uniform(seed, "bucket", key))
