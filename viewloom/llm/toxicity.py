@@ -22,6 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewloom.llm.sketches import sketch
+from viewloom.session import materialize
+
 # Input symbols.
 OTHER, CLAUSE, SENTENCE, TARGET, NEGATION, REPORT = range(6)
 INSULT, THREAT = 8, 16
@@ -113,6 +116,11 @@ class Matcher:
             return CLAUSE if token[0] in ",;:" else SENTENCE
         return self.symbols.get(token) or self.symbols.get(token[:STEM] + "*" if len(token) > STEM else token, OTHER)
 
+    def evidence(self, text: str) -> list[float]:
+        """Matches by kind on a log scale and, if there are any, the text's length on one."""
+        counts = self.counts(text)
+        return [*np.log1p(counts), math.log1p(len(text) / 100) if counts.any() else 0.0]
+
     def counts(self, text: str) -> np.ndarray:
         """Matches by kind; only sentences that hold a possible match are read word by word."""
         text, out, done = text.lower(), np.zeros(len(KINDS)), 0
@@ -134,6 +142,8 @@ class Matcher:
 # Where fitting starts: what a match says before any label is seen, by its marks.
 BEFORE = np.array([3.0 + (marks & AIMED > 0) - 2.5 * (marks & DENIED > 0) - 1.5 * (marks & REPORTED > 0)
                    for marks in KINDS])
+# One match says less in a long text.
+BEFORE = np.r_[BEFORE, -0.5]
 
 
 def fit(x: np.ndarray, y: np.ndarray, rounds: int = 25) -> np.ndarray:
@@ -149,7 +159,16 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = 25) -> np.ndarray:
 
 
 def learn_terms(texts: DataFrame) -> list[str]:
-    """Terms that mark toxic texts among ``texts`` (text, toxic), strongest first."""
+    """Terms that mark toxic texts among ``texts`` (text, toxic), strongest first.
+
+    Copies of a text would lend all its words the same weight as its insults, so
+    texts that share a smallest shingle hash count once.
+    """
+    for seed in (1, 2):
+        least = F.array_min(F.transform(sketch(F.col("text"), 3), lambda h: F.xxhash64(h, F.lit(seed))))
+        texts = texts.groupBy(least.alias("like"), "toxic").agg(F.min("text").alias("text")).drop("like")
+    texts = materialize(texts, "texts")
+
     def count(batches):
         seen = {0: Counter(), 1: Counter()}
         for b in batches:
@@ -163,13 +182,14 @@ def learn_terms(texts: DataFrame) -> list[str]:
     sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if not sizes.get(1) or not sizes.get(0):
         return []
-    odds = math.log(sizes[1] / sizes[0])
-    counted = texts.select("text", "toxic").mapInArrow(count, "term string, toxic bigint, clean bigint") \
-        .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    lift = F.log((F.col("toxic") + 0.1) / (F.col("clean") + 0.1)) - odds
-    # Chance seldom gathers a term in toxic texts alone: its evidence is count times lift.
-    strong = counted.where((F.col("toxic") >= 3) & (lift > 3) & (F.col("toxic") * lift > 15))
-    return [r["term"] for r in strong.orderBy((F.col("toxic") * lift).desc(), "term").limit(TERMS).collect()]
+    usual = sizes[1] / (sizes[0] + sizes[1])
+    counted = materialize(
+        texts.select("text", "toxic").mapInArrow(count, "term string, toxic bigint, clean bigint")
+        .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "terms")
+    # How unlikely chance is to gather a term in toxic texts, against the number of terms that it could.
+    evidence = F.col("toxic") * F.log(F.col("toxic") / (F.col("toxic") + F.col("clean")) / usual)
+    strong = counted.where((F.col("toxic") > F.col("clean")) & (evidence > math.log(max(counted.count(), 1))))
+    return [r["term"] for r in strong.orderBy(evidence.desc(), "term").limit(TERMS).collect()]
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
@@ -188,19 +208,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     def match(batches):
         matcher = Matcher(insults)
         for b in batches:
-            x = [matcher.counts(t).tolist() for t in b.column(0).to_pylist()]
+            x = [matcher.evidence(t) for t in b.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), b.column(1)], names=["x", "toxic"])
 
-    rows = texts.mapInArrow(match, "x array<double>, toxic int") \
-        .groupBy("x", "toxic").count().toPandas()
-    x = np.repeat(np.array(rows["x"].tolist()).reshape(-1, len(KINDS)), rows["count"], axis=0)
-    weights = fit(np.log1p(x), np.repeat(rows["toxic"].to_numpy(float), rows["count"]))
+    rows = texts.mapInArrow(match, "x array<double>, toxic int").toPandas()
+    weights = fit(np.array(rows["x"].tolist()).reshape(-1, len(BEFORE)), rows["toxic"].to_numpy(float))
 
     def judge(batches):
         matcher = Matcher(insults)
         for b in batches:
-            x = np.array([matcher.counts(t or "") for t in b.column(1).to_pylist()]).reshape(-1, len(KINDS))
-            score = 1 / (1 + np.exp(-np.clip(np.log1p(x) @ weights[:-1] + weights[-1], -500, 500)))
+            x = np.array([matcher.evidence(t or "") for t in b.column(1).to_pylist()]).reshape(-1, len(BEFORE))
+            score = 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -500, 500)))
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), pa.array(score), pa.array((score >= 0.5).astype(np.int32))],
                 names=["doc_id", "score", "predicted"])
