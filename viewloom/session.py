@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -68,19 +66,19 @@ def build_session(master: str | None = None, app_name: str = "viewloom",
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder for job outputs and intermediate tables, shared by all executors.
 
-    On a cluster this setting names storage every executor can reach.  When it
-    is unset (a local test session) a fresh local folder is created and set.
+    It is named by the session setting ``spark.checkpoint.dir``, or given with
+    ``spark.sparkContext.setCheckpointDir(folder)``.  There is no default: a
+    folder of one machine would be invisible to the others.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir())
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="viewloom-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        raise ValueError("No shared folder: start the session with spark.checkpoint.dir set to "
+                         "storage that every executor reaches, or call "
+                         "spark.sparkContext.setCheckpointDir(folder).")
     return root.rstrip("/")
 
 
@@ -89,19 +87,26 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/viewloom-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be listed by Python."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once, store it as Parquet in the shared folder and read it back.
 
+    For tables read more than once: their plan is not rerun, a lost executor
+    re-reads files instead of recomputing, and the optimizer learns the real
+    size.  The folder is removed when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, label)
+    df.write.parquet(path)
+    _filesystem(spark, path).deleteOnExit(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path))
+    return spark.read.schema(df.schema).parquet(path)
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
 
+def _filesystem(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-def ensure_dir(path: str) -> None:
-    """Create a local folder (used only for local paths in tests and tools)."""
-    os.makedirs(local_path(path), exist_ok=True)
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through the Hadoop file system of the session."""
+    return bool(_filesystem(spark, path).exists(
+        spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)))
