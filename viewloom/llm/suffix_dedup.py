@@ -294,8 +294,9 @@ def repeated_spans(texts: DataFrame, width: int = 100) -> DataFrame:
     parsed = texts.mapInArrow(_parse(width), PHRASES)
     spans = materialize(parsed.repartition("key").mapInArrow(_settle_dictionary, SPANS), "spans")
     open_ = spans.where(F.col("state") == SORT)
-    crowds = open_.groupBy("trigger").count().where(F.col("count") > CROWD) \
-        .select("trigger", F.lit(True).alias("crowded"))
+    # Stored on its own, this small table leaves the join free to split a crowd over tasks.
+    crowds = materialize(open_.groupBy("trigger").count().where(F.col("count") > CROWD)
+                         .select("trigger", F.lit(True).alias("crowded")), "crowds")
     open_ = open_.join(crowds, "trigger", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
     contexts = _with_spans(texts, _by_text(open_, "at", "n", "trigger", "crowded")) \
         .mapInArrow(_contexts(width), CONTEXTS)
