@@ -34,6 +34,7 @@ def components(links: DataFrame) -> DataFrame:
     rounds.  Each round is stored in the shared folder.  Links of a node to
     itself and repeated links are allowed; an empty table gives an empty one.
     """
+    links = materialize(links.select("u", "v"), "links")
     loops = links.select(F.col("u").alias("node")).union(links.select("v")).distinct()
     tree = materialize(links.where("u <> v").select(F.greatest("u", "v").alias("u"),
                                                     F.least("u", "v").alias("v")).distinct())
