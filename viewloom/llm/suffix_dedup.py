@@ -93,6 +93,12 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
     return fresh
 
 
+def _ordered(*keys: np.ndarray) -> np.ndarray:
+    """Row order by the last key first; of rows equal in all keys (copies of one row) only one stays."""
+    order = np.lexsort(keys)
+    return order[_runs(*[k[order] for k in keys])]
+
+
 def _spread(doc: np.ndarray, at: np.ndarray) -> np.ndarray:
     """A key that deals rows evenly over tasks."""
     return mix(doc.view(np.uint64) * BASE + at.view(np.uint64)).view(np.int64)
@@ -101,7 +107,7 @@ def _spread(doc: np.ndarray, at: np.ndarray) -> np.ndarray:
 def _settle_in_task(held: list) -> pa.RecordBatch:
     """Settle phrases that repeat within the task, and those whose trigger has very many phrases."""
     trigger, phrase, doc, at, n = (np.concatenate(x) for x in zip(*held))
-    order = np.lexsort((at, doc, phrase, trigger))
+    order = _ordered(at, doc, phrase, trigger)
     trigger, phrase, doc, at, n = (x[order] for x in (trigger, phrase, doc, at, n))
     heads, fresh = _runs(trigger), _runs(trigger, phrase)
     group, place = np.cumsum(heads) - 1, np.cumsum(fresh)
@@ -144,7 +150,7 @@ def _settle_dictionary(batches):
     trigger, phrase, doc, at, n, state = (np.concatenate(x) for x in zip(*held))
     known = (state == REPEAT) | (state == SORT)
     order = np.flatnonzero(~known)
-    order = order[np.lexsort((at[order], doc[order], phrase[order], trigger[order]))]
+    order = order[_ordered(at[order], doc[order], phrase[order], trigger[order])]
     fresh, group = _runs(trigger[order], phrase[order]), np.cumsum(_runs(trigger[order])) - 1
     several = np.bincount(group, fresh)[group] > 1 if len(order) else fresh
     found = np.where(~fresh, REPEAT, np.where(several, SORT, ASK))
@@ -190,7 +196,7 @@ def _contexts(width: int):
                      _pieces(data, start, n[few].astype(np.int64) + width - 1)],
                     names=["key", "doc_id", "at", "n", "context"])
             many = np.flatnonzero(crowded)
-            many = many[np.lexsort((at[many], doc[many]))]
+            many = many[_ordered(at[many], doc[many])]
             for i in range(0, len(many), SORTED_AT_ONCE // width):
                 some = many[i:i + SORTED_AT_ONCE // width]
                 count = n[some].astype(np.int64)
@@ -222,7 +228,7 @@ def _sort_suffixes(width: int):
         start = np.concatenate([h[5][:-1] + s for h, s in zip(held, base)])
         settled = n == 0
         yield _repeats(doc[settled], at[settled], np.ones(int(settled.sum()), np.int32))
-        order = np.lexsort((at, doc, key))
+        order = _ordered(at, doc, key)
         order = order[n[order] > 0]
         heads = np.r_[np.flatnonzero(_runs(key[order])), len(order)]
         total = np.r_[0, np.cumsum(n[order].astype(np.int64))]
