@@ -30,9 +30,9 @@ def sf001(data_dir) -> str:
 def spark():
     from viewloom.session import build_session
     session = build_session("local[8]", app_name="viewloom-tests", shuffle_partitions=8)
-    session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="viewloom-test-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="viewloom-test-ckpt-"))
+    session.sparkContext.setLogLevel("ERROR")
     yield session
 
 

@@ -30,3 +30,8 @@ def assert_same_rows(df, con, sql):
     want = norm_rows(con.execute(sql).fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+def local_path(path: str) -> str:
+    """A ``file:`` path as Python opens it."""
+    return path.removeprefix("file:")

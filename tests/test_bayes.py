@@ -10,7 +10,7 @@ import pytest
 from tests.helpers import assert_same_rows
 from viewloom import queries as Q
 from viewloom.operators import bayes, evaluation
-from viewloom.plans.experiment import evaluate, threshold_sweep
+from viewloom.plans.experiment import Setting, evaluate, run_experiment, threshold_sweep
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -129,3 +129,11 @@ def test_metrics_sentence_format():
 ])
 def test_against_brute_force_sql(spark, sf001, duck_sf001, name, sql):
     assert_same_rows(getattr(Q, f"q_{name}")(spark, sf001), duck_sf001, sql)
+
+
+def test_leak_free_model_ignores_users_without_training_views(spark, fixture):
+    history, users, videos = fixture
+    # User 3 watched only a test video, so the leak-free model has no prior for them.
+    more = history.union(spark.createDataFrame([(3, 6)], history.schema))
+    result = run_experiment(spark, more, users, videos, Setting(leak_free=True))
+    assert result["n_actual"] == 1 and run_experiment(spark, more, users, videos)["n_actual"] == 2

@@ -168,3 +168,9 @@ def test_quarantine_and_clean_partition_the_lines(spark, sf001):
     raw = Inputs(spark, sf001).raw("user_lines")
     assert (cleaning.clean_users(raw).count() + cleaning.user_quarantine(raw).count()
             == raw.count())
+
+
+def test_numbers_with_type_suffixes_are_rejected(spark):
+    from viewloom.operators.cleaning import _unit_interval
+    texts = spark.createDataFrame([("0.5",), ("1",), ("5e-1",), ("0.5d",), ("0.5f",), ("1.1",), ("",)], "t string")
+    assert [r[0] for r in texts.select(_unit_interval(texts["t"])).collect()] == [True] * 3 + [False] * 4

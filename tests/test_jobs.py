@@ -13,7 +13,8 @@ from viewloom.plans.demo import run_demo
 from viewloom.plans.history_job import run_history_generation
 from viewloom.plans.inputs import Inputs
 from viewloom.plans.reports_job import run_viewing_reports
-from viewloom.session import local_path, run_folder
+from tests.helpers import local_path
+from viewloom.session import run_folder
 
 
 def test_history_generation_writes_all_parts(spark, data_dir):

@@ -22,7 +22,7 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("name", [
     "q_enrich_history", "q_report_top_categories_us", "q_affinity_tier_counts", "q_quota_pick",
-    "q_nb_likelihoods", "q_nb_profile_scores", "q_eval_confusion", "q_trending_videos",
+    "q_nb_likelihoods", "q_nb_profile_summary", "q_eval_confusion", "q_trending_videos",
     "q_nb_feature_grid", "q_assign_interest", "q_approx_distinct_viewers",
 ])
 def test_no_cartesian_or_python(spark, sf001, name):
@@ -40,3 +40,15 @@ def test_report_scan_is_pruned_and_filtered(spark, sf001):
 def test_top_videos_filter_reaches_the_scan(spark, sf001):
     text = plan_text(Q.q_report_top_videos(spark, sf001))
     assert "GreaterThanOrEqual(view_date,2021-01-01)" in text
+
+
+def test_model_evaluation_moves_no_row_per_user_and_profile(spark, sf001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = Q.q_nb_profile_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    after_scores = text[:text.index("Generate explode")]
+    moved = [line for line in after_scores.splitlines() if "Exchange" in line]
+    assert moved and not any("user_id" in line for line in moved)

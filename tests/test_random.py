@@ -113,10 +113,11 @@ def test_inject_noise_rates(spark, sf001):
 def _name_source(spark):
     # Made-up people for the test: they only supply names and coordinates.
     return spark.createDataFrame([
-        (1, "Ana", "Moreno", "US", 38.0, -97.0), (2, "Ben", "Okafor", "US", 39.0, -96.0),
-        (3, "Chloe", "Tremblay", "Canada", 56.0, -106.0), (4, "Dev", "Patel", "UK", 54.0, -2.0),
-        (5, None, "Nguyen", "UK", 55.0, -3.0), (6, "Eva", None, None, None, None),
-    ], "user_id long, first string, last string, location string, lat double, long double")
+        (1, "Ana", "Moreno", "Baker", "US", 38.0, -97.0), (2, "Ben", "Okafor", None, "US", 39.0, -96.0),
+        (3, "Chloe", "Tremblay", "Diver", "Canada", 56.0, -106.0),
+        (4, "Dev", "Patel", "Baker", "UK", 54.0, -2.0),
+        (5, None, "Nguyen", "Diver", "UK", 55.0, -3.0), (6, "Eva", None, "Baker", None, None, None),
+    ], "user_id long, first string, last string, occupation string, location string, lat double, long double")
 
 
 def _profiles(spark):
@@ -144,20 +145,21 @@ def test_synth_users_laws_and_cleaning_round_trip(spark):
     assert s["nulls"] == 0 and "2004-01-01" <= s["j0"] and s["j1"] < "2019-12-31"
     firsts = {r["first"] for r in users.select("first").distinct().collect()}
     assert firsts == {"Ana", "Ben", "Chloe", "Dev", "Eva"}
-    # Export lines of the generated users pass cleaning unless gender or age breaks a rule.
+    # Export lines of the generated users pass cleaning unless the age breaks a rule.
     kept = {r["user_id"] for r in cleaning.clean_users(synth.as_export_lines(users))
             .select("user_id").collect()}
     want = {r["user_id"] for r in users.where(
         F.col("gender").isin(*USER_GENDERS) & F.col("age").between(MIN_AGE, MAX_AGE))
         .select("user_id").collect()}
-    assert kept == want and 0.9 * n < len(kept) < n
+    assert kept == want and 0.9 * n < len(kept) <= n
 
 
 def test_synth_videos_laws_and_cleaning(spark):
     from viewloom.operators import cleaning
     from viewloom.schemas import VIDEO_COLUMNS
     n = 20000
-    videos = synth.synth_videos(spark, n, _name_source(spark), _profiles(spark), seed=5)
+    titles = spark.createDataFrame([("Late Shift",), ("Two Cooks",), (None,)], "title string")
+    videos = synth.synth_videos(spark, n, _name_source(spark), titles, _profiles(spark), seed=5)
     assert tuple(videos.columns) == VIDEO_COLUMNS
     bands = {b: (lo, hi) for b, _, lo, hi in synth.DURATION_BUCKETS}
     rows = videos.groupBy("duration_bucket").agg(
@@ -169,9 +171,7 @@ def test_synth_videos_laws_and_cleaning(spark):
         assert abs(r["n"] / n - weights[r["duration_bucket"]]) < 0.015
     cats = {r["category"] for r in videos.select("category").distinct().collect()}
     assert cats == {"Music", "Gaming", "News"}
-    titles = videos.where(~F.col("title").rlike(
-        "^(Moreno|Okafor|Tremblay|Patel|Nguyen) (Inc|and Sons|LLC|Group|PLC|Ltd)$")).count()
-    assert titles == 0
+    assert {r["title"] for r in videos.select("title").distinct().collect()} == {"Late Shift", "Two Cooks"}
     # Every generated video is complete and on the site, so cleaning keeps all of them.
     raw = videos.withColumn("_c0", F.col("video_id") - 1).select("_c0", *VIDEO_COLUMNS)
     assert cleaning.clean_videos(raw).count() == n

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import datetime as dt
 
 from tests.helpers import assert_same_rows, norm_rows
@@ -88,3 +90,22 @@ def test_read_catalog_csv(spark, tmp_path):
             .collect()}
     assert rows[1]["title"] == "Quillby Marvels, Inc" and rows[1]["duration"] == 7
     assert rows[2]["duration"] is None and rows[2]["posted_on"] is None
+
+
+def test_csv_keeps_blanks_around_text(spark, tmp_path):
+    from viewloom.sources.files import read_csv, write_csv
+    df = spark.createDataFrame([(1, "  two spaces "), (2, "\ttab"), (3, ""), (4, None)], "id int, title string")
+    write_csv(df, str(tmp_path / "out"))
+    assert sorted(read_csv(spark, str(tmp_path / "out"), df.schema).collect()) == sorted(df.collect())
+
+
+def test_posting_times_are_utc_in_any_session(spark):
+    from viewloom.functions.parsing import parse_utc_timestamp
+    texts = spark.createDataFrame([("2020-09-13 12:26:40",), ("2020-09-13T12:26:40.000Z",), ("2020-09-13",),
+                                   ("unknown",)], "t string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in texts.select(F.unix_seconds(parse_utc_timestamp("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [1600000000, 1600000000, 1599955200, None]

@@ -17,17 +17,12 @@ TIMESTAMP_FORMATS = (
 def parse_utc_timestamp(col: Column | str, formats=TIMESTAMP_FORMATS) -> Column:
     """Parse text as a UTC timestamp, truncated to the second; null when no format fits."""
     c = F.col(col) if isinstance(col, str) else col
-    tries = [F.try_to_timestamp(c, F.lit(fmt)) for fmt in formats]
-    return F.date_trunc("second", F.coalesce(*tries))
+    # The zero offset makes the result independent of the session's time zone.
+    tries = [F.try_to_timestamp(F.concat(c, F.lit(" +00:00")), F.lit(f"{fmt} XXX")) for fmt in formats]
+    return F.timestamp_seconds(F.unix_seconds(F.coalesce(*tries)))
 
 
 def whole_number_int(col: Column | str) -> Column:
     """A double column as an int when it holds a whole number, else null."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(~F.isnan(c) & (c == F.floor(c)), c.try_cast("int"))
-
-
-def epoch_seconds(col: Column | str) -> Column:
-    """Whole seconds since 1970-01-01 UTC."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.unix_seconds(c)

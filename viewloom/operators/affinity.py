@@ -24,8 +24,7 @@ from pyspark.sql.window import Window
 
 from viewloom.functions.parsing import parse_utc_timestamp
 from viewloom.functions.random import normal
-from viewloom.operators.broadcast import (DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small, is_small,
-                                         materialize, materialize_and_broadcast)
+from viewloom.session import materialize
 from viewloom.schemas import USER_LOCATIONS
 
 TIERS = ("low", "mid", "high")
@@ -46,7 +45,7 @@ def augment_users(users: DataFrame, quotas: DataFrame) -> DataFrame:
 
 def augment_videos(videos: DataFrame, profiles: DataFrame) -> DataFrame:
     """Clean videos with their category's audience age profile (null when absent)."""
-    prof = broadcast_if_small(profiles.select("category", "target_age", "sd"))
+    prof = profiles.select("category", "target_age", "sd")
     return (videos.select("video_id", "category", "country", "duration", "duration_bucket")
             .join(prof, "category", "left")
             .select("video_id", "category", "country", "duration", "duration_bucket",
@@ -89,9 +88,7 @@ def signature_class_tiers(sigs: DataFrame, classes: DataFrame,
     'country differs from location' is an equi-join on the exploded list of
     locations each class is foreign to.
     """
-    classes = materialize(classes)
-    small = is_small(classes, DEFAULT_MAX_BROADCAST_ROWS // max(len(locations), 1))
-    cls = F.broadcast(classes) if small else classes
+    classes = cls = materialize(classes)
     same_interest = sigs.join(cls, sigs["interest"] == cls["category"])
     same_country = sigs.join(cls, (sigs["location"] == cls["country"])
                              & (sigs["interest"] != cls["category"]))
@@ -99,7 +96,6 @@ def signature_class_tiers(sigs: DataFrame, classes: DataFrame,
         "foreign_location",
         F.explode(F.filter(F.array(*[F.lit(x) for x in locations]),
                            lambda x: x != F.col("country"))))
-    foreign = F.broadcast(foreign) if small else foreign
     other = sigs.join(foreign, (sigs["location"] == foreign["foreign_location"])
                       & (sigs["interest"] != foreign["category"])).drop("foreign_location")
     cols = [*SIGNATURE, *VIDEO_CLASS, "target_age", "sd", "videos"]
@@ -114,7 +110,7 @@ def affinity_tier_counts(aug_users: DataFrame, aug_videos: DataFrame) -> DataFra
     sct = signature_class_tiers(signatures(aug_users), video_classes(aug_videos))
     per_sig = sct.groupBy(*SIGNATURE, "weight_bucket").agg(F.sum("videos").alias("videos"))
     return (aug_users.select("user_id", *SIGNATURE)
-            .join(materialize_and_broadcast(per_sig), list(SIGNATURE))
+            .join(materialize(per_sig), list(SIGNATURE))
             .select("user_id", "weight_bucket", F.col("videos").cast("bigint").alias("videos")))
 
 
@@ -127,7 +123,7 @@ def affinity_class_scores(aug_users: DataFrame, aug_videos: DataFrame) -> DataFr
     sct = materialize(signature_class_tiers(signatures(aug_users), video_classes(aug_videos)))
     quota = F.coalesce(*[F.when(F.col("weight_bucket") == t, F.col(f"views_from_{t}"))
                          for t in TIERS])
-    return (aug_users.join(broadcast_if_small(sct), list(SIGNATURE))
+    return (aug_users.join(sct, list(SIGNATURE))
             .select("user_id", *VIDEO_CLASS, (F.col("tenths") / 10.0).alias("weight"),
                     "weight_bucket", quota.alias("views_from_bucket"),
                     F.col("videos").cast("bigint").alias("videos")))
@@ -176,10 +172,6 @@ def signature_pick_lists(aug_users: DataFrame, aug_videos: DataFrame,
         aug_videos.withColumn("class_pos", F.row_number().over(by_class))
         .where(F.col("class_pos") <= F.lit(max(k_low, k_mid, k_high)))
         .select(*VIDEO_CLASS, "target_age", "sd", *video_cols))
-    small = is_small(class_top, DEFAULT_MAX_BROADCAST_ROWS // len(USER_LOCATIONS))
-
-    def bc(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
 
     sigs = materialize(signatures(aug_users))
     in_band = ((F.col("target_age") - F.col("sd") < F.col("age"))
@@ -187,7 +179,7 @@ def signature_pick_lists(aug_users: DataFrame, aug_videos: DataFrame,
     in_band = F.coalesce(in_band, F.lit(False))
 
     pairs = sigs.select("interest", "location").distinct()
-    foreign = bc(class_top.where(F.col("class_pos") <= F.lit(k_low)).withColumn(
+    foreign = (class_top.where(F.col("class_pos") <= F.lit(k_low)).withColumn(
         "foreign_location",
         F.explode(F.filter(F.array(*[F.lit(x) for x in USER_LOCATIONS]),
                            lambda x: x != F.col("country")))))
@@ -197,7 +189,7 @@ def signature_pick_lists(aug_users: DataFrame, aug_videos: DataFrame,
     low = sigs.join(low, ["interest", "location"]).withColumn("weight_bucket", F.lit("low"))
 
     places = sigs.select("location", "age").distinct()
-    local = bc(class_top)
+    local = class_top
     at_home = places.join(local, places["location"] == local["country"])
     mid_pre = _ranked(at_home.where(~in_band & (F.col("class_pos") <= F.lit(k_mid))),
                       ["location", "age"], 2 * k_mid).drop("pos")
@@ -211,7 +203,7 @@ def signature_pick_lists(aug_users: DataFrame, aug_videos: DataFrame,
         .drop("pos").withColumn("category", F.col("interest"))
     cols = [*SIGNATURE, *VIDEO_CLASS, "target_age", "sd", *video_cols]
     high = (sigs.join(near, ["location", "age"]).select(*cols)
-            .unionByName(sigs.join(bc(loved), "interest").select(*cols))
+            .unionByName(sigs.join(loved, "interest").select(*cols))
             .distinct().withColumn("weight_bucket", F.lit("high")))
 
     cand = (low.select(*cols, "weight_bucket").unionByName(mid.select(*cols, "weight_bucket"))
@@ -237,8 +229,11 @@ def quota_pick(aug_users: DataFrame, aug_videos: DataFrame, inclusive: bool = Fa
     bounds = bounds or max_quotas(aug_users)
     lists = signature_pick_lists(aug_users, aug_videos, bounds)
     users = _user_tier_quotas(aug_users)
+    # No list is longer than the largest quota of the signature's own users.
+    own = users.groupBy(*SIGNATURE, "weight_bucket").agg(F.max("quota").alias("most"))
+    lists = lists.join(own, [*SIGNATURE, "weight_bucket"]).where(F.col("pos") <= F.col("most")).drop("most")
     keep = (F.col("pos") <= F.col("quota")) if inclusive else (F.col("pos") < F.col("quota"))
-    joined = users.join(materialize_and_broadcast(lists), [*SIGNATURE, "weight_bucket"]).where(keep)
+    joined = users.join(materialize(lists), [*SIGNATURE, "weight_bucket"]).where(keep)
     return joined.select("user_id", "video_id", "weight_bucket", (F.col("tenths") / 10.0)
                          .alias("weight"), "duration", "duration_bucket", "toleration_level")
 

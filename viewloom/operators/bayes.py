@@ -20,24 +20,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.functions.random import keep_with_probability
-from viewloom.operators.broadcast import broadcast_if_small, materialize
 from viewloom.schemas import MODEL_FEATURES, TRAIN_CUTOFF_EPOCH
 
 PROFILE = MODEL_FEATURES
+# Shares of users that each meet an own copy of the catalog's feature values.
+USER_SHARES = 64
 
 
 def temporal_split(videos: DataFrame, cutoff: int = TRAIN_CUTOFF_EPOCH) -> DataFrame:
     """Per clean video: posting epoch second and 'train' (<= cutoff), 'test' (later) or null."""
-    epoch = F.unix_seconds(F.col("posted_on"))
-    split = F.when(epoch <= F.lit(cutoff), F.lit("train")).when(epoch > F.lit(cutoff),
-                                                                 F.lit("test"))
-    return videos.select("video_id", epoch.alias("epoch"), split.alias("split"))
+    return videos.select("video_id", F.unix_seconds("posted_on").alias("epoch"),
+                         _split(cutoff).alias("split"))
+
+
+def _split(cutoff: int) -> Column:
+    epoch = F.unix_seconds("posted_on")
+    return F.when(epoch <= cutoff, F.lit("train")).when(epoch > cutoff, F.lit("test"))
 
 
 def split_videos(videos: DataFrame, cutoff: int = TRAIN_CUTOFF_EPOCH) -> DataFrame:
     """Clean videos with their split and the four model features."""
-    return (videos.select("video_id", "posted_on", *MODEL_FEATURES)
-            .join(temporal_split(videos, cutoff).select("video_id", "split"), "video_id"))
+    return videos.select("video_id", _split(cutoff).alias("split"), *MODEL_FEATURES)
 
 
 def _unpivot_features(df: DataFrame, keep: list[str]) -> DataFrame:
@@ -61,13 +64,15 @@ def feature_values(videos: DataFrame) -> DataFrame:
 def feature_grid(users: DataFrame, values: DataFrame) -> DataFrame:
     """Every clean user with every catalog value of every feature.
 
-    Users are expanded per feature name and equi-joined to the broadcast value
-    list on the feature, so each user row meets only its feature's values.
+    Users are expanded per feature name and equi-joined to the value list on the
+    feature and a share of the users, so that a shuffled join has more keys than
+    the four features.
     """
-    per_feature = users.select("user_id").distinct().withColumn(
-        "feature", F.explode(F.array(*[F.lit(f) for f in MODEL_FEATURES])))
-    return per_feature.join(broadcast_if_small(values), "feature").select("user_id", "feature",
-                                                                          "value")
+    per_feature = users.select("user_id").distinct() \
+        .withColumn("feature", F.explode(F.array(*[F.lit(f) for f in MODEL_FEATURES]))) \
+        .withColumn("share", F.pmod(F.hash("user_id"), F.lit(USER_SHARES)))
+    shared = values.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(USER_SHARES - 1))))
+    return per_feature.join(shared, ["feature", "share"]).select("user_id", "feature", "value")
 
 
 def training_counts(history: DataFrame, users: DataFrame, videos: DataFrame,
@@ -88,9 +93,9 @@ def training_counts(history: DataFrame, users: DataFrame, videos: DataFrame,
     user_value = pos_long.groupBy("user_id", "feature", "value").agg(
         F.count("*").alias("pos_cnt"),
         F.count_if(F.col("split") == "train").alias("kept_train_cnt"))
-    user_tot = positives.groupBy("user_id").agg(
-        F.count("*").alias("pos_total"),
-        F.count_if(F.col("split") == "train").alias("kept_train_total"))
+    # Every pair has one entry per feature, so one feature's counts sum to the totals.
+    user_tot = user_value.where(F.col("feature") == MODEL_FEATURES[0]).groupBy("user_id").agg(
+        F.sum("pos_cnt").alias("pos_total"), F.sum("kept_train_cnt").alias("kept_train_total"))
     train = sv.where(F.col("split") == "train")
     n_train = train.count()
     train_values = (_unpivot_features(train.select(*MODEL_FEATURES), [])
@@ -99,10 +104,10 @@ def training_counts(history: DataFrame, users: DataFrame, videos: DataFrame,
     domain = values.groupBy("feature").agg(F.count("*").alias("n_values"))
     grid = feature_grid(users, values)
     return (grid
-            .join(broadcast_if_small(domain), "feature")
+            .join(domain, "feature")
             .join(user_value, ["user_id", "feature", "value"], "left")
             .join(user_tot, "user_id", "left")
-            .join(broadcast_if_small(train_values), ["feature", "value"], "left")
+            .join(train_values, ["feature", "value"], "left")
             .select("user_id", "feature", "value", "n_values",
                     F.coalesce("pos_cnt", F.lit(0)).alias("pos_cnt"),
                     F.coalesce("pos_total", F.lit(0)).alias("pos_total"),
@@ -165,36 +170,37 @@ def test_profiles(videos: DataFrame, cutoff: int = TRAIN_CUTOFF_EPOCH) -> DataFr
     return test.groupBy(*PROFILE).agg(F.count("*").alias("n_videos"))
 
 
-def profile_scores(wide: DataFrame, profiles: DataFrame) -> DataFrame:
+def profile_scores(wide: DataFrame, profiles: DataFrame, per_user: DataFrame | None = None) -> DataFrame:
     """Per (user, test profile): summed label-1 and label-0 log likelihoods (missing adds 0).
 
     One aggregation per user gathers the user's likelihoods (one per catalog
     feature value, a domain-sized set): the first feature's entries as a list,
-    each other feature's as a small map keyed by value.  The list is exploded
-    and joined to the broadcast profiles on the first feature (null-safe, with
-    an extra empty entry for profiles whose value is null), which yields
-    exactly one row per (user, profile); the other features are map lookups.
-    No per-feature rows of the (user, profile) product are made and the grid
-    is read once.
+    each other feature's as a small map keyed by value.  ``per_user`` adds more
+    columns by user_id at that point, while a user is one row.  The list is then
+    exploded and joined to the profiles on the first feature (null-safe, with an
+    extra empty entry for profiles whose value is null), and the other features
+    are map lookups.  Aggregate the result in the same pass: it has a row for
+    every user and profile, which should be neither shuffled nor stored.
     """
     anchor, others = PROFILE[0], PROFILE[1:]
     like = F.struct(F.col("log_p1").alias("w"), F.col("log_p0").alias("n"))
     is_f = {f: F.col("feature") == F.lit(f) for f in PROFILE}
-    per_user = wide.groupBy("user_id").agg(
+    users = wide.groupBy("user_id").agg(
         F.collect_list(F.when(is_f[anchor], F.struct(F.col("value").alias("v"), like.alias("e"))))
         .alias("anchors"),
         *[F.map_from_entries(F.collect_list(F.when(is_f[f], F.struct(F.col("value"), like))))
           .alias(f"m_{f}") for f in others])
+    more = []
+    if per_user is not None:
+        users, more = users.join(per_user, "user_id"), [c for c in per_user.columns if c != "user_id"]
     no_value = F.struct(F.lit(None).cast("string").alias("v"),
                         F.struct(F.lit(None).cast("double").alias("w"),
                                  F.lit(None).cast("double").alias("n")).alias("e"))
-    rows = (per_user
-            .select("user_id", *[f"m_{f}" for f in others],
-                    F.explode(F.concat(F.col("anchors"), F.array(no_value))).alias("a"))
-            .select("user_id", *[f"m_{f}" for f in others], F.col("a.v").alias("anchor_value"),
+    kept = ["user_id", *more, *[f"m_{f}" for f in others]]
+    rows = (users.select(*kept, F.explode(F.concat(F.col("anchors"), F.array(no_value))).alias("a"))
+            .select(*kept, F.col("a.v").alias("anchor_value"),
                     F.col("a.e.w").alias("w0"), F.col("a.e.n").alias("n0")))
-    prof = broadcast_if_small(profiles.select(*PROFILE))
-    rows = rows.join(prof, F.col("anchor_value").eqNullSafe(prof[anchor]))
+    rows = rows.join(profiles, F.col("anchor_value").eqNullSafe(profiles[anchor]))
 
     def total(part: str, base: str) -> Column:
         out = F.coalesce(F.col(base), F.lit(0.0))
@@ -202,18 +208,20 @@ def profile_scores(wide: DataFrame, profiles: DataFrame) -> DataFrame:
             hit = F.try_element_at(F.col(f"m_{f}"), F.col(f)).getField(part)
             out = out + F.coalesce(hit, F.lit(0.0))
         return out
-    return rows.select("user_id", *PROFILE, total("w", "w0").alias("p_watch"),
+    return rows.select("user_id", *more, *profiles.columns, total("w", "w0").alias("p_watch"),
                        total("n", "n0").alias("p_not"))
 
 
-def profile_watch_counts(history: DataFrame, videos: DataFrame,
-                         cutoff: int = TRAIN_CUTOFF_EPOCH) -> DataFrame:
-    """Per (user, test profile): how many of the profile's test videos the user watched."""
+def watched_profiles(history: DataFrame, videos: DataFrame,
+                     cutoff: int = TRAIN_CUTOFF_EPOCH) -> DataFrame:
+    """Per user, a map from test profile to how many of its test videos the user watched."""
     test = split_videos(videos, cutoff).where(F.col("split") == "test")
     pairs = history.select(F.col("wh_user_id").alias("user_id"),
                            F.col("wh_video_id").alias("video_id")).distinct()
     return (pairs.join(test.select("video_id", *PROFILE), "video_id")
-            .groupBy("user_id", *PROFILE).agg(F.count("*").alias("watched")))
+            .groupBy("user_id", F.struct(*PROFILE).alias("profile")).agg(F.count("*").alias("n"))
+            .groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("profile", "n")))
+                                    .alias("watched_in")))
 
 
 def scored_profiles(history: DataFrame, users: DataFrame, videos: DataFrame, lam: float = 1.0,
@@ -223,20 +231,26 @@ def scored_profiles(history: DataFrame, users: DataFrame, videos: DataFrame, lam
     """Scores of every (clean user with a prior, test profile), with the prior and label counts.
 
     Each row stands for ``n_videos`` test pairs, ``watched`` of them labelled 1.
+    Priors and labels are joined while a user is one row; see ``profile_scores``.
     """
     if counts is None:
         counts = training_counts(history, users, videos, keep_fraction, seed, leak_free, cutoff)
-    wide = with_log_likelihoods(counts, lam, laplace)
-    profiles = broadcast_if_small(test_profiles(videos, cutoff))
-    scores = profile_scores(wide, profiles)
-    pri = priors(history, videos, leak_free, cutoff)
-    labels = profile_watch_counts(history, videos, cutoff)
-    return (scores.join(pri, "user_id")
-            .join(profiles, list(PROFILE))
-            .join(labels, ["user_id", *PROFILE], "left")
-            .select("user_id", *PROFILE, "n_videos",
-                    F.coalesce("watched", F.lit(0)).alias("watched"),
-                    "p_watch", "p_not", "count", "percent", "frac_watched", "frac_not"))
+    per_user = priors(history, videos, leak_free, cutoff).join(
+        watched_profiles(history, videos, cutoff), "user_id", "left")
+    scores = profile_scores(with_log_likelihoods(counts, lam, laplace), test_profiles(videos, cutoff),
+                            per_user)
+    watched = F.try_element_at(F.col("watched_in"), F.struct(*PROFILE))
+    return scores.select("user_id", *PROFILE, "n_videos", F.coalesce(watched, F.lit(0)).alias("watched"),
+                         "p_watch", "p_not", "count", "percent", "frac_watched", "frac_not")
+
+
+def profile_summary(predicted: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Per test profile: confusion counts over all users, and the users predicted to watch it.
+
+    Every evaluation follows from this small table.
+    """
+    return predicted.groupBy(*(by or []), *PROFILE).agg(
+        *_confusion_aggs(), F.count_if(F.col("pred") == 1).alias("viewers"))
 
 
 def predict(scored: DataFrame, threshold: float | Column = 0.0) -> DataFrame:
@@ -249,6 +263,9 @@ def predict(scored: DataFrame, threshold: float | Column = 0.0) -> DataFrame:
     return scored.withColumn("pw", pw).withColumn("pn", pn).withColumn("pred", pred)
 
 
+CONFUSION = ("tp", "fp", "fn", "tn", "n_unscored")
+
+
 def _confusion_aggs() -> list[Column]:
     p, w, n = F.col("pred"), F.col("watched"), F.col("n_videos")
 
@@ -259,11 +276,10 @@ def _confusion_aggs() -> list[Column]:
             s(F.when(p.isNull(), n), "n_unscored")]
 
 
-def confusion(predicted: DataFrame, by: list[str] | None = None) -> DataFrame:
+def confusion(summary: DataFrame, by: list[str] | None = None) -> DataFrame:
     """tp, fp, fn, tn and n_unscored over all test pairs (optionally per group)."""
-    if by:
-        return predicted.groupBy(*by).agg(*_confusion_aggs())
-    return predicted.agg(*_confusion_aggs())
+    return summary.groupBy(*(by or [])).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in CONFUSION])
 
 
 def with_metrics(conf: DataFrame) -> DataFrame:

@@ -34,6 +34,12 @@ def _join_date_ok(c: Column, max_year: int) -> Column:
             & third.contains(":"))
 
 
+def _unit_interval(c: Column) -> Column:
+    """Whether a text is a plain decimal number in [0, 1]; type suffixes like 0.5d are no numbers."""
+    plain = c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    return plain & c.try_cast("double").between(0, 1)
+
+
 def user_rules(max_year: int = MAX_JOIN_YEAR, locations=USER_LOCATIONS, genders=USER_GENDERS,
                url_needle: str = USER_URL_NEEDLE, min_age: int = MIN_AGE,
                max_age: int = MAX_AGE) -> list[tuple[str, Column]]:
@@ -42,8 +48,7 @@ def user_rules(max_year: int = MAX_JOIN_YEAR, locations=USER_LOCATIONS, genders=
     non_empty = F.lit(True)
     for name in USER_FIELDS[1:]:
         non_empty = non_empty & (f[name] != F.lit(""))
-    unit = (f["location_bias"].try_cast("double").between(0, 1)
-            & f["toleration_level"].try_cast("double").between(0, 1))
+    unit = _unit_interval(f["location_bias"]) & _unit_interval(f["toleration_level"])
     return [
         ("header", F.col("is_header")),
         ("field_count", F.col("n_fields") != F.lit(N_USER_FIELDS)),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewloom.operators.broadcast import broadcast_if_small
 
 USER_DESCRIPTION = ("join_date", "first", "last", "age", "gender", "occupation", "location",
                     "user_lat", "user_long", "location_bias", "toleration_level",
@@ -38,7 +37,7 @@ def enrich_history(history: DataFrame, users: DataFrame, videos: DataFrame,
     return (history
             .join(user_dimension(users), "wh_user_id", "left")
             .join(video_dimension(videos), "wh_video_id", "left")
-            .join(broadcast_if_small(cats), "category", "left")
+            .join(cats, "category", "left")
             .select("wh_user_id", "wh_video_id", "view_date", "view_duration", "logged_at",
                     *USER_DESCRIPTION, *VIDEO_DESCRIPTION, "target_age", "sd"))
 

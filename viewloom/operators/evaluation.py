@@ -10,14 +10,14 @@ from viewloom.operators.bayes import PROFILE, split_videos
 from viewloom.schemas import TRAIN_CUTOFF_EPOCH
 
 
-def trending_videos(predicted: DataFrame, history: DataFrame, users: DataFrame,
+def trending_videos(summary: DataFrame, history: DataFrame, users: DataFrame,
                     videos: DataFrame, n: int = 100,
                     cutoff: int = TRAIN_CUTOFF_EPOCH) -> DataFrame:
     """Test videos ranked by actual viewers and by predicted viewers, top ``n`` with ties.
 
-    Actual viewers of a video are the clean users who watched it (watching
-    implies a prior, so every such pair is scored).  Predicted viewers of a
-    video are the users predicted to watch its profile.  Ranks are computed
+    ``summary`` is the model's ``bayes.profile_summary`` and ``users`` are those
+    that it scores.  Actual viewers of a video are the users who watched it,
+    predicted viewers those predicted to watch its profile.  Ranks are computed
     per list with a literal bound, so each task keeps only its local top rows
     before the final ranking.
     """
@@ -27,9 +27,8 @@ def trending_videos(predicted: DataFrame, history: DataFrame, users: DataFrame,
     actual = (pairs.join(users.select("user_id").distinct(), "user_id", "left_semi")
               .join(test.select("video_id"), "video_id", "left_semi")
               .groupBy("video_id").agg(F.count("*").alias("viewers")))
-    per_profile = (predicted.where(F.col("pred") == 1).groupBy(*PROFILE)
-                   .agg(F.count("*").alias("viewers")))
-    forecast = test.select("video_id", *PROFILE).join(per_profile, list(PROFILE)) \
+    per_profile = summary.select(F.struct(*PROFILE).alias("profile"), "viewers")
+    forecast = test.select("video_id", F.struct(*PROFILE).alias("profile")).join(per_profile, "profile") \
         .select("video_id", "viewers")
     lists = (actual.select(F.lit("actual").alias("list"), "video_id", "viewers")
              .unionByName(forecast.select(F.lit("predicted").alias("list"), "video_id", "viewers"))

@@ -157,26 +157,15 @@ def report_distinct_viewers(history: DataFrame, videos: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("distinct_users"), F.asc_nulls_last("category"))
 
 
-def approx_distinct_viewers(history: DataFrame, rsd: float = 0.01,
-                            exact_below: int = 200) -> DataFrame:
-    """Distinct viewers per video: HyperLogLog, made exact for small audiences.
-
-    One pass merges a HyperLogLog sketch per video map-side (safe for the viral
-    video).  Sketches without a sparse mode misjudge small counts by a few
-    hash collisions, so videos estimated below ``exact_below`` viewers are
-    recounted exactly from their distinct (video, viewer) pairs; those groups
-    are small by construction, so the recount has no hot key.
+def approx_distinct_viewers(history: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """Distinct viewers per video from one HyperLogLog sketch each, merged map-side.
+
+    The sketches keep small audiences as lists, so these are exact but for rare
+    hash collisions; 2**14 registers give large ones a standard error of 0.8%.
     """
-    sketch = history.groupBy(F.col("wh_video_id").alias("video_id")).agg(
-        F.approx_count_distinct("wh_user_id", rsd).alias("estimate"))
-    small = sketch.where(F.col("estimate") < F.lit(exact_below)).select(
-        F.col("video_id").alias("wh_video_id"))
-    exact = (history.join(small, "wh_video_id", "left_semi")
-             .select("wh_video_id", "wh_user_id").distinct()
-             .groupBy(F.col("wh_video_id").alias("video_id")).agg(F.count("*").alias("exact")))
-    return (sketch.join(exact, "video_id", "left")
-            .select("video_id", F.coalesce(F.col("exact"), F.col("estimate"))
-                    .cast("double").alias("approx_viewers")))
+    viewers = F.hll_sketch_estimate(F.hll_sketch_agg("wh_user_id", F.lit(log2_registers)))
+    return (history.groupBy(F.col("wh_video_id").alias("video_id"))
+            .agg(F.coalesce(viewers, F.lit(0)).cast("double").alias("approx_viewers")))
 
 
 # Report names of the viewing-report job, in output order.

@@ -6,12 +6,12 @@ the row's key, so outputs do not depend on partitioning and reruns agree.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampType
 
 from viewloom.functions.random import beta_half_integers, normal, uniform
-from viewloom.operators.broadcast import broadcast_if_small
+from viewloom.session import materialize
 from viewloom.schemas import USER_FIELDS, USER_URL_NEEDLE, VIDEO_COLUMNS, VIDEO_URL_NEEDLE
 from viewloom.sources.category_feed import scan_category_feed
 
@@ -101,7 +101,7 @@ def with_interest(users: DataFrame, profiles: DataFrame, seed: int = 0,
               .groupBy(F.col("age").alias("_fit_age"))
               .agg(F.sort_array(F.collect_set("category")).alias("_fit")))
     u = uniform(seed, "interest", F.col("user_id"))
-    table = broadcast_if_small(by_age)
+    table = by_age
     with_fit = users.join(table, users["age"] == table["_fit_age"], "left")
     # The profile table is a fixed, small list of categories.
     all_cats = [r["category"] for r in profiles.select("category").distinct().collect()]
@@ -154,19 +154,8 @@ def inject_noise(df: DataFrame, key: str, rate: float = 0.007, seed: int = 0,
 
 # Values the table generators draw, with their probabilities.
 COUNTRY_WEIGHTS = (("Canada", 0.3), ("US", 0.5), ("UK", 0.2))
-# Gender spellings of generated users; the last five are deliberately invalid.
-GENDER_WEIGHTS = (("M", 0.40), ("F", 0.40), ("O", 0.01), ("MALE", 0.06), ("Female", 0.02),
-                  ("f", 0.07), ("FEMALE", 0.03), ("ED", 0.002), ("MF", 0.002), ("Fimale", 0.002),
-                  ("Malee", 0.002), ("FT", 0.002))
+GENDER_WEIGHTS = (("M", 0.49), ("F", 0.49), ("O", 0.02))
 RESOLUTION_PREFERENCE_WEIGHTS = (("HD", 0.10), ("ED", 0.70), ("SD", 0.20))
-# Occupations of generated users, drawn uniformly.
-OCCUPATIONS = ("Accountant", "Actor", "Architect", "Author", "Cleaner", "Chef", "Designer",
-               "Doctor", "Electrician", "Engineer", "Farmer", "Journalist", "Lawyer", "Lecturer",
-               "Mechanic", "Nurse", "Pilot", "Politician", "Policeman", "Scientist", "Soldier",
-               "Teacher", "Real estate agent", "Travel agent", "College Student",
-               "Factory worker", "Photographer", "School Student", "Youtuber", "Freelancer",
-               "Social Media influencer", "Gamer", "Model", "Private Business",
-               "Govenment Worker")
 # Duration buckets of generated videos: (bucket, probability, shortest, longest minutes).
 DURATION_BUCKETS = (("Supershort", 0.18, 1, 5), ("Short", 0.20, 6, 10), ("Medium", 0.15, 11, 15),
                     ("Lengthy", 0.15, 16, 30), ("Tiring", 0.10, 31, 50),
@@ -174,8 +163,6 @@ DURATION_BUCKETS = (("Supershort", 0.18, 1, 5), ("Short", 0.20, 6, 10), ("Medium
                     ("lengthy", 0.05, 16, 30), ("tiring", 0.05, 31, 50))
 # Video resolutions, drawn uniformly.
 VIDEO_RESOLUTIONS = ("144p", "240p", "360p", "480p", "720p", "1080p")
-# Company-style title suffixes of generated videos.
-TITLE_SUFFIXES = ("Inc", "and Sons", "LLC", "Group", "PLC", "Ltd")
 # Time ranges (inclusive start, exclusive end) of join dates and posting times.
 JOIN_RANGE = ("2004-01-01", "2019-12-31")
 POSTED_RANGE = ("2018-01-01", "2020-12-31")
@@ -183,8 +170,8 @@ POSTED_RANGE = ("2018-01-01", "2020-12-31")
 AGE_SHAPE, AGE_SCALE = 15.0, 2.0
 BIAS_MEAN, BIAS_SD = 0.3, 0.1
 TOLERANCE_POWER = 5.0
-# Largest name vocabulary the generators accept (it is broadcast).
-MAX_VOCABULARY = 1_000_000
+# Parts that a vocabulary is numbered in.
+NAME_PARTS = 1024
 # Most generated rows per task, so output files stay moderate on small clusters.
 ROWS_PER_SPLIT = 5_000_000
 
@@ -222,22 +209,27 @@ def _gamma(seed: int, name: str, shape: float, scale: float, key: Column) -> Col
 
 
 def _name_table(names: DataFrame, column: str) -> tuple[DataFrame, int]:
-    """Distinct non-null names numbered 0..n-1, within the broadcast bound."""
-    from pyspark.sql import Window
-    from viewloom.operators.broadcast import is_small
-    vocab = names.select(F.col(column).alias("name")).where(F.col("name").isNotNull()).distinct()
-    if not is_small(vocab, MAX_VOCABULARY):
-        raise ValueError(f"more than {MAX_VOCABULARY} distinct values of {column}")
-    numbered = vocab.select("name", (F.row_number().over(Window.orderBy("name")) - 1)
-                            .alias("i"))
-    return numbered, numbered.count()
+    """Distinct non-null names numbered 0..n-1.
+
+    Each part of the vocabulary is numbered on its own, after as many numbers as
+    the parts before it hold, so no task sees the whole of it.
+    """
+    vocab = names.select(F.col(column).alias("name")).where(F.col("name").isNotNull()).distinct() \
+        .withColumn("part", F.pmod(F.xxhash64("name"), F.lit(NAME_PARTS)))
+    vocab = materialize(vocab)
+    sizes = vocab.groupBy("part").agg(F.count("*").alias("n"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    own = F.row_number().over(Window.partitionBy("part").orderBy("name")) - 1
+    return vocab.withColumn("own", own).join(starts, "part") \
+        .select("name", (F.col("start") + F.col("own")).alias("i")), vocab.count()
 
 
 def _draw_name(df: DataFrame, numbered: DataFrame, size: int, u: Column, out: str) -> DataFrame:
     if size == 0:
         return df.withColumn(out, F.lit(None).cast("string"))
     idx = F.least(F.floor(u * F.lit(size)).cast("long"), F.lit(size - 1))
-    table = F.broadcast(numbered.select(F.col("i").alias(f"_{out}_i"), F.col("name").alias(out)))
+    table = numbered.select(F.col("i").alias(f"_{out}_i"), F.col("name").alias(out))
     return df.withColumn(f"_{out}_i", idx).join(table, f"_{out}_i", "left").drop(f"_{out}_i")
 
 
@@ -253,8 +245,8 @@ def synth_users(spark, size: int, names: DataFrame, profiles: DataFrame, seed: i
                 start_id: int = 300000) -> DataFrame:
     """A clean-shaped user table of ``size`` rows with ids from ``start_id``.
 
-    ``names`` (columns first, last, location, lat, long, user_id) supplies the
-    first- and last-name vocabularies and each location's coordinates;
+    ``names`` (columns first, last, occupation, location, lat, long, user_id)
+    supplies the names and occupations and each location's coordinates;
     ``profiles`` are the category age profiles that interests are drawn from.
     Every column is a keyed draw on the user id, so the table is generated in
     parallel over ``spark.range`` partitions at any size.  Corrupt rows are
@@ -269,7 +261,6 @@ def synth_users(spark, size: int, names: DataFrame, profiles: DataFrame, seed: i
                       "yyyy-MM-dd HH:mm:ss").alias("join_date"),
         age.alias("age"),
         _weighted(GENDER_WEIGHTS, uniform(seed, "gender", key)).alias("gender"),
-        _uniform_pick(OCCUPATIONS, uniform(seed, "occupation", key)).alias("occupation"),
         _weighted(COUNTRY_WEIGHTS, uniform(seed, "location", key)).alias("location"),
         F.abs(F.lit(BIAS_MEAN) + F.lit(BIAS_SD) * normal(seed, "location_bias", key))
         .alias("location_bias"),
@@ -278,10 +269,10 @@ def synth_users(spark, size: int, names: DataFrame, profiles: DataFrame, seed: i
         _weighted(RESOLUTION_PREFERENCE_WEIGHTS, uniform(seed, "resolution", key))
         .alias("resolution_preference"),
         F.concat(F.lit(USER_URL_NEEDLE), key.cast("string")).alias("url"))
-    for col in ("first", "last"):
+    for col in ("first", "last", "occupation"):
         table, n = _name_table(names, col)
         users = _draw_name(users, table, n, uniform(seed, f"name_{col}", key), col)
-    coords = F.broadcast(_coordinates(names, "location"))
+    coords = _coordinates(names, "location")
     users = users.join(coords, users["location"] == coords["place"], "left").drop("place")
     users = with_interest(users, profiles, seed)
     index = (F.col("user_id") - F.lit(start_id)).alias("index")
@@ -296,12 +287,12 @@ def as_export_lines(users: DataFrame, source_file: str = "generated-users.csv")
                         F.lit(source_file).alias("source_file"))
 
 
-def synth_videos(spark, size: int, names: DataFrame, categories: DataFrame, seed: int = 0,
+def synth_videos(spark, size: int, places: DataFrame, titles: DataFrame, categories: DataFrame, seed: int = 0,
                  start_id: int = 1) -> DataFrame:
     """A clean-shaped video catalog of ``size`` rows with ids from ``start_id``.
 
-    Titles are company-style names built from the last names in ``names``,
-    countries carry the coordinates of the same location in ``names``, the
+    Titles are drawn from those in ``titles`` (column title), countries carry the
+    coordinates of the same location in ``places``, the
     duration is drawn within its bucket's band and the category uniformly from
     ``categories`` (column category, a small dimension).
     """
@@ -326,10 +317,8 @@ def synth_videos(spark, size: int, names: DataFrame, categories: DataFrame, seed
         .alias("max_available_resolution"),
         _seconds_between(seed, "posted_on", key, POSTED_RANGE).alias("posted_on"),
         F.concat(F.lit(VIDEO_URL_NEEDLE + "="), key.cast("string")).alias("url"))
-    table, n = _name_table(names, "last")
-    videos = _draw_name(videos, table, n, uniform(seed, "title_name", key), "title_name")
-    suffix = _uniform_pick(TITLE_SUFFIXES, uniform(seed, "title_suffix", key))
-    videos = videos.withColumn("title", F.concat_ws(" ", F.col("title_name"), suffix))
-    coords = F.broadcast(_coordinates(names, "location"))
+    table, n = _name_table(titles, "title")
+    videos = _draw_name(videos, table, n, uniform(seed, "title_name", key), "title")
+    coords = _coordinates(places, "location")
     videos = videos.join(coords, videos["country"] == coords["place"], "left")
     return videos.select(*VIDEO_COLUMNS)

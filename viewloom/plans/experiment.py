@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from viewloom.operators import bayes, evaluation
-from viewloom.operators.broadcast import materialize
+from viewloom.session import materialize
 from viewloom.sources.files import write_csv
 
 METRIC_FIELDS = [
@@ -37,12 +37,15 @@ class Setting:
 
 
 def evaluate(spark: SparkSession, scored: DataFrame, history: DataFrame, users: DataFrame,
-             videos: DataFrame, threshold: float) -> dict:
+             videos: DataFrame, threshold: float, leak_free: bool = False) -> dict:
     """Metrics of one scored model at one threshold, as a dict of plain values."""
-    predicted = bayes.predict(scored, threshold)
-    conf = bayes.with_metrics(bayes.confusion(predicted)).first()
+    summary = materialize(bayes.profile_summary(bayes.predict(scored, threshold)))
+    conf = bayes.with_metrics(bayes.confusion(summary)).first()
+    if leak_free:
+        # Who watched only test videos has no prior in this model, so it has no pairs to predict.
+        users = users.join(bayes.priors(history, videos, leak_free=True), "user_id", "left_semi")
     trend = evaluation.trending_overlap(
-        evaluation.trending_videos(predicted, history, users, videos)).first()
+        evaluation.trending_videos(summary, history, users, videos)).first()
     return {
         "accuracy": conf["accuracy"], "precision": conf["precision"], "recall": conf["recall"],
         "trending_overlap": float(trend["overlap"]), "n_actual": int(trend["n_actual"]),
@@ -55,18 +58,22 @@ def evaluate(spark: SparkSession, scored: DataFrame, history: DataFrame, users:
 def run_experiment(spark: SparkSession, history: DataFrame, users: DataFrame, videos: DataFrame,
                    setting: Setting = Setting(), out: str | None = None,
                    counts: DataFrame | None = None) -> dict:
-    """Train, score and evaluate one setting; optionally store scores and the result line.
+    """Train, score and evaluate one setting; optionally store the model and the result line.
 
-    Scores are stored per (user, test-video profile): each row carries the
-    scores shared by the profile's ``n_videos`` test pairs and how many of them
-    the user watched, which is the whole test-pair table in compact form.
+    The model is stored as each user's likelihoods and prior, which are linear in
+    the users.  The score of any test pair is a sum of four of these likelihoods
+    and the prior.
     """
-    scored = materialize(bayes.scored_profiles(
-        history, users, videos, lam=setting.lam, keep_fraction=setting.keep_fraction,
-        leak_free=setting.leak_free, laplace=setting.laplace, counts=counts))
-    result = evaluate(spark, scored, history, users, videos, setting.threshold)
+    if counts is None:
+        counts = materialize(bayes.training_counts(history, users, videos, setting.keep_fraction,
+                                                   leak_free=setting.leak_free))
+    scored = bayes.scored_profiles(history, users, videos, lam=setting.lam, leak_free=setting.leak_free,
+                                   laplace=setting.laplace, counts=counts)
+    result = evaluate(spark, scored, history, users, videos, setting.threshold, setting.leak_free)
     if out:
-        write_csv(scored, f"{out}/{setting.scores_folder}")
+        likelihoods = bayes.likelihood_rows(bayes.with_log_likelihoods(counts, setting.lam, setting.laplace))
+        write_csv(likelihoods, f"{out}/{setting.scores_folder}/likelihoods")
+        write_csv(bayes.priors(history, videos, setting.leak_free), f"{out}/{setting.scores_folder}/priors")
         line = evaluation.metrics_sentence(result["accuracy"], result["precision"],
                                            result["recall"], result["trending_overlap"])
         spark.createDataFrame([(line,)], "value string").coalesce(1) \
@@ -101,9 +108,9 @@ def run_param_grid(spark: SparkSession, history: DataFrame, users: DataFrame, vi
 def threshold_sweep(history: DataFrame, users: DataFrame, videos: DataFrame,
                     thresholds=(0.0, 0.1), lam: float = 1.0) -> DataFrame:
     """Confusion counts and metrics per threshold, from one trained and scored model."""
-    scored = materialize(bayes.scored_profiles(history, users, videos, lam=lam))
+    scored = bayes.scored_profiles(history, users, videos, lam=lam)
     arr = F.array(*[F.lit(float(t)) for t in thresholds])
     swept = bayes.predict(scored.withColumn("threshold", F.explode(arr)), F.col("threshold"))
-    conf = bayes.confusion(swept, by=["threshold"])
+    conf = bayes.confusion(bayes.profile_summary(swept, by=["threshold"]), by=["threshold"])
     return bayes.with_metrics(conf).select("threshold", "tp", "fp", "fn", "tn", "n_unscored",
                                            "accuracy", "precision", "recall")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewloom.operators import cleaning, enrich, history as hist, reports
 from viewloom.plans import storage
 from viewloom.plans.inputs import Inputs
-from viewloom.session import run_folder
+from viewloom.session import materialize, run_folder
 from viewloom.sources.category_feed import scan_category_feed
 from viewloom.sources.user_lines import scan_user_lines
 from viewloom.sources.video_catalog import scan_videos_typed
@@ -210,7 +210,6 @@ def _model_inputs(spark: SparkSession, root: str):
     The model reads both dimensions in many small steps; materializing them
     keeps every step from re-running the cleaning.
     """
-    from viewloom.operators.broadcast import materialize
     i = Inputs(spark, root)
     return i.history, materialize(i.users), materialize(i.videos)
 
@@ -244,34 +243,32 @@ def q_nb_laplace(spark: SparkSession, root: str) -> DataFrame:
     return bayes.likelihood_rows(bayes.with_log_likelihoods(counts, 1.0, laplace=True))
 
 
-def q_nb_profile_scores(spark: SparkSession, root: str) -> DataFrame:
+def _summary(spark: SparkSession, root: str):
+    """History, users and videos, with the watch model's summary per test profile."""
     from viewloom.operators import bayes
-    return bayes.scored_profiles(*_model_inputs(spark, root))
+    inputs = _model_inputs(spark, root)
+    return *inputs, bayes.profile_summary(bayes.predict(bayes.scored_profiles(*inputs)))
 
 
-def q_nb_profile_predictions(spark: SparkSession, root: str) -> DataFrame:
-    from viewloom.operators import bayes
-    scored = bayes.scored_profiles(*_model_inputs(spark, root))
-    return bayes.predict(scored).select("user_id", *bayes.PROFILE, "n_videos", "watched", "pw",
-                                        "pn", "pred")
+def q_nb_profile_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature profile of test videos: confusion counts over all users, and predicted viewers."""
+    return _summary(spark, root)[-1]
 
 
 def q_eval_confusion(spark: SparkSession, root: str) -> DataFrame:
     from viewloom.operators import bayes
-    return bayes.confusion(bayes.predict(bayes.scored_profiles(*_model_inputs(spark, root))))
+    return bayes.confusion(_summary(spark, root)[-1])
 
 
 def q_eval_metrics(spark: SparkSession, root: str) -> DataFrame:
     from viewloom.operators import bayes
-    conf = bayes.confusion(bayes.predict(bayes.scored_profiles(*_model_inputs(spark, root))))
-    return bayes.with_metrics(conf).select("accuracy", "precision", "recall")
+    return bayes.with_metrics(q_eval_confusion(spark, root)).select("accuracy", "precision", "recall")
 
 
 def q_trending_videos(spark: SparkSession, root: str) -> DataFrame:
-    from viewloom.operators import bayes, evaluation
-    history, users, videos = _model_inputs(spark, root)
-    predicted = bayes.predict(bayes.scored_profiles(history, users, videos))
-    return evaluation.trending_videos(predicted, history, users, videos)
+    from viewloom.operators import evaluation
+    history, users, videos, summary = _summary(spark, root)
+    return evaluation.trending_videos(summary, history, users, videos)
 
 
 def q_eval_trending_overlap(spark: SparkSession, root: str) -> DataFrame:
@@ -386,8 +383,16 @@ def q_assign_interest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def q_inject_noise(spark: SparkSession, root: str) -> DataFrame:
+    """Corrupted clean users and videos, each as JSON text with the name of its table."""
+    from pyspark.sql import functions as F
     from viewloom.operators.synth import inject_noise
-    return inject_noise(Inputs(spark, root).videos, key="video_id")
+    i = Inputs(spark, root)
+
+    def rows(table: str, df: DataFrame, key: str) -> DataFrame:
+        noisy = inject_noise(df, key=key)
+        return noisy.select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"),
+                            F.to_json(F.struct(*noisy.columns), {"ignoreNullFields": "false"}).alias("noisy_row"))
+    return rows("user_lines", i.users, "user_id").union(rows("video_catalog", i.videos, "video_id"))
 
 
 def q_affinity_class_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -403,7 +408,6 @@ def q_nb_training_counts(spark: SparkSession, root: str) -> DataFrame:
 def q_synth_users(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
     """As many generated users as the clean user table holds, named from its vocabulary."""
     from viewloom.operators.synth import synth_users
-    from viewloom.operators.broadcast import materialize
     i = Inputs(spark, root)
     users = materialize(i.users)
     return synth_users(spark, users.count(), users, i.profiles, seed)
@@ -412,7 +416,7 @@ def q_synth_users(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
 def q_synth_videos(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
     """As many generated videos as the clean catalog holds, over the profiled categories."""
     from viewloom.operators.synth import synth_videos
-    from viewloom.operators.broadcast import materialize
     i = Inputs(spark, root)
     users = materialize(i.users)
-    return synth_videos(spark, i.videos.count(), users, i.profiles, seed)
+    videos = materialize(i.videos)
+    return synth_videos(spark, videos.count(), users, videos, i.profiles, seed)

@@ -45,6 +45,7 @@ HISTORY_SCHEMA = StructType([
     StructField("wh_video_id", LongType()),
     StructField("view_date", DateType()),
     StructField("view_duration", DoubleType()),
+    StructField("logged_at", TimestampType()),
 ])
 
 CATEGORY_ITEM_SCHEMA = StructType([

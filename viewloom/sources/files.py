@@ -16,6 +16,8 @@ CSV_OPTIONS = {
     "emptyValue": '""',
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
