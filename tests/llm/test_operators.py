@@ -141,4 +141,8 @@ def test_replies_are_ordered_by_their_quotes(spark):
     rows = quotations.reply_order(spark.createDataFrame(messages, "thread string, message_id bigint, role string, text string"))
     got = {(r["thread"], r["message_id"]): r for r in rows.collect()}
     assert len(got) == 6 and got["s", 1]["text"] == "" and got["t", 3]["text"] == "Thanks"
-    assert {k[1]: r["path"] for k, r in got.items() if k[0] == "t"} == {1: [1], 2: [1, 2], 3: [1, 2, 3], 4: [1, 4], 5: [5]}
+    assert {k[1]: (r["parent_id"], r["root_id"], r["depth"]) for k, r in got.items() if k[0] == "t"} == {
+        1: (None, 1, 0), 2: (1, 1, 1), 3: (2, 1, 2), 4: (1, 1, 1), 5: (None, 5, 0)}
+    chain = [("c", i, "user", f"> line {i - 1}\nline {i}") for i in range(1, 40)]
+    deep = quotations.reply_order(spark.createDataFrame(chain, "thread string, message_id bigint, role string, text string"))
+    assert {(r["message_id"], r["root_id"], r["depth"]) for r in deep.collect()} == {(i, 1, i - 1) for i in range(1, 40)}

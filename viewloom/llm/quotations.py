@@ -39,9 +39,9 @@ def reply_order(messages: DataFrame) -> DataFrame:
     """Link messages by what they quote and order them by reply.
 
     ``messages`` has thread, message_id (bigint, ascending in time within its thread), role and
-    text.  Returns thread, message_id, role, parent_id, root_id, depth, path and
-    text without quotes.  Sorting by thread and path gives every conversation in
-    reply order.  Messages that quote nothing known start a conversation.  Only
+    text.  Returns thread, message_id, role, parent_id, root_id, depth and text
+    without quotes.  Sorting by thread, root_id and message_id gives every conversation
+    in reply order: each message stands after the one that it answers.  Messages that quote nothing known start a conversation.  Only
     earlier messages of the same thread are parents, so replies form trees.  Null
     texts are empty.  Of rows with one thread and message_id, the one with the
     smallest role and text stays.
@@ -63,22 +63,28 @@ def reply_order(messages: DataFrame) -> DataFrame:
         .select(F.col("thread").alias("t"), F.col("message_id").alias("m"), F.col("best.writer").alias("parent_id"))
     linked = parsed.join(parents, F.col("thread").eqNullSafe(F.col("t")) & (F.col("message_id") == F.col("m")), "left") \
         .select("thread", "message_id", "parent_id")
-    paths = _paths(linked)
-    joined = (F.col("thread").eqNullSafe(F.col("t"))) & (F.col("message_id") == F.col("m"))
-    return parsed.join(paths.withColumnsRenamed({"thread": "t", "message_id": "m"}), joined) \
-        .select("thread", "message_id", "role", "parent_id", F.get("path", F.lit(0)).alias("root_id"),
-                (F.size("path") - 1).alias("depth"), "path", own_text(F.col("lines")).alias("text"))
-
-
-def _paths(linked: DataFrame) -> DataFrame:
-    """The ids from the root to each message.  Every round doubles the known part of all paths."""
-    step = materialize(linked.withColumn("up", F.col("parent_id"))
-                       .withColumn("path", F.array("message_id")), "replies")
-    while step.where("up is not null").limit(1).count():
-        above = step.select(F.col("thread").alias("t"), F.col("message_id").alias("m"),
-                            F.col("up").alias("next"), F.col("path").alias("head"))
+    roots = _roots(linked).withColumnsRenamed({"thread": "t", "message_id": "m"})
+    return parsed.join(roots, F.col("thread").eqNullSafe(F.col("t")) & (F.col("message_id") == F.col("m"))) \
+        .select("thread", "message_id", "role", "parent_id", "root_id", "depth", own_text(F.col("lines")).alias("text"))
+
+
+def _roots(linked: DataFrame) -> DataFrame:
+    """The first message of each conversation and how many answers lead to each message.
+
+    Every message points to an ancestor and takes over that one's pointer in each
+    round, which doubles the distance.  Only those that have not met their root go on.
+    """
+    state = materialize(linked.select(
+        "thread", "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("root_id"),
+        F.col("parent_id").isNotNull().cast("int").alias("depth"), F.col("parent_id").isNull().alias("done")), "replies")
+    known, open_ = state.where("done"), state.where("not done")
+    while open_.limit(1).count():
+        above = known.union(open_).select(F.col("thread").alias("t"), F.col("message_id").alias("m"),
+                                          F.col("root_id").alias("next"), F.col("depth").alias("more"),
+                                          F.col("done").alias("ended"))
         step = materialize(
-            step.join(above, F.col("thread").eqNullSafe(F.col("t")) & (F.col("up") == F.col("m")), "left")
-            .select("thread", "message_id", "parent_id", F.col("next").alias("up"),
-                    F.concat(F.coalesce("head", F.array().cast("array<bigint>")), "path").alias("path")), "replies")
-    return step.select("thread", "message_id", "parent_id", "path")
+            open_.join(above, F.col("thread").eqNullSafe(F.col("t")) & (F.col("root_id") == F.col("m")))
+            .select("thread", "message_id", "parent_id", F.col("next").alias("root_id"),
+                    (F.col("depth") + F.col("more")).alias("depth"), F.col("ended").alias("done")), "replies")
+        known, open_ = known.union(step.where("done")), step.where("not done")
+    return known.drop("done")
