@@ -39,3 +39,17 @@ def run_history_generation(spark: SparkSession, users: DataFrame, videos: DataFr
     history = synthesize_history(aug_users, aug_videos, date_seed)
     write_parquet(history, f"{out}/wh")
     return spark.read.parquet(f"{out}/wh")
+
+
+def history_profile(aug_users: DataFrame, aug_videos: DataFrame) -> DataFrame:
+    """Per user: videos on offer and synthesized views in each affinity tier, and minutes watched."""
+    offers = affinity.affinity_tier_counts(aug_users, aug_videos).groupBy("user_id").agg(
+        *[F.sum(F.when(F.col("weight_bucket") == t, F.col("videos"))).alias(f"{t}_videos") for t in affinity.TIERS])
+    picks = affinity.quota_pick(aug_users, aug_videos)
+    views = picks.withColumn("minutes", affinity.view_duration()).groupBy("user_id").agg(
+        *[F.count_if(F.col("weight_bucket") == t).alias(f"{t}_views") for t in affinity.TIERS],
+        F.count("*").alias("views"), F.sum("minutes").alias("minutes_watched"))
+    counts = [f"{t}_{what}" for what in ("videos", "views") for t in affinity.TIERS]
+    return (aug_users.select("user_id").join(offers, "user_id", "left").join(views, "user_id", "left")
+            .select("user_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in (*counts, "views")],
+                    F.coalesce("minutes_watched", F.lit(0.0)).cast("double").alias("minutes_watched")))

@@ -420,3 +420,20 @@ def q_synth_videos(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
     users = materialize(i.users)
     videos = materialize(i.videos)
     return synth_videos(spark, videos.count(), users, videos, i.profiles, seed)
+
+
+def q_trending_by_month(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators.audience import trending_by_month
+    i = Inputs(spark, root)
+    return trending_by_month(i.history, i.videos)
+
+
+def q_category_audience(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators.audience import category_audience
+    i = Inputs(spark, root)
+    return category_audience(i.history, i.users, i.videos, i.profiles)
+
+
+def q_history_generate_profile(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.plans.history_job import history_profile
+    return history_profile(*_augmented(spark, root))
