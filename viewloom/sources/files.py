@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CSV_OPTIONS = {
@@ -44,12 +43,6 @@ def write_single_csv(df: DataFrame, path: str, order_cols) -> None:
        .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
 
 
-def write_text_line(spark: SparkSession, line_df: DataFrame, path: str) -> None:
-    """Write a one-row, one-column text result as a single text file."""
-    line_df.select(F.col(line_df.columns[0]).cast("string").alias("value")) \
-        .coalesce(1).write.mode("overwrite").text(path)
-
-
 def write_parquet(df: DataFrame, path: str, partition_by=None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:

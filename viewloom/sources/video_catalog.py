@@ -25,10 +25,6 @@ def scan_videos_typed(catalog: DataFrame) -> DataFrame:
     return catalog.select(*cols)
 
 
-def video_columns() -> list[str]:
-    return list(VIDEO_COLUMNS)
-
-
 def read_catalog_csv(spark, path: str) -> DataFrame:
     """Read raw catalog CSV exports (header, quoted titles) as text columns plus numbers.
 
