@@ -63,6 +63,10 @@ def test_demo_writes_every_stage(spark, data_dir):
         assert os.path.isdir(os.path.join(local_path(out), sub)), sub
     line = spark.read.text(f"{out}/model/result.txt").first()[0]
     assert line == res["sentence"] and line.startswith("Predicting watch history. Accuracy is ")
-    stored = spark.read.option("header", "true").csv(f"{out}/model/demo_mis_1.0_lam_1.0_test")
-    n_pairs = stored.agg(F.sum(F.col("n_videos").cast("long"))).first()[0]
-    assert n_pairs == res["n_scored"] + res["n_unscored"]
+    model = f"{out}/model/demo_mis_1.0_lam_1.0_test"
+    likelihoods, priors = (spark.read.option("header", "true").csv(f"{model}/{part}")
+                           for part in ("likelihoods", "priors"))
+    assert likelihoods.columns == ["user_id", "label", "feature", "value", "log_p"]
+    viewers = spark.read.parquet(f"{out}/history/wh").agg(F.count_distinct("wh_user_id")).first()[0]
+    assert priors.count() == priors.select("user_id").distinct().count() == viewers
+    assert priors.join(likelihoods, "user_id", "left_anti").count() == 0
