@@ -94,7 +94,8 @@ def test_read_catalog_csv(spark, tmp_path):
 
 def test_csv_keeps_blanks_around_text(spark, tmp_path):
     from viewloom.sources.files import read_csv, write_csv
-    df = spark.createDataFrame([(1, "  two spaces "), (2, "\ttab"), (3, ""), (4, None)], "id int, title string")
+    df = spark.createDataFrame([(1, "  two spaces "), (2, "\ttab"), (3, ""), (4, None),
+                                (5, "\\N"), (6, "\\\\N")], "id int, title string")
     write_csv(df, str(tmp_path / "out"))
     assert sorted(read_csv(spark, str(tmp_path / "out"), df.schema).collect()) == sorted(df.collect())
 

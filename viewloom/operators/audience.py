@@ -1,8 +1,8 @@
-"""Who watches what: monthly trends and the real audience of each category."""
+"""Who watches what: monthly trends, the real audience of each category, and every viewer's pattern."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -42,6 +42,53 @@ def category_audience(history: DataFrame, users: DataFrame, videos: DataFrame, p
             .select("category", "viewers", "mean_age", "sd_age", "target_age", "sd", "in_band_share"))
 
 
+def viewer_profiles(history: DataFrame, users: DataFrame, videos: DataFrame) -> DataFrame:
+    """Every clean user's viewing pattern: how much, when and what they watch.
+
+    ``interest_share`` and ``home_share`` are the shares of views of known videos
+    that fit the user's interest and country.  Each view counts, repeats included;
+    missing and negative minutes add nothing.  Users without views have zeros and
+    nulls.  Views are summed per user and video before they meet the catalog, so a
+    viral video or a heavy account travels as few rows.
+    """
+    minutes = F.greatest(F.coalesce("view_duration", F.lit(0.0)), F.lit(0.0))
+    per_video = history.groupBy(F.col("wh_user_id").alias("user_id"), F.col("wh_video_id").alias("video_id")).agg(
+        F.count("*").alias("views"), F.sum(minutes).alias("minutes"),
+        F.min("view_date").alias("first_view"), F.max("view_date").alias("last_view"))
+    per_class = per_video.join(videos.select("video_id", "category", "country"), "video_id", "left") \
+        .groupBy("user_id", "category", "country").agg(
+            F.count("video_id").alias("videos"), F.sum("views").alias("views"), F.sum("minutes").alias("minutes"),
+            F.min("first_view").alias("first_view"), F.max("last_view").alias("last_view"))
+    days = history.where(F.col("view_date").isNotNull()) \
+        .select(F.col("wh_user_id").alias("user_id"), "view_date").distinct() \
+        .groupBy("user_id").agg(F.count("*").alias("active_days"))
+    at_home = F.when(F.col("country") == F.col("location"), F.col("views"))
+    per_category = (users.select("user_id", "interest", "location").join(per_class, "user_id", "left")
+                    .groupBy("user_id", "interest", "category").agg(
+                        F.sum("videos").alias("videos"), F.sum("views").alias("views"), F.sum(at_home).alias("home"),
+                        F.sum("minutes").alias("minutes"), F.min("first_view").alias("first_view"),
+                        F.max("last_view").alias("last_view")))
+    known = F.col("category").isNotNull()
+    known_views = F.sum(F.when(known, F.col("views")))
+    of_interest = F.sum(F.when(F.col("category") == F.col("interest"), F.col("views")))
+    favourite = F.min(F.when(known, F.struct(-F.col("views"), F.col("category").alias("category"))))
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0))
+
+    def share(part: Column) -> Column:
+        return F.when(known_views > 0, F.coalesce(part, F.lit(0)) / known_views)
+    return (per_category.groupBy("user_id").agg(
+        total("views").alias("views"), total("videos").alias("videos"),
+        total("minutes").cast("double").alias("minutes_watched"), F.min("first_view").alias("first_view"),
+        F.max("last_view").alias("last_view"), favourite.getField("category").alias("top_category"),
+        share(of_interest).alias("interest_share"), share(F.sum("home")).alias("home_share"))
+        .join(days, "user_id", "left")
+        .select("user_id", "views", "videos", "minutes_watched",
+                F.coalesce("active_days", F.lit(0)).cast("bigint").alias("active_days"), "first_view", "last_view",
+                "top_category", "interest_share", "home_share"))
+
+
 # DuckDB statements of the same results over clean users and videos.
 def _sql(body: str) -> str:
     from viewloom.operators.cleaning import CLEAN_USERS_SQL, CLEAN_VIDEOS_SQL
@@ -65,3 +112,17 @@ SELECT c.category, count(a.user_id) AS viewers, avg(a.age) AS mean_age, stddev_p
   p.target_age, p.sd, avg((a.age > p.target_age - p.sd AND a.age < p.target_age + p.sd)::INTEGER) AS in_band_share
 FROM c LEFT JOIN category_profiles p USING (category) LEFT JOIN a ON a.category = c.category
 GROUP BY c.category, p.target_age, p.sd""")
+
+
+VIEWER_PROFILES_SQL = _sql("""
+seen AS (SELECT p.user_id, p.interest, p.location, h.*, v.video_id AS known, v.category, v.country FROM people p
+         LEFT JOIN watch_events h ON h.wh_user_id = p.user_id LEFT JOIN vids v ON v.video_id = h.wh_video_id),
+top AS (SELECT user_id, category, row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, category) AS place
+        FROM seen WHERE known IS NOT NULL GROUP BY user_id, category)
+SELECT seen.user_id, count(wh_video_id) AS views, count(DISTINCT wh_video_id) AS videos,
+  coalesce(sum(view_duration) FILTER (WHERE view_duration > 0), 0) AS minutes_watched,
+  count(DISTINCT view_date) AS active_days, min(view_date) AS first_view, max(view_date) AS last_view,
+  any_value(top.category) AS top_category,
+  avg((seen.category = interest)::INTEGER) FILTER (WHERE known IS NOT NULL) AS interest_share,
+  avg((country = location)::INTEGER) FILTER (WHERE known IS NOT NULL) AS home_share
+FROM seen LEFT JOIN top ON top.user_id = seen.user_id AND place = 1 GROUP BY seen.user_id""")

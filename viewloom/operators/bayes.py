@@ -16,7 +16,7 @@ users x videos is built.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewloom.functions.random import keep_with_probability
@@ -244,6 +244,34 @@ def scored_profiles(history: DataFrame, users: DataFrame, videos: DataFrame, lam
                          "p_watch", "p_not", "count", "percent", "frac_watched", "frac_not")
 
 
+def recommend(scored: DataFrame, history: DataFrame, videos: DataFrame, n: int = 10,
+              cutoff: int = TRAIN_CUTOFF_EPOCH) -> DataFrame:
+    """Each scored user's ``n`` best test videos that they have not watched, ranked from 1.
+
+    ``scored`` is the result of ``scored_profiles``.  The score is p_watch - p_not to
+    six decimals, ties by video_id.  All videos of a profile score alike and every
+    profile with an unwatched video offers at least one, so the best ``n`` profiles
+    (with ties) suffice; of each only the first n + watched videos by id can matter.
+    Those are met by blocks of ``n`` ids, so no row meets a whole profile.
+    """
+    score = F.round(F.col("p_watch") - F.col("p_not"), 6)
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"))
+    best = (scored.where("watched < n_videos").withColumn("score", score)
+            .withColumn("place", F.rank().over(best_first)).where(F.col("place") <= F.lit(n))
+            .select("user_id", "score", F.struct(*PROFILE).alias("profile"),
+                    F.explode(F.sequence(F.lit(0), F.floor(F.col("watched") / n) + 1)).alias("block")))
+    by_id = Window.partitionBy("profile").orderBy("video_id")
+    test = (videos.select("video_id", _split(cutoff).alias("split"), F.struct(*PROFILE).alias("profile"))
+            .where("split = 'test'")
+            .select("profile", "video_id", F.floor((F.row_number().over(by_id) - 1) / n).alias("block")))
+    seen = history.select(F.col("wh_user_id").alias("user_id"), F.col("wh_video_id").alias("video_id")).distinct()
+    in_order = Window.partitionBy("user_id").orderBy(F.desc("score"), "video_id")
+    return (best.join(test, ["profile", "block"]).join(seen, ["user_id", "video_id"], "left_anti")
+            .withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= F.lit(n))
+            .join(videos.select("video_id", "title"), "video_id")
+            .select("user_id", "rank", "video_id", "title", "score"))
+
+
 def profile_summary(predicted: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per test profile: confusion counts over all users, and the users predicted to watch it.
 
@@ -431,6 +459,11 @@ TRENDING_VIDEOS_SQL = model_sql("SELECT * FROM trending")
 EVAL_TRENDING_OVERLAP_SQL = model_sql("SELECT * FROM overlap")
 NB_EXPERIMENT_SQL = model_sql("SELECT * FROM experiment")
 NB_LEAK_FREE_SQL = model_sql("SELECT * FROM experiment", leak_free=True)
+WATCH_RECOMMENDATIONS_SQL = model_sql("""
+SELECT user_id, rank, video_id, title, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, video_id) AS rank FROM (
+    SELECT user_id, video_id, round(p_watch - p_not, 6) AS score FROM scored WHERE label = 0))
+JOIN clean_videos USING (video_id) WHERE rank <= 10""")
 NB_PARAM_GRID_SQL = " UNION ALL ".join(
     f"SELECT * FROM ({model_sql(f'SELECT 1.0 AS keep_fraction, {lam} AS lambda, * FROM experiment', lam=lam)})"
     for lam in (0.0, 1.0, 2.0))

@@ -437,3 +437,16 @@ def q_category_audience(spark: SparkSession, root: str) -> DataFrame:
 def q_history_generate_profile(spark: SparkSession, root: str) -> DataFrame:
     from viewloom.plans.history_job import history_profile
     return history_profile(*_augmented(spark, root))
+
+
+def q_viewer_profiles(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators.audience import viewer_profiles
+    i = Inputs(spark, root)
+    return viewer_profiles(i.history, i.users, i.videos)
+
+
+def q_watch_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """The ten new videos that each user is most likely to watch."""
+    from viewloom.operators import bayes
+    history, users, videos = _model_inputs(spark, root)
+    return bayes.recommend(bayes.scored_profiles(history, users, videos), history, videos)

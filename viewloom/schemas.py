@@ -40,6 +40,18 @@ CLEAN_VIDEO_SCHEMA = StructType([
 
 VIDEO_COLUMNS = tuple(f.name for f in CLEAN_VIDEO_SCHEMA.fields)
 
+# The raw catalog: as the clean one, but with a row number and with posting times and durations as delivered.
+CATALOG_SCHEMA = StructType([StructField("_c0", LongType())] + [
+    StructField(f.name, {"posted_on": StringType(), "duration": DoubleType()}.get(f.name, f.dataType))
+    for f in CLEAN_VIDEO_SCHEMA.fields])
+
+QUOTA_SCHEMA = StructType([StructField("_c0", LongType()), StructField("user_id", LongType())] + [
+    StructField(f"views_{part}", IntegerType()) for part in ("req_for_user", "from_low", "from_mid", "from_high")])
+
+# A document of the category feed.
+FEED_SCHEMA = ("kind string, etag string, items array<struct<kind string, etag string, id string, "
+               "snippet struct<channelId string, title string, assignable boolean>>>")
+
 HISTORY_SCHEMA = StructType([
     StructField("wh_user_id", LongType()),
     StructField("wh_video_id", LongType()),

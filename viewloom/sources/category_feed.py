@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewloom.schemas import FEED_SCHEMA
+
 
 def scan_category_feed(feed: DataFrame) -> DataFrame:
     """One row per item of every feed document, with its 1-based place in the list."""
@@ -18,8 +20,8 @@ def scan_category_feed(feed: DataFrame) -> DataFrame:
 
 
 def read_feed_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read multi-line JSON feed documents from files."""
-    return spark.read.json(path, multiLine=True)
+    """Read JSON feed documents, one in each file."""
+    return spark.read.schema(FEED_SCHEMA).json(path, multiLine=True)
 
 
 # DuckDB statement stating what ``scan_category_feed`` returns.

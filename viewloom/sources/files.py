@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 CSV_OPTIONS = {
     "header": "true",
@@ -20,17 +21,26 @@ CSV_OPTIONS = {
 }
 
 
+def _replace_in_text(df: DataFrame, pattern: str, by: str) -> DataFrame:
+    return df.select(*[F.regexp_replace(f.name, pattern, by).alias(f.name) if isinstance(f.dataType, StringType)
+                       else F.col(f.name) for f in df.schema.fields])
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
-    """Write CSV parts with a header, replacing earlier output."""
+    """Write CSV parts with a header, replacing earlier output.
+
+    A text that looks like the null mark gets one more backslash in front, which
+    ``read_csv`` takes off again.
+    """
     opts = dict(CSV_OPTIONS, header=str(header).lower())
-    df.write.mode("overwrite").options(**opts).csv(path)
+    _replace_in_text(df, r"^(\\+N)\z", r"\\$1").write.mode("overwrite").options(**opts).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
     """Read CSV parts written by ``write_csv`` under a declared schema."""
     opts = dict(CSV_OPTIONS, header=str(header).lower(), mode="PERMISSIVE")
     opts.pop("emptyValue")
-    return spark.read.schema(schema).options(**opts).csv(path)
+    return _replace_in_text(spark.read.schema(schema).options(**opts).csv(path), r"^\\(\\+N)\z", "$1")
 
 
 def write_single_csv(df: DataFrame, path: str, order_cols) -> None:
