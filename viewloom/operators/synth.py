@@ -121,7 +121,7 @@ def _noisy(col: Column, dtype, name: str, rate: float, seed: int, key: Column) -
         bad = F.when(kind < 0.5, F.lit(None)).otherwise(F.date_trunc("day", col))
     elif isinstance(dtype, StringType):
         if name in ("url", "user_url", "video_url"):
-            bad = F.regexp_replace(col, r"^http://[^/]+/", "https://elsewhere.example/")
+            bad = _elsewhere(col)
         elif name in ("posted_on", "join_date"):
             bad = F.substring(col, 1, 10)
         else:
@@ -152,6 +152,39 @@ def inject_noise(df: DataFrame, key: str, rate: float = 0.007, seed: int = 0,
     return df.select(*cols)
 
 
+def _hit(seed: int, name: str, key: str, rate: float) -> Column:
+    return uniform(seed, f"spoil:{name}", F.col(key)) < F.lit(rate)
+
+
+def _elsewhere(url: Column) -> Column:
+    return F.regexp_replace(url, r"^http://[^/]+/", "https://elsewhere.example/")
+
+
+def spoil_users(users: DataFrame, rate: float = 0.007, gender_rate: float = 0.01, seed: int = 0) -> DataFrame:
+    """Users with flaws that user cleaning rejects, each field's drawn on its own.
+
+    A share ``rate`` of users each lose their name, occupation or the time of their
+    join date, or get an unknown place, a foreign URL or a negative level; one
+    random age is negative for all who have it.
+    """
+    bad_age = F.floor(F.lit(18) + F.lit(43) * uniform(seed, "spoil:one_age", F.lit(0)))
+    flaws = {c: F.lit(None).cast("string") for c in ("first", "last", "occupation")}
+    flaws |= {c: -1 - F.col(c) for c in ("location_bias", "toleration_level")}
+    flaws |= {"join_date": F.substring("join_date", 1, 10), "location": F.lit("Nowhere"), "url": _elsewhere(F.col("url"))}
+    changed = {c: F.when(_hit(seed, c, "user_id", rate), bad).otherwise(F.col(c)) for c, bad in flaws.items()}
+    changed["gender"] = F.when(_hit(seed, "gender", "user_id", gender_rate), F.lit("?")).otherwise(F.col("gender"))
+    changed["age"] = F.when(F.col("age") == bad_age, -F.col("age")).otherwise(F.col("age"))
+    return users.withColumns(changed)
+
+
+def spoil_videos(videos: DataFrame, rate: float = 0.007, seed: int = 0) -> DataFrame:
+    """Videos with flaws that video cleaning drops: each field but the id is null, or the URL foreign, at ``rate``."""
+    abroad = F.when(_hit(seed, "abroad", "video_id", rate), _elsewhere(F.col("url"))).otherwise(F.col("url"))
+    videos = videos.withColumn("url", abroad)
+    return videos.select("video_id", *[F.when(~_hit(seed, c, "video_id", rate), F.col(c)).alias(c)
+                                       for c in videos.columns if c != "video_id"])
+
+
 # Values the table generators draw, with their probabilities.
 COUNTRY_WEIGHTS = (("Canada", 0.3), ("US", 0.5), ("UK", 0.2))
 GENDER_WEIGHTS = (("M", 0.49), ("F", 0.49), ("O", 0.02))

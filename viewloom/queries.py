@@ -450,3 +450,14 @@ def q_watch_recommendations(spark: SparkSession, root: str) -> DataFrame:
     from viewloom.operators import bayes
     history, users, videos = _model_inputs(spark, root)
     return bayes.recommend(bayes.scored_profiles(history, users, videos), history, videos)
+
+
+def q_demo_from_seed(spark: SparkSession, root: str, **settings) -> DataFrame:
+    """The demo on generated data of the clean tables' sizes."""
+    from pyspark.sql.types import LongType, StructField
+    from viewloom.plans.demo import SEED_SIZES, run_demo_from_seed
+    from viewloom.plans.experiment import metrics_frame
+    i = Inputs(spark, root)
+    res = run_demo_from_seed(spark, i.raw("category_feed"), materialize(i.users), materialize(i.videos),
+                             run_folder(spark, "demo_from_seed"), **settings)
+    return metrics_frame(spark, [res], [StructField(c, LongType()) for c in SEED_SIZES])

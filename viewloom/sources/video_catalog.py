@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.functions.parsing import parse_utc_timestamp, whole_number_int
-from viewloom.schemas import CLEAN_VIDEO_SCHEMA, VIDEO_COLUMNS
+from viewloom.schemas import CATALOG_SCHEMA, CLEAN_VIDEO_SCHEMA
 
 
 def scan_videos_typed(catalog: DataFrame) -> DataFrame:
@@ -26,16 +26,11 @@ def scan_videos_typed(catalog: DataFrame) -> DataFrame:
 
 
 def read_catalog_csv(spark, path: str) -> DataFrame:
-    """Read raw catalog CSV exports (header, quoted titles) as text columns plus numbers.
+    """Read catalog CSV files of other programs, where an empty field is a null.
 
     The first, unnamed column is the export's row number (``_c0``).  Values that
     do not fit the declared type become null.
     """
-    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
-    numeric = {"_c0": LongType(), "video_id": LongType(), "lat": DoubleType(),
-               "long": DoubleType(), "duration": DoubleType()}
-    names = ["_c0", *VIDEO_COLUMNS]
-    schema = StructType([StructField(n, numeric.get(n, StringType())) for n in names])
-    return (spark.read.schema(schema)
+    return (spark.read.schema(CATALOG_SCHEMA)
             .options(header="true", quote='"', escape='"', multiLine="true", mode="PERMISSIVE")
             .csv(path))
