@@ -24,7 +24,7 @@ def run_viewing_reports(spark: SparkSession, history: DataFrame, users: DataFram
     enriched = enrich.enrich_history(history, users, videos, profiles)
     write_parquet(reports.report_counts(enriched), f"{out}/counts")
     counts = spark.read.parquet(f"{out}/counts")
-    built = reports.viewing_reports_from_counts(counts)
+    built = reports.viewing_reports_from_counts(counts, users, videos)
     for name, (df, order) in built.items():
         write_single_csv(df.drop("month_no"), f"{out}/statistical/{name}", order)
     return reports.stack_reports(built)
