@@ -79,6 +79,46 @@ def test_female_spellings(tiny):
     assert loose == [("Art", 1), (None, 1), ("Gaming", 2), ("Music", 2)]
 
 
+def test_small_reports(tiny):
+    users, videos, views = tiny
+
+    def rows(df):
+        return [tuple(r) for r in df.collect()]
+    assert rows(reports.report_by_location(views, users)) == [("US", 4), ("UK", 2), (None, 1)]
+    assert rows(reports.report_by_occupation(views, users)) == [("Cook", 4), (None, 3)]
+    assert rows(reports.report_top_resolutions(views, users)) == [("ED", 2), ("HD", 2), ("SD", 2)]
+    assert rows(reports.report_top_durations(views, videos)) == [("short", 5), ("tiring", 1), (None, 1)]
+    assert rows(reports.report_by_month(views)) == [("March", 6)]
+    assert set(rows(enrich.orphan_views(views, users, videos))) == {("user", 9, 1), ("video", 99, 1)}
+
+
+def test_all_reports_from_one_pass(tiny):
+    users, videos, views = tiny
+    enriched = views.join(enrich.user_dimension(users.withColumn("index", users["user_id"])), "wh_user_id", "left") \
+        .join(enrich.video_dimension(videos), "wh_video_id", "left")
+    built = reports.viewing_reports_from_counts(reports.report_counts(enriched), users, videos)
+    got = {}
+    for r in reports.stack_reports(built).orderBy("report", "position").collect():
+        got.setdefault(r["report"], []).append((r["group_value"], r["count"]))
+    assert got == {
+        "query_1": [("1", 2), ("2", 2), ("3", 2), ("9", 1)], "query_2": [("US", 4), ("UK", 2), (None, 1)],
+        "query_3": [("Gaming", 2), ("Music", 2)], "query_4": [("short", 5), ("tiring", 1), (None, 1)],
+        "query_5": [("10", 2), ("11", 2), ("12", 1), ("99", 1)], "query_6": [("ED", 2), ("HD", 2), ("SD", 2)],
+        "query_7": [("Art", 1), (None, 1), ("Music", 2)], "query_8": [("March", 6)],
+        "query_9": [("Music", 3), ("Gaming", 2), ("Art", 1), (None, 1)], "query_10": [("Cook", 4), (None, 3)]}
+    assert tuple(built["query_5"][0].where("video_id = 10").first()) == (10, "A", 2)
+
+
+def test_only_exact_repeats_are_replays(spark):
+    # Log rows made up for the test; the second differs from the others in its log time.
+    day, log = dt.date(2021, 3, 1), dt.datetime(2021, 3, 2)
+    rows = [(1, 10, day, None, log), (1, 10, day, None, log + dt.timedelta(seconds=1)), (1, 10, day, None, log)]
+    df = spark.createDataFrame(rows, "wh_user_id bigint, wh_video_id bigint, view_date date, view_duration double, "
+                                     "logged_at timestamp")
+    assert sorted((r["logged_at"], r["copies"]) for r in history.history_dedupe(df).collect()) == [
+        (log, 2), (log + dt.timedelta(seconds=1), 1)]
+
+
 def test_top_videos_keeps_unknown_videos(tiny):
     users, videos, views = tiny
     rows = norm_rows(reports.report_top_videos(views, videos).collect())

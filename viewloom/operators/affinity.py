@@ -115,17 +115,15 @@ def affinity_tier_counts(aug_users: DataFrame, aug_videos: DataFrame) -> DataFra
 
 
 def affinity_class_scores(aug_users: DataFrame, aug_videos: DataFrame) -> DataFrame:
-    """Per user and video class: the affinity weight, its tier, the tier quota and the class size.
+    """Per user signature and video class: the affinity weight, its tier, and how many users and videos share it.
 
-    This is the per-pair affinity in compact form: every video of a class has
-    the same weight for a given user.
+    This is the per-pair affinity in compact form: users of one interest, location
+    and age weigh every video of a class alike.
     """
-    sct = materialize(signature_class_tiers(signatures(aug_users), video_classes(aug_videos)))
-    quota = F.coalesce(*[F.when(F.col("weight_bucket") == t, F.col(f"views_from_{t}"))
-                         for t in TIERS])
-    return (aug_users.join(sct, list(SIGNATURE))
-            .select("user_id", *VIDEO_CLASS, (F.col("tenths") / 10.0).alias("weight"),
-                    "weight_bucket", quota.alias("views_from_bucket"),
+    sigs = materialize(aug_users.groupBy(*SIGNATURE).agg(F.count("*").alias("users")))
+    tiers = signature_class_tiers(sigs.select(*SIGNATURE), video_classes(aug_videos))
+    return (tiers.join(sigs, list(SIGNATURE))
+            .select(*SIGNATURE, *VIDEO_CLASS, (F.col("tenths") / 10.0).alias("weight"), "weight_bucket", "users",
                     F.col("videos").cast("bigint").alias("videos")))
 
 
@@ -276,7 +274,7 @@ augmented_videos AS (
   SELECT v.video_id, v.category, v.country, v.duration, v.duration_bucket, p.target_age, p.sd
   FROM clean_videos v LEFT JOIN category_profiles p ON v.category = p.category),
 scored AS (
-  SELECT u.user_id, v.video_id, u.toleration_level, v.duration, v.duration_bucket, v.category,
+  SELECT u.user_id, u.interest, u.location, u.age, v.video_id, u.toleration_level, v.duration, v.duration_bucket, v.category,
     v.country,
     (CASE WHEN u.interest = v.category THEN 5 ELSE 0 END
      + CASE WHEN u.location = v.country THEN 4 ELSE 0 END
@@ -302,8 +300,8 @@ numbered AS (
 AUGMENT_USERS_SQL = augmented_sql("SELECT * FROM augmented_users")
 AUGMENT_VIDEOS_SQL = augmented_sql("SELECT * FROM augmented_videos")
 AFFINITY_CLASS_SCORES_SQL = augmented_sql("""
-SELECT user_id, category, country, tenths / 10.0 AS weight, weight_bucket, views_from_bucket,
-  count(*) AS videos
+SELECT interest, location, age, category, country, tenths / 10.0 AS weight, weight_bucket,
+  count(DISTINCT user_id) AS users, count(DISTINCT video_id) AS videos
 FROM tiered GROUP BY ALL""")
 AFFINITY_TIER_COUNTS_SQL = augmented_sql(
     "SELECT user_id, weight_bucket, count(*) AS videos FROM tiered GROUP BY ALL")
