@@ -96,7 +96,7 @@ def test_all_reports_from_one_pass(tiny):
     users, videos, views = tiny
     enriched = views.join(enrich.user_dimension(users.withColumn("index", users["user_id"])), "wh_user_id", "left") \
         .join(enrich.video_dimension(videos), "wh_video_id", "left")
-    built = reports.viewing_reports_from_counts(reports.report_counts(enriched), users, videos)
+    built = reports.viewing_reports_from_counts(reports.report_counts(enriched))
     got = {}
     for r in reports.stack_reports(built).orderBy("report", "position").collect():
         got.setdefault(r["report"], []).append((r["group_value"], r["count"]))
@@ -106,7 +106,8 @@ def test_all_reports_from_one_pass(tiny):
         "query_5": [("10", 2), ("11", 2), ("12", 1), ("99", 1)], "query_6": [("ED", 2), ("HD", 2), ("SD", 2)],
         "query_7": [("Art", 1), (None, 1), ("Music", 2)], "query_8": [("March", 6)],
         "query_9": [("Music", 3), ("Gaming", 2), ("Art", 1), (None, 1)], "query_10": [("Cook", 4), (None, 3)]}
-    assert tuple(built["query_5"][0].where("video_id = 10").first()) == (10, "A", 2)
+    titled = reports.describe(built["query_5"][0], videos.select("video_id", "title"))
+    assert {tuple(r) for r in titled.collect()} == {(10, "A", 2), (11, "B", 2), (12, "C", 1), (99, None, 1)}
 
 
 def test_only_exact_repeats_are_replays(spark):

@@ -222,11 +222,16 @@ def report_counts(enriched: DataFrame, year: int = 2021,
     return agg.withColumn("grp", grp).drop("gid")
 
 
-def viewing_reports_from_counts(counts: DataFrame, users: DataFrame, videos: DataFrame,
-                                year: int = 2021) -> dict[str, tuple[DataFrame, list]]:
+def describe(report: DataFrame, dimension: DataFrame) -> DataFrame:
+    """A report by id (first column) with the columns of ``dimension`` between id and count."""
+    key, count = report.columns
+    return report.join(dimension, key, "left").select(*dimension.columns, count)
+
+
+def viewing_reports_from_counts(counts: DataFrame, year: int = 2021) -> dict[str, tuple[DataFrame, list]]:
     """The ten reports from ``report_counts``; returns name -> (report, order columns).
 
-    Names and titles are looked up for the few users and videos that a report keeps.
+    Users and videos stand by their ids; ``describe`` adds names and titles to the few kept.
     """
     def part(name: str) -> DataFrame:
         return counts.where(F.col("grp") == F.lit(name))
@@ -236,11 +241,6 @@ def viewing_reports_from_counts(counts: DataFrame, users: DataFrame, videos: Dat
         ordered = df.orderBy(*order)
         return (ordered.limit(k) if k else ordered), order
 
-    def described(views: DataFrame, dimension: DataFrame, k: int):
-        key, count = views.columns
-        rows = top(views, k)[0].join(dimension, key, "left").select(*dimension.columns, count)
-        return rows, report_order(rows)
-
     top_users = part("user").select(F.col("wh_user_id").alias("user_id"),
                                     F.col("views").alias("number_of_videos_watched"))
     top_videos = part("video").where(F.col("recent_views") > 0).select(
@@ -251,14 +251,14 @@ def viewing_reports_from_counts(counts: DataFrame, users: DataFrame, videos: Dat
     month_order = [F.desc("view_count"), F.asc("month_no")]
     cats = part("category")
     return {
-        "query_1": described(top_users, users.select("user_id", "first", "last", "location"), 10),
+        "query_1": top(top_users, 10),
         "query_2": top(part("location").select("location", F.col("views").alias("number_of_users")),
                        None),
         "query_3": top(cats.where(F.col("us_views") > 0).select(
             "category", F.col("us_views").alias("view_count")), 5),
         "query_4": top(part("duration").select(F.col("duration_bucket").alias("video_duration"),
                                                F.col("views").alias("user_count")), 4),
-        "query_5": described(top_videos, videos.select("video_id", "title"), 10),
+        "query_5": top(top_videos, 10),
         "query_6": top(part("resolution").select("resolution_preference",
                                                  F.col("views").alias("user_count")), 3),
         "query_7": top(cats.where(F.col("female_views") > 0).select(

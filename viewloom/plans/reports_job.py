@@ -24,7 +24,10 @@ def run_viewing_reports(spark: SparkSession, history: DataFrame, users: DataFram
     enriched = enrich.enrich_history(history, users, videos, profiles)
     write_parquet(reports.report_counts(enriched), f"{out}/counts")
     counts = spark.read.parquet(f"{out}/counts")
-    built = reports.viewing_reports_from_counts(counts, users, videos)
+    built = reports.viewing_reports_from_counts(counts)
+    described = {"query_1": users.select("user_id", "first", "last", "location"),
+                 "query_5": videos.select("video_id", "title")}
     for name, (df, order) in built.items():
+        df = reports.describe(df, described[name]) if name in described else df
         write_single_csv(df.drop("month_no"), f"{out}/statistical/{name}", order)
     return reports.stack_reports(built)
