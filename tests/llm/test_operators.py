@@ -146,3 +146,16 @@ def test_replies_are_ordered_by_their_quotes(spark):
     chain = [("c", i, "user", f"> line {i - 1}\nline {i}") for i in range(1, 40)]
     deep = quotations.reply_order(spark.createDataFrame(chain, "thread string, message_id bigint, role string, text string"))
     assert {(r["message_id"], r["root_id"], r["depth"]) for r in deep.collect()} == {(i, 1, i - 1) for i in range(1, 40)}
+
+
+def test_different_messages_with_one_id_or_none_all_stay(spark):
+    # These messages are made up for the test.
+    messages = [("t", 1, "user", "Where is it?"), ("t", 1, "user", "Who was it?"), ("t", 1, "user", None),
+                ("t", 1, "user", ""), ("t", 2, "helper", "> Who was it?\nMe"), ("t", 2, "helper", "> Who was it?\nMe"),
+                ("t", None, "user", "> Who was it?\nLate"), ("t", None, "user", "Lost"), (None, None, None, None)]
+    rows = quotations.reply_order(spark.createDataFrame(
+        messages, "thread string, message_id bigint, role string, text string")).collect()
+    got = {r["text"]: r for r in rows if r["text"]}
+    assert len(rows) == 8 and len(got) == 5
+    assert got["Me"]["parent_version"] == got["Me"]["root_version"] == got["Who was it?"]["version"]
+    assert all((got[t]["root_version"], got[t]["depth"]) == (got[t]["version"], 0) for t in ("Late", "Lost", "Where is it?"))

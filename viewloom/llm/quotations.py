@@ -8,6 +8,8 @@ reply order without their quotes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,37 +37,53 @@ def own_text(lines: Column) -> Column:
     return F.trim(F.array_join(F.transform(own, lambda x: x["body"]), "\n"))
 
 
+# What tells messages apart; a thread or message_id may be null.
+MESSAGE = ("thread", "message_id", "version")
+
+
+def _add(messages: DataFrame, more: DataFrame, how: str = "inner") -> DataFrame:
+    """Messages with the further columns that ``more`` has of each."""
+    more = more.withColumnsRenamed({c: f"_{c}" for c in MESSAGE})
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in MESSAGE])
+    return messages.join(more, same, how).drop(*[f"_{c}" for c in MESSAGE])
+
+
 def reply_order(messages: DataFrame) -> DataFrame:
     """Link messages by what they quote and order them by reply.
 
     ``messages`` has thread, message_id (bigint, ascending in time within its thread), role and
-    text.  Returns thread, message_id, role, parent_id, root_id, depth and text
-    without quotes.  Sorting by thread, root_id and message_id gives every conversation
-    in reply order: each message stands after the one that it answers.  Messages that quote nothing known start a conversation.  Only
+    text.  Returns thread, message_id, version, role, parent_id, parent_version, root_id,
+    root_version, depth and text without quotes.  Sorting by thread, root_id, root_version and
+    message_id gives every conversation in reply order: each message stands after the one that it
+    answers.  Messages that quote nothing known start a conversation.  Only
     earlier messages of the same thread are parents, so replies form trees.  Null
-    texts are empty.  Of rows with one thread and message_id, the one with the
-    smallest role and text stays.
+    texts are empty.
+
+    Only rows equal in all four columns are one message.  Different messages with one thread and
+    message_id are told apart by ``version``, a hash of role and text.  A message without
+    message_id has no place in time: it starts a conversation of its own and has no answers.
     """
-    once = messages.groupBy("thread", "message_id").agg(F.min(F.struct("role", "text")).alias("m"))
-    parsed = materialize(once.select("thread", "message_id", "m.role", parse_lines(F.col("m.text")).alias("lines")),
-                         "messages")
-    lines = parsed.select("thread", "message_id", F.explode("lines").alias("line")) \
-        .select("thread", "message_id", "line.level", normalised(F.col("line.body")).alias("line")) \
+    version = F.xxhash64(F.col("role").isNull(), "role", F.col("text").isNull(), "text")
+    once = messages.select("thread", "message_id", "role", "text").distinct()
+    parsed = materialize(once.select("thread", "message_id", version.alias("version"), "role",
+                                     parse_lines(F.col("text")).alias("lines")), "messages")
+    lines = parsed.where("message_id is not null").select(*MESSAGE, F.explode("lines").alias("line")) \
+        .select(*MESSAGE, "line.level", normalised(F.col("line.body")).alias("line")) \
         .where("line <> ''").withColumn("hash", F.xxhash64("thread", "line"))
     # One writer for each line, however many messages repeat it.
-    writers = lines.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("writer"))
-    quoted = lines.where("level > 0").groupBy("thread", "message_id", "level", "hash") \
+    writers = lines.where("level = 0").groupBy("hash") \
+        .agg(F.min(F.struct("message_id", "version")).alias("writer"))
+    quoted = lines.where("level > 0").groupBy(*MESSAGE, "level", "hash") \
         .agg(F.max(F.length("line")).alias("size"))
-    votes = quoted.join(writers, "hash").where("writer < message_id") \
-        .groupBy("thread", "message_id", "level", "writer").agg(F.sum("size").alias("size"))
-    parents = votes.groupBy("thread", "message_id").agg(
-        F.min(F.struct("level", -F.col("size"), -F.col("writer"), "writer")).alias("best")) \
-        .select(F.col("thread").alias("t"), F.col("message_id").alias("m"), F.col("best.writer").alias("parent_id"))
-    linked = parsed.join(parents, F.col("thread").eqNullSafe(F.col("t")) & (F.col("message_id") == F.col("m")), "left") \
-        .select("thread", "message_id", "parent_id")
-    roots = _roots(linked).withColumnsRenamed({"thread": "t", "message_id": "m"})
-    return parsed.join(roots, F.col("thread").eqNullSafe(F.col("t")) & (F.col("message_id") == F.col("m"))) \
-        .select("thread", "message_id", "role", "parent_id", "root_id", "depth", own_text(F.col("lines")).alias("text"))
+    votes = quoted.join(writers, "hash").where("writer.message_id < message_id") \
+        .groupBy(*MESSAGE, "level", "writer").agg(F.sum("size").alias("size"))
+    parents = votes.groupBy(*MESSAGE).agg(
+        F.min(F.struct("level", -F.col("size"), -F.col("writer.message_id"), "writer")).alias("best")) \
+        .select(*MESSAGE, F.col("best.writer.message_id").alias("parent_id"),
+                F.col("best.writer.version").alias("parent_version"))
+    roots = _roots(_add(parsed.select(*MESSAGE), parents, "left"))
+    return _add(parsed, roots).select(*MESSAGE, "role", "parent_id", "parent_version", "root_id", "root_version",
+                                      "depth", own_text(F.col("lines")).alias("text"))
 
 
 def _roots(linked: DataFrame) -> DataFrame:
@@ -74,17 +92,23 @@ def _roots(linked: DataFrame) -> DataFrame:
     Every message points to an ancestor and takes over that one's pointer in each
     round, which doubles the distance.  Only those that have not met their root go on.
     """
+    first = F.col("parent_version").isNull()
     state = materialize(linked.select(
-        "thread", "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("root_id"),
-        F.col("parent_id").isNotNull().cast("int").alias("depth"), F.col("parent_id").isNull().alias("done")), "replies")
+        "*", F.coalesce("parent_id", "message_id").alias("root_id"),
+        F.coalesce("parent_version", "version").alias("root_version"),
+        (~first).cast("int").alias("depth"), first.alias("done")), "replies")
     known, open_ = state.where("done"), state.where("not done")
     while open_.limit(1).count():
-        above = known.union(open_).select(F.col("thread").alias("t"), F.col("message_id").alias("m"),
-                                          F.col("root_id").alias("next"), F.col("depth").alias("more"),
-                                          F.col("done").alias("ended"))
+        above = known.union(open_).select(
+            F.col("thread").alias("t"), F.col("message_id").alias("m"), F.col("version").alias("v"),
+            F.col("root_id").alias("next_id"), F.col("root_version").alias("next_version"),
+            F.col("depth").alias("more"), F.col("done").alias("ended"))
+        same = F.col("thread").eqNullSafe(F.col("t")) & (F.col("root_id") == F.col("m")) \
+            & (F.col("root_version") == F.col("v"))
         step = materialize(
-            open_.join(above, F.col("thread").eqNullSafe(F.col("t")) & (F.col("root_id") == F.col("m")))
-            .select("thread", "message_id", "parent_id", F.col("next").alias("root_id"),
+            open_.join(above, same)
+            .select(*MESSAGE, "parent_id", "parent_version", F.col("next_id").alias("root_id"),
+                    F.col("next_version").alias("root_version"),
                     (F.col("depth") + F.col("more")).alias("depth"), F.col("ended").alias("done")), "replies")
         known, open_ = known.union(step.where("done")), step.where("not done")
     return known.drop("done")
