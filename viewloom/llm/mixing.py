@@ -43,7 +43,8 @@ def source_targets(sizes: DataFrame, weights=(5.0, 2.0, 1.0), share: float = 1.5
     return leveled.select("source", "source_size", target.alias("target"))
 
 
-def mix_sources(docs: DataFrame, size: Column | None = None, seed: int = 7, **shares) -> DataFrame:
+def mix_sources(docs: DataFrame, size: Column | None = None, seed: int = 7,
+                also: tuple[str, ...] = (), **shares) -> DataFrame:
     """How many words of each document a mix of all sources takes.
 
     ``docs`` has doc_id, source and text; the result has doc_id, source, size,
@@ -51,13 +52,14 @@ def mix_sources(docs: DataFrame, size: Column | None = None, seed: int = 7, **sh
     a hash-random order; the source is repeated whole as often as its target
     allows, and the rest is cut at the exact word of that order.  Texts that
     are null or blank have size 0 and are never taken; a null source is a source
-    of its own; repeated rows are counted each.
+    of its own; repeated rows are counted each.  Columns named in ``also`` are
+    passed on, and order documents that share an id.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint") \
         if size is None else size
     key = F.xxhash64(F.lit(seed), "doc_id")
     rows = materialize(docs.select("doc_id", "source", size.alias("size"), key.alias("key"),
-                                   F.pmod(F.shiftrightunsigned(key, 52), F.lit(RANGES)).alias("range")),
+                                   F.pmod(F.shiftrightunsigned(key, 52), F.lit(RANGES)).alias("range"), *also),
                        "sizes")
     ranges = materialize(rows.groupBy("source", "range").agg(F.sum("size").alias("in_range")), "ranges")
     targets = source_targets(ranges.groupBy("source").agg(F.sum("in_range").alias("source_size")),
@@ -65,7 +67,7 @@ def mix_sources(docs: DataFrame, size: Column | None = None, seed: int = 7, **sh
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (ranges.withColumn("start", F.coalesce(F.sum("in_range").over(earlier), F.lit(0)))
               .select(F.col("source").alias("s"), F.col("range").alias("r"), "start"))
-    own = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size") \
+    own = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size", *also) \
         .rowsBetween(Window.unboundedPreceding, -1)
     placed = (rows.withColumn("before", F.coalesce(F.sum("size").over(own), F.lit(0)))
               .join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r")))
@@ -76,7 +78,7 @@ def mix_sources(docs: DataFrame, size: Column | None = None, seed: int = 7, **sh
     part = F.greatest(F.lit(0), F.least("size", rest - F.col("before")))
     return (placed.join(targets.withColumnRenamed("source", "t"), F.col("source").eqNullSafe(F.col("t")))
             .select("doc_id", "source", "size", "source_size", "target",
-                    (rounds * F.col("size") + part).cast("bigint").alias("taken")))
+                    (rounds * F.col("size") + part).cast("bigint").alias("taken"), *also))
 
 
 def mixture(docs: DataFrame, **shares) -> DataFrame:
@@ -85,11 +87,17 @@ def mixture(docs: DataFrame, **shares) -> DataFrame:
     A document that the mix takes more than once stands there once per copy.
     The one document of a source at which its target ends is cut after its last
     word taken; blanks between the words of that copy become single spaces.
-    Columns of ``docs`` that are named copy or words are replaced.
+    Columns of ``docs`` that are named copy or words are replaced.  Different texts
+    with one doc_id, or without any, are taken each for itself; of rows equal in doc_id,
+    source and text, each is taken as often as the first of them.
     """
-    took = mix_sources(docs, **shares).where("taken > 0").groupBy(F.col("doc_id").alias("_id")) \
+    version = F.xxhash64("text")
+    took = mix_sources(docs.withColumn("_version", version), also=("_version",), **shares).where("taken > 0") \
+        .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "_version") \
         .agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
-    each = docs.join(took, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id").withColumn(
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) \
+        & (version == F.col("_version"))
+    each = docs.join(took, same).drop("_id", "_source", "_version").withColumn(
         "copy", F.explode(F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1)))
     words = F.least(F.col("_size"), F.col("_taken") - F.col("copy") * F.col("_size"))
     cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD})")), 1,
