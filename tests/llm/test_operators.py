@@ -159,3 +159,13 @@ def test_different_messages_with_one_id_or_none_all_stay(spark):
     assert len(rows) == 8 and len(got) == 5
     assert got["Me"]["parent_version"] == got["Me"]["root_version"] == got["Who was it?"]["version"]
     assert all((got[t]["root_version"], got[t]["depth"]) == (got[t]["version"], 0) for t in ("Late", "Lost", "Where is it?"))
+
+
+def test_a_repeated_line_is_quoted_from_its_latest_writer(spark):
+    # These messages are made up for the test.
+    messages = [("t", 1, "user", "Yes."), ("t", 2, "helper", "> Yes.\nGo on?"), ("t", 3, "user", "> Go on?\nYes."),
+                ("t", 4, "helper", "> Yes.\nGo on?"), ("t", 5, "user", "> Go on?\n> Yes.\nYes."), ("t", 6, "user", "Yes.")]
+    rows = quotations.reply_order(spark.createDataFrame(
+        messages, "thread string, message_id bigint, role string, text string")).collect()
+    assert {r["message_id"]: (r["parent_id"], r["depth"]) for r in rows} == {
+        1: (None, 0), 2: (1, 1), 3: (2, 2), 4: (3, 3), 5: (4, 4), 6: (None, 0)}

@@ -1,7 +1,7 @@
 """Conversations rebuilt from quotations.
 
 Messages answer others by quoting them with one '>' a line and level.  Each
-quoted line is joined by its hash to the message that first wrote it, the message
+quoted line is traced by its hash to the latest earlier message that wrote it, the message
 quoted most at the lowest level becomes the parent, and the messages are put in
 reply order without their quotes.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewloom.session import materialize
@@ -70,12 +70,13 @@ def reply_order(messages: DataFrame) -> DataFrame:
     lines = parsed.where("message_id is not null").select(*MESSAGE, F.explode("lines").alias("line")) \
         .select(*MESSAGE, "line.level", normalised(F.col("line.body")).alias("line")) \
         .where("line <> ''").withColumn("hash", F.xxhash64("thread", "line"))
-    # One writer for each line, however many messages repeat it.
-    writers = lines.where("level = 0").groupBy("hash") \
-        .agg(F.min(F.struct("message_id", "version")).alias("writer"))
-    quoted = lines.where("level > 0").groupBy(*MESSAGE, "level", "hash") \
-        .agg(F.max(F.length("line")).alias("size"))
-    votes = quoted.join(writers, "hash").where("writer.message_id < message_id") \
+    # In order of time, quotes before the writers of the same message_id, the last writer so far is the one quoted.
+    own = F.col("level") == 0
+    so_far = Window.partitionBy("hash").orderBy("message_id", own, "version") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    writer = F.last(F.when(own, F.struct("message_id", "version")), ignorenulls=True).over(so_far)
+    votes = lines.select(*MESSAGE, "level", "hash", F.length("line").alias("size")).distinct() \
+        .withColumn("writer", writer).where("level > 0 and writer is not null") \
         .groupBy(*MESSAGE, "level", "writer").agg(F.sum("size").alias("size"))
     parents = votes.groupBy(*MESSAGE).agg(
         F.min(F.struct("level", -F.col("size"), -F.col("writer.message_id"), "writer")).alias("best")) \
