@@ -49,10 +49,9 @@ def _rows():
     return rows + [rows[5], rows[5], (None, joined[5], None, None), (None, "only without an id", None, None), (None, None, None, None)]
 
 
-@pytest.mark.parametrize("at_once, one_in", [(1 << 22, 1 << 16), (600, 1 << 16), (600, 200)])
-def test_groups_are_exact(spark, monkeypatch, at_once, one_in):
+@pytest.mark.parametrize("at_once", [1 << 22, 600])
+def test_groups_are_exact(spark, monkeypatch, at_once):
     monkeypatch.setattr(jaccard_join, "COUNTED_AT_ONCE", at_once)
-    monkeypatch.setattr(jaccard_join, "FREQUENT_ONE_IN", one_in)
     rows = _rows()
     got = jaccard_join.similar_documents(spark.createDataFrame(rows, SCHEMA).repartition(3))
     assert sorted((tuple(r) for r in got.collect()), key=str) == _brute(rows, 4, 85)

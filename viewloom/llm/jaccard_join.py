@@ -27,13 +27,11 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
-# Shingles with more than this share of all occurrences are counted before the others are dealt to
-# tasks, so that none of them has to pass through one task. There are at most so many of them.
-FREQUENT_ONE_IN = 1 << 16
 # Shingles that one task counts or compares at a time.
 COUNTED_AT_ONCE = 1 << 22
 
-SIZES = "doc_id bigint, n_shingles bigint, owner bigint, shingle bigint, times bigint"
+NUMBERS = pa.list_(pa.int64())
+DEALT = ["part", "shingles", "owners", "owner", "shared"]
 
 
 def shingle_sets(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,132 +72,132 @@ def _texts(batch: pa.RecordBatch):
         yield i, texts.slice(i, j - i)
 
 
-class FrequentShingles:
-    """Counts of the most frequent shingles in bounded memory; rarer ones lose their counts to newer ones."""
+def _prefix(n, percent: int):
+    """How many of n shingles, first in any order that all sets follow, hold one that a similar set has too."""
+    return F.floor((100 - percent) * n / 100) + 1
 
-    def __init__(self):
-        self.kept, self.times, self.new, self.total = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
 
-    def add(self, h: np.ndarray) -> None:
-        self.new.append(h)
-        if sum(map(len, self.new)) > COUNTED_AT_ONCE:
-            self.merge()
+def measure(docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """Set size, set hash and lowest shingle hashes, twice the prefix, of every document."""
+    def run(batches):
+        for b in batches:
+            for at, texts in _texts(b):
+                h, first = shingle_sets(texts, k)
+                size = np.diff(first)
+                lowest = np.minimum(2 * ((100 - percent) * size // 100 + 1), size)
+                low = np.arange(len(h)) - np.repeat(first[:-1], size) < np.repeat(lowest, size)
+                ends = np.r_[0, np.cumsum(lowest)].astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [b.column(0).slice(at, len(texts)), b.column(2).slice(at, len(texts)), pa.array(size),
+                     pa.array(_owners(h, first)), pa.ListArray.from_arrays(ends, h[low].view(np.int64))],
+                    names=["doc_id", "text_key", "n_shingles", "owner", "lowest"])
 
-    def merge(self) -> None:
-        new, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.new]), return_counts=True)
-        self.total += int(times.sum())
-        kinds, of = np.unique(np.r_[self.kept, new], return_inverse=True)
-        times = np.bincount(of, np.r_[self.times, times], len(kinds)).astype(np.int64)
-        room = 16 * FREQUENT_ONE_IN
-        if len(kinds) > room:
-            times = times - np.partition(times, -room)[-room]
-        self.kept, self.times, self.new = kinds[times > 0], times[times > 0], []
+    return docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        run, "doc_id bigint, text_key bigint, n_shingles bigint, owner bigint, lowest array<bigint>")
 
-    def found(self) -> tuple[np.ndarray, np.ndarray]:
-        self.merge()
-        often = self.times * 2 * FREQUENT_ONE_IN > self.total
-        return self.kept[often], self.times[often]
 
+def _distinct_pairs(h: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (shingle, owner) pairs in order, and where each shingle's begin."""
+    order = np.lexsort((owner, h))
+    h, owner = h[order], owner[order]
+    fresh = np.r_[True, (h[1:] != h[:-1]) | (owner[1:] != owner[:-1])][:len(h)]
+    h, owner = h[fresh], owner[fresh]
+    return h, owner, np.flatnonzero(np.r_[True, h[1:] != h[:-1]][:len(h)])
 
-def measure(docs: DataFrame, k: int) -> DataFrame:
-    """The set size and set hash of every document, and rows with the shingles that a task met often."""
-    names = [f.split()[0] for f in SIZES.split(", ")]
 
-    def run(batches):
-        frequent = FrequentShingles()
+def count_shared(measured: DataFrame, partitions: int) -> DataFrame:
+    """(owner, shared): at least how many of a set's lowest shingles other sets have among theirs.
+
+    A task passes on two holders of a shingle at most, so that a frequent one never
+    meets in one task as a whole: of all further holders it is known that they share it.
+    """
+    parts = 8 * partitions
+
+    def counts(owner):
+        """One row with all owners and how often each occurs."""
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in np.unique(owner, return_counts=True)]
+        return pa.RecordBatch.from_arrays(lists, names=["owner", "shared"])
+
+    def deal(batches):
+        def send(held):
+            h, owner = (np.concatenate(x) for x in zip(*held))
+            h, owner, start = _distinct_pairs(h, owner)
+            nth = np.arange(len(h)) - np.repeat(start, np.diff(np.r_[start, len(h)]))
+            known = counts(owner[nth > 1])
+            h, owner = h[nth < 2], owner[nth < 2]
+            part = h.view(np.uint64) % np.uint64(parts)
+            order = np.argsort(part, kind="stable")
+            part = part[order]
+            start = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])
+            ends = np.r_[start, len(part)].astype(np.int32)
+            lists = [pa.ListArray.from_arrays(ends, x[order]) for x in (h, owner)]
+            yield pa.RecordBatch.from_arrays([pa.array(part[start].astype(np.int32)), *lists, *[pa.nulls(len(start), NUMBERS)] * 2],
+                                             names=DEALT)
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int32()), *[pa.nulls(1, NUMBERS)] * 2, *known.columns], names=DEALT)
+        held, n = [], 0
         for b in batches:
-            for at, texts in _texts(b):
-                h, first = shingle_sets(texts, k)
-                frequent.add(h)
-                none = pa.nulls(len(texts), pa.int64())
-                yield pa.RecordBatch.from_arrays([b.column(0).slice(at, len(texts)), pa.array(np.diff(first)),
-                                                  pa.array(_owners(h, first)), none, none], names=names)
-        h, times = frequent.found()
-        none = pa.nulls(len(h), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(h.view(np.int64)), pa.array(times)], names=names)
+            lists = b.column(1)
+            held.append((lists.flatten().to_numpy(), np.repeat(b.column(0).to_numpy(), np.diff(np.asarray(lists.offsets)))))
+            n += len(held[-1][0])
+            if n > COUNTED_AT_ONCE:
+                yield from send(held)
+                held, n = [], 0
+        if n:
+            yield from send(held)
+
+    def count(batches):
+        held = [(b.column(1).flatten().to_numpy(), b.column(2).flatten().to_numpy()) for b in batches]
+        if held:
+            h, owner, start = _distinct_pairs(*(np.concatenate(x) for x in zip(*held)))
+            holders = np.diff(np.r_[start, len(h)])
+            yield counts(owner[np.repeat(holders, holders) > 1])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, SIZES)
+    lists = "owner array<bigint>, shared array<bigint>"
+    dealt = materialize(measured.select("owner", "lowest").mapInArrow(
+        deal, f"part int, shingles array<bigint>, owners array<bigint>, {lists}"), "dealt")
+    met = dealt.where("part is not null").select("part", "shingles", "owners").repartition(partitions, "part").mapInArrow(count, lists)
+    return met.union(dealt.where("part is null").select("owner", "shared")) \
+        .select(F.explode(F.arrays_zip("owner", "shared")).alias("x")).groupBy(F.col("x.owner").alias("owner")) \
+        .agg(F.sum("x.shared").alias("shared"))
 
 
-def _need(n, m, percent: int):
-    """The least intersection with which sets of n and m shingles are similar enough."""
-    return -(-percent * (n + m) // (100 + percent))
+def possible_partners(measured: DataFrame, percent: int, partitions: int) -> DataFrame:
+    """The text_key of the texts that may have a similar one.
 
+    In order of their hashes too, at most a prefix less one of a set's shingles is
+    missing from a similar set. So of the lowest shingles, twice the prefix, half are shared.
+    """
+    smallest = F.ceil(percent * F.col("n_shingles") / 100)
+    prefix = _prefix(smallest, percent)
+    sets = measured.where("n_shingles > 0").select("owner", "text_key", (F.least(prefix, smallest - prefix) + 1).alias("needed"))
+    return sets.join(count_shared(measured, partitions), "owner").where("shared >= needed").select("text_key").distinct()
 
-def shared_shingles(docs: DataFrame, k: int, percent: int, frequent: tuple[np.ndarray, np.ndarray],
-                    partitions: int) -> DataFrame:
-    """(owner, n, shingles): the shingles that other sets hold too, rarest first, of sets that can have a partner."""
-    known, known_times = frequent
-    ranges = 8 * partitions
 
-    def deal(batches):
-        seen = np.zeros(0, np.int64)
+def ordered_sets(docs: DataFrame, partners: DataFrame, k: int, percent: int) -> DataFrame:
+    """(owner, n, shingles) of the texts of ``partners``: the shingles that others hold too, rarest first."""
+    def run(batches):
         for b in batches:
             for _, texts in _texts(b):
                 h, first = shingle_sets(texts, k)
-                owner, size = _owners(h, first), np.diff(first)
-                # Copies within a task are dealt once.
-                fresh = np.zeros(len(owner), bool)
-                fresh[np.unique(owner, return_index=True)[1]] = True
-                fresh &= (size > 0) & ~np.isin(owner, seen)
-                seen = np.r_[seen, owner[fresh]]
-                take = np.repeat(fresh, size)
-                h, of = h[take], np.repeat(owner, size)[take]
-                n = np.repeat(size, size)[take].astype(np.int32)
-                often = np.isin(h, known)
-                part = np.where(often, of.view(np.uint64), h) % np.uint64(ranges)
-                order = np.lexsort((of, part, often))
-                key = (part + often.astype(np.uint64) * np.uint64(ranges))[order]
-                start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][:len(key)])
-                ends = np.r_[start, len(key)].astype(np.int32)
-                lists = [pa.ListArray.from_arrays(ends, x[order]) for x in (h.view(np.int64), of, n)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((key[start] % np.uint64(ranges)).astype(np.int32)), pa.array(key[start] >= ranges), *lists],
-                    names=["part", "often", "shingles", "owners", "sizes"])
+                rows = pa.RecordBatch.from_arrays(
+                    [pa.array(_owners(h, first)), pa.array(np.diff(first).astype(np.int32)),
+                     pa.ListArray.from_arrays(first.astype(np.int32), h.view(np.int64))], names=["owner", "n", "shingles"])
+                # Copies are passed on once.
+                yield rows.take(pa.array(np.unique(rows.column(0).to_numpy(), return_index=True)[1]))
+
+    texts = docs.select("text").join(partners, F.xxhash64("text") == F.col("text_key"), "left_semi")
+    sets = materialize(texts.mapInArrow(run, "owner bigint, n int, shingles array<bigint>").dropDuplicates(["owner"]), "sets")
+    entries = sets.select("owner", "n", F.explode("shingles").alias("shingle"))
+    holders = entries.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))
+    return entries.join(holders, "shingle").groupBy("owner", "n").agg(rarest_first.alias("shingles")) \
+        .select("owner", "n", F.col("shingles.shingle").alias("shingles")) \
+        .where(100 * F.size("shingles") >= percent * F.col("n"))
 
-    def count(batches):
-        rare, common = [], []
-        for b in batches:
-            often = b.column(1).to_numpy(zero_copy_only=False)
-            for store, rows in ((rare, b.filter(pa.array(~often))), (common, b.filter(pa.array(often)))):
-                store.append([rows.column(i).flatten().to_numpy() for i in (2, 3, 4)])
-        for store in (rare, common):
-            if not store:
-                continue
-            h, owner, n = (np.concatenate(x) for x in zip(*store))
-            store.clear()
-            order = np.lexsort((owner, h))
-            h, owner, n = h[order], owner[order], n[order]
-            fresh = np.r_[True, (h[1:] != h[:-1]) | (owner[1:] != owner[:-1])][:len(h)]
-            h, owner, n = h[fresh], owner[fresh], n[fresh]
-            if store is rare:
-                start = np.flatnonzero(np.r_[True, h[1:] != h[:-1]][:len(h)])
-                holders = np.repeat(np.diff(np.r_[start, len(h)]), np.diff(np.r_[start, len(h)]))
-            else:
-                holders = known_times[np.searchsorted(known, h.view(np.uint64))]
-            held = holders > 1
-            yield pa.RecordBatch.from_arrays([pa.array(owner[held]), pa.array(n[held]), pa.array(h[held]),
-                                              pa.array(holders[held].astype(np.int64))],
-                                             names=["owner", "n", "shingle", "holders"])
-
-    def gather(batches):
-        held = [[c.to_numpy() for c in b.columns] for b in batches]
-        if not held:
-            return
-        owner, n, h, holders = (np.concatenate(x) for x in zip(*held))
-        order = np.lexsort((h, holders, owner))
-        owner, n, h = owner[order], n[order], h[order]
-        start = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]][:len(owner)])
-        ends = np.r_[start, len(owner)]
-        rows = pa.RecordBatch.from_arrays([pa.array(owner[start]), pa.array(n[start]),
-                                           pa.ListArray.from_arrays(ends.astype(np.int32), h)],
-                                          names=["owner", "n", "shingles"])
-        yield rows.filter(pa.array(100 * np.diff(ends) >= percent * n[start]))
-
-    dealt = docs.select("text").mapInArrow(
-        deal, "part int, often boolean, shingles array<bigint>, owners array<bigint>, sizes array<int>")
-    return dealt.repartition(partitions, "part").mapInArrow(count, "owner bigint, n int, shingle bigint, holders bigint") \
-        .repartition(partitions, "owner").mapInArrow(gather, "owner bigint, n int, shingles array<bigint>")
+
+def _need(n, m, percent: int):
+    """The least intersection with which sets of n and m shingles are similar enough."""
+    return -(-percent * (n + m) // (100 + percent))
 
 
 class Group:
@@ -299,7 +297,7 @@ def _meet(rows: DataFrame, percent: int, partitions: int) -> DataFrame:
 
 def link_sets(near: DataFrame, percent: int, partitions: int) -> DataFrame:
     """Links (u, v) between similar sets (owner, n, shingles) that connect all that are connected."""
-    prefix = F.greatest(F.floor((100 - percent) * F.col("n") / 100) + 1 - F.col("n") + F.size("shingles"), F.lit(0))
+    prefix = F.greatest(_prefix(F.col("n"), percent) - F.col("n") + F.size("shingles"), F.lit(0))
     entries = near.select("owner", F.explode(F.slice("shingles", F.lit(1), prefix.cast("int"))).alias("shingle"))
     smallest = entries.groupBy("shingle").agg(F.min("owner").alias("leader"), F.count("*").alias("n")).where("n > 1")
     members = materialize(entries.join(smallest.drop("n"), "shingle").select("leader", "owner").distinct(), "members")
@@ -348,18 +346,12 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
     nothing.  Repeated rows give repeated results; a null doc_id never names a
     component unless all of its members are null.  Shingles are compared by 64-bit hashes.
     """
-    measured = materialize(measure(docs, shingle_words), "sizes")
-    sizes = measured.where("owner is not null").select("doc_id", "n_shingles", "owner")
+    measured = materialize(measure(docs, shingle_words, percent), "sizes")
+    sizes = measured.select("doc_id", "n_shingles", "owner")
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
-    spark = docs.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // COUNTED_AT_ONCE))
-    often = measured.where("shingle is not null").groupBy("shingle").agg(F.sum("times").alias("times")) \
-        .where(F.col("times") * FREQUENT_ONE_IN > total).toArrow()
-    known = often.column("shingle").to_numpy().view(np.uint64)
-    order = np.argsort(known)
-    frequent = known[order], np.maximum(often.column("times").to_numpy()[order], 2)
-
-    near = materialize(shared_shingles(docs, shingle_words, percent, frequent, partitions), "near")
+    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // COUNTED_AT_ONCE))
+    partners = materialize(possible_partners(measured, percent, partitions), "partners")
+    near = materialize(ordered_sets(docs, partners, shingle_words, percent), "near")
     labels = components(link_sets(near, percent, partitions))
     classes = sizes.where("n_shingles > 0").groupBy("owner").agg(F.min("doc_id").alias("least"))
     grouped = classes.join(labels, classes.owner == labels.node, "left") \
