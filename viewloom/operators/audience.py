@@ -89,6 +89,26 @@ def viewer_profiles(history: DataFrame, users: DataFrame, videos: DataFrame) ->
                 "top_category", "interest_share", "home_share"))
 
 
+def retention_by_join_month(history: DataFrame, users: DataFrame) -> DataFrame:
+    """Of the users who joined in each month, how many watched in each later month and came back from the last.
+
+    ``users`` has user_id and mod_join_date; those without a join time are a group of
+    their own.  Views without a date or of unknown users are left out.  Months in which
+    nobody of a group watched have no row.
+    """
+    joined = users.select("user_id", F.date_format("mod_join_date", "yyyy-MM").alias("join_month"))
+    active = history.where("view_date is not null") \
+        .select(F.col("wh_user_id").alias("user_id"), F.trunc("view_date", "month").alias("month")).distinct()
+    by_month = Window.partitionBy("user_id").orderBy("month")
+    returned = F.lag("month").over(by_month) == F.add_months("month", -1)
+    counts = active.withColumn("returned", returned).join(joined, "user_id").groupBy("join_month", "month").agg(
+        F.count("*").alias("active_users"), F.count_if(F.coalesce("returned", F.lit(False))).alias("returning_users"))
+    sizes = joined.groupBy(F.col("join_month").alias("group")).agg(F.count("*").alias("users"))
+    return counts.join(sizes, F.col("join_month").eqNullSafe(F.col("group"))).select(
+        "join_month", F.date_format("month", "yyyy-MM").alias("view_month"), "users", "active_users", "returning_users",
+        (F.col("active_users") / F.col("users")).alias("active_share"))
+
+
 # DuckDB statements of the same results over clean users and videos.
 def _sql(body: str) -> str:
     from viewloom.operators.cleaning import CLEAN_USERS_SQL, CLEAN_VIDEOS_SQL
@@ -126,3 +146,14 @@ SELECT seen.user_id, count(wh_video_id) AS views, count(DISTINCT wh_video_id) AS
   avg((seen.category = interest)::INTEGER) FILTER (WHERE known IS NOT NULL) AS interest_share,
   avg((country = location)::INTEGER) FILTER (WHERE known IS NOT NULL) AS home_share
 FROM seen LEFT JOIN top ON top.user_id = seen.user_id AND place = 1 GROUP BY seen.user_id""")
+
+RETENTION_BY_JOIN_MONTH_SQL = _sql("""
+j AS (SELECT user_id, strftime(coalesce(try_strptime(join_date, '%Y-%m-%d %H:%M:%S'),
+                                        try_strptime(join_date, '%Y-%m-%dT%H:%M:%S')), '%Y-%m') AS join_month FROM people),
+a AS (SELECT DISTINCT j.*, date_trunc('month', view_date)::DATE AS m FROM j JOIN watch_events ON wh_user_id = user_id
+      WHERE view_date IS NOT NULL),
+n AS (SELECT join_month, count(*) AS users FROM j GROUP BY 1)
+SELECT a.join_month, strftime(a.m, '%Y-%m') AS view_month, any_value(n.users) AS users, count(*) AS active_users,
+  count(b.user_id) AS returning_users, count(*) / any_value(n.users) AS active_share
+FROM a JOIN n ON n.join_month IS NOT DISTINCT FROM a.join_month
+LEFT JOIN a b ON b.user_id = a.user_id AND b.m + INTERVAL 1 MONTH = a.m GROUP BY a.join_month, a.m""")

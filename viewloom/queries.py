@@ -461,3 +461,43 @@ def q_demo_from_seed(spark: SparkSession, root: str, **settings) -> DataFrame:
     res = run_demo_from_seed(spark, i.raw("category_feed"), materialize(i.users), materialize(i.videos),
                              run_folder(spark, "demo_from_seed"), **settings)
     return metrics_frame(spark, [res], [StructField(c, LongType()) for c in SEED_SIZES])
+
+
+def q_co_viewed_videos(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators.co_viewing import co_viewed_videos
+    return co_viewed_videos(Inputs(spark, root).history)
+
+
+def q_viewing_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The sessions that the streaming job keeps once the whole history has arrived."""
+    from viewloom.streaming import jobs
+    folder = run_folder(spark, "viewing_sessions")
+    landing, glob = _landing(root, "watch_events")
+    jobs.stream_viewing_sessions(spark, landing, glob, folder, f"{folder}/checkpoint", Inputs(spark, root).history.schema)
+    return jobs.read_viewing_sessions(spark, folder)
+
+
+def q_range_distinct_viewers(spark: SparkSession, root: str) -> DataFrame:
+    """Viewers of each category in the 28 days up to each day, from stored daily sketches."""
+    from viewloom.operators.summaries import range_viewers, trailing_ranges
+    from viewloom.streaming import jobs
+    folder = run_folder(spark, "daily_viewers")
+    landing, glob = _landing(root, "watch_events")
+    i = Inputs(spark, root)
+    jobs.stream_daily_viewers(spark, landing, glob, materialize(i.videos), f"{folder}/days", f"{folder}/checkpoint",
+                              i.history.schema)
+    summaries = spark.read.parquet(f"{folder}/days")
+    return range_viewers(summaries, trailing_ranges(summaries))
+
+
+def q_watch_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators.summaries import watch_time_quantiles
+    i = Inputs(spark, root)
+    return watch_time_quantiles(i.history, i.videos)
+
+
+def q_retention_by_join_month(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators.affinity import augment_users
+    from viewloom.operators.audience import retention_by_join_month
+    i = Inputs(spark, root)
+    return retention_by_join_month(i.history, augment_users(i.users, i.quotas))
