@@ -5,10 +5,12 @@ from __future__ import annotations
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from viewloom import queries as Q
 from viewloom.operators import affinity
+from viewloom.session import materialize
 
 
 @pytest.mark.parametrize("name, sql", [
@@ -75,7 +77,6 @@ def test_small_hand_case(spark):
 
 
 def test_pick_counts_follow_quota(spark, sf001):
-    from pyspark.sql import functions as F
     aug_u, aug_v = Q._augmented(spark, sf001)
     picks = affinity.quota_pick(aug_u, aug_v).groupBy("user_id", "weight_bucket").count()
     tiers = affinity.affinity_tier_counts(aug_u, aug_v)
@@ -90,3 +91,20 @@ def test_pick_counts_follow_quota(spark, sf001):
     assert bad.count() == 0
     per_user = tiers.groupBy("user_id").agg(F.sum("videos").alias("n")).select("n").distinct()
     assert [r[0] for r in per_user.collect()] == [aug_v.count()]
+
+
+def test_a_huge_quota_lengthens_only_its_own_signatures_lists(spark, sf001):
+    aug_users, aug_videos = (materialize(df) for df in Q._augmented(spark, sf001))
+    # A catalog of twenty times the size, so that no list runs out of videos.
+    aug_videos = aug_videos.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(19)))) \
+        .withColumn("video_id", F.col("video_id") * 20 + F.col("copy")).drop("copy")
+
+    def sizes(users):
+        lists = affinity.signature_pick_lists(affinity.signature_quotas(users), aug_videos)
+        return {tuple(r)[:3]: r["count"] for r in lists.groupBy(*affinity.SIGNATURE).count().collect()}
+    one = aug_users.where("views_from_mid > 0").agg(F.min(F.struct("user_id", *affinity.SIGNATURE)).alias("u")).first()["u"]
+    huge = aug_users.withColumn("views_from_mid", F.when(F.col("user_id") == one["user_id"], 5000)
+                                .otherwise(F.col("views_from_mid")))
+    before, after = sizes(aug_users), sizes(huge)
+    assert {k for k in after if after[k] != before.get(k)} == {tuple(one)[1:]}
+    assert after[tuple(one)[1:]] > before[tuple(one)[1:]]

@@ -17,6 +17,7 @@ only depends on the signature and tier, so it is built once per signature
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,24 +136,26 @@ def _user_tier_quotas(aug_users: DataFrame) -> DataFrame:
         .select("user_id", *SIGNATURE, "toleration_level", "q.weight_bucket", "q.quota")
 
 
-def max_quotas(aug_users: DataFrame) -> dict[str, int]:
-    """Largest quota of each tier (one small aggregate over users)."""
-    row = aug_users.agg(*[F.max(f"views_from_{t}").alias(t) for t in TIERS]).first()
-    return {t: max(int(row[t] or 0), 0) for t in TIERS}
+def signature_quotas(aug_users: DataFrame) -> DataFrame:
+    """Per signature, the largest quota of each tier among its own users (0 without quotas)."""
+    return aug_users.groupBy(*SIGNATURE).agg(*[
+        F.greatest(F.coalesce(F.max(f"views_from_{t}"), F.lit(0)), F.lit(0)).alias(f"most_{t}") for t in TIERS])
 
 
-def _ranked(df: DataFrame, keys: list[str], bound: int) -> DataFrame:
-    """Number rows by video id within ``keys`` and keep the first ``bound`` (a literal)."""
+def _ranked(df: DataFrame, keys: list[str], bound: int, own: Column) -> DataFrame:
+    """Number rows by video id within ``keys`` and keep the first ``own``, at most ``bound`` (a literal)."""
     w = Window.partitionBy(*keys).orderBy("video_id")
-    return df.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= F.lit(bound))
+    # The literal lets Spark drop rows before the shuffle.
+    return df.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= F.lit(bound)).where(F.col("pos") <= own)
 
 
-def signature_pick_lists(aug_users: DataFrame, aug_videos: DataFrame,
-                         bounds: dict[str, int]) -> DataFrame:
-    """Per signature and tier, the first ``bounds[tier]`` videos by id, numbered from 1.
+def signature_pick_lists(sigs: DataFrame, aug_videos: DataFrame) -> DataFrame:
+    """Per signature and tier, the first videos by id, as many as its largest quota, numbered from 1.
 
-    Within a class only its first K videos can be among a tier's first K, so
-    everything starts from per-class top lists.  Tiers by construction:
+    ``sigs`` are ``signature_quotas``.  Every list, and every candidate of it, is
+    bounded by the quotas of its own signature's users, so one huge quota lengthens
+    no other lists.  Within a class only its first K videos can be among a tier's
+    first K, so everything starts from per-class top lists.  Tiers by construction:
 
     - low: country differs from the location and category from the interest;
       independent of age, so ranked once per (interest, location);
@@ -162,76 +165,70 @@ def signature_pick_lists(aug_users: DataFrame, aug_videos: DataFrame,
     - high: the interest's category anywhere, or the location's country with
       the category in the age band; the first K of each part suffice.
     """
-    k_low, k_mid, k_high = bounds["low"], bounds["mid"], bounds["high"]
-    k_max = max(k_low, 2 * k_mid, k_high, 1)
+    most = sigs.agg(*[F.max(f"most_{t}").alias(t) for t in TIERS]).first()
+    k_low, k_mid, k_high = (int(most[t] or 0) for t in TIERS)
     video_cols = ["class_pos", "video_id", "duration", "duration_bucket"]
     by_class = Window.partitionBy(*VIDEO_CLASS).orderBy("video_id")
     class_top = materialize(
         aug_videos.withColumn("class_pos", F.row_number().over(by_class))
         .where(F.col("class_pos") <= F.lit(max(k_low, k_mid, k_high)))
         .select(*VIDEO_CLASS, "target_age", "sd", *video_cols))
-
-    sigs = materialize(signatures(aug_users))
     in_band = ((F.col("target_age") - F.col("sd") < F.col("age"))
                & (F.col("age") < F.col("target_age") + F.col("sd")))
     in_band = F.coalesce(in_band, F.lit(False))
 
-    pairs = sigs.select("interest", "location").distinct()
-    foreign = (class_top.where(F.col("class_pos") <= F.lit(k_low)).withColumn(
+    def needs(*keys: str) -> DataFrame:
+        """The largest quotas of all signatures that share a ranked list."""
+        return sigs.groupBy(*keys).agg(*[F.max(f"most_{t}").alias(f"need_{t}") for t in TIERS])
+
+    def lists_of(ranked: DataFrame, keys: list[str], tier: str, place: str = "pos") -> DataFrame:
+        """Each signature's part of the lists it shares with others."""
+        shared = ranked.drop(*[f"need_{t}" for t in TIERS])
+        return sigs.join(shared, keys).where(F.col(place) <= F.col(f"most_{tier}"))
+
+    pairs = needs("interest", "location")
+    foreign = class_top.withColumn(
         "foreign_location",
         F.explode(F.filter(F.array(*[F.lit(x) for x in USER_LOCATIONS]),
-                           lambda x: x != F.col("country")))))
-    low = _ranked(pairs.join(foreign, (pairs["location"] == foreign["foreign_location"])
-                             & (pairs["interest"] != foreign["category"])),
-                  ["interest", "location"], k_low).drop("foreign_location", "pos")
-    low = sigs.join(low, ["interest", "location"]).withColumn("weight_bucket", F.lit("low"))
-
-    places = sigs.select("location", "age").distinct()
-    local = class_top
-    at_home = places.join(local, places["location"] == local["country"])
-    mid_pre = _ranked(at_home.where(~in_band & (F.col("class_pos") <= F.lit(k_mid))),
-                      ["location", "age"], 2 * k_mid).drop("pos")
-    mid = (sigs.join(mid_pre, ["location", "age"]).where(F.col("interest") != F.col("category"))
-           .withColumn("weight_bucket", F.lit("mid")))
-
-    near = _ranked(at_home.where(in_band & (F.col("class_pos") <= F.lit(k_high))),
-                   ["location", "age"], k_high).drop("pos")
-    loved = _ranked(class_top.where(F.col("class_pos") <= F.lit(k_high))
-                    .withColumnRenamed("category", "interest"), ["interest"], k_high) \
-        .drop("pos").withColumn("category", F.col("interest"))
+                           lambda x: x != F.col("country"))))
+    low = lists_of(_ranked(pairs.join(foreign, (pairs["location"] == foreign["foreign_location"])
+                                      & (pairs["interest"] != foreign["category"])
+                                      & (F.col("class_pos") <= F.col("need_low"))),
+                           ["interest", "location"], k_low, F.col("need_low")), ["interest", "location"], "low")
+
+    places = needs("location", "age")
+    at_home = places.join(class_top, places["location"] == class_top["country"])
+    mid = lists_of(_ranked(at_home.where(~in_band & (F.col("class_pos") <= F.col("need_mid"))),
+                           ["location", "age"], 2 * k_mid, 2 * F.col("need_mid")), ["location", "age"], "mid", "class_pos") \
+        .where(F.col("interest") != F.col("category"))
+    near = lists_of(_ranked(at_home.where(in_band & (F.col("class_pos") <= F.col("need_high"))),
+                            ["location", "age"], k_high, F.col("need_high")), ["location", "age"], "high")
+    interests = needs("interest")
+    loved = lists_of(_ranked(interests.join(class_top, (interests["interest"] == class_top["category"])
+                                            & (F.col("class_pos") <= F.col("need_high"))),
+                             ["interest"], k_high, F.col("need_high")), ["interest"], "high")
+
     cols = [*SIGNATURE, *VIDEO_CLASS, "target_age", "sd", *video_cols]
-    high = (sigs.join(near, ["location", "age"]).select(*cols)
-            .unionByName(sigs.join(loved, "interest").select(*cols))
-            .distinct().withColumn("weight_bucket", F.lit("high")))
-
-    cand = (low.select(*cols, "weight_bucket").unionByName(mid.select(*cols, "weight_bucket"))
-            .unionByName(high.select(*cols, "weight_bucket")))
-    tier_bound = F.coalesce(*[F.when(F.col("weight_bucket") == t, F.lit(bounds[t]))
-                              for t in TIERS])
-    by_list = Window.partitionBy(*SIGNATURE, "weight_bucket").orderBy("video_id")
-    return (cand.withColumn("pos", F.row_number().over(by_list))
-            .where(F.col("pos") <= F.lit(k_max))
-            .where(F.col("pos") <= tier_bound)
-            .withColumn("tenths", weight_tenths())
-            .select(*SIGNATURE, "weight_bucket", "pos", "video_id", "tenths", "duration",
-                    "duration_bucket"))
-
-
-def quota_pick(aug_users: DataFrame, aug_videos: DataFrame, inclusive: bool = False,
-               bounds: dict[str, int] | None = None) -> DataFrame:
+    tiers = {"low": low.select(*cols, "most_low"), "mid": mid.select(*cols, "most_mid"),
+             "high": near.select(*cols, "most_high").unionByName(loved.select(*cols, "most_high")).distinct()}
+    cand = reduce(DataFrame.unionByName, [df.withColumnRenamed(f"most_{t}", "most").withColumn("weight_bucket", F.lit(t))
+                                          for t, df in tiers.items()])
+    return _ranked(cand, [*SIGNATURE, "weight_bucket"], max(k_low, k_mid, k_high), F.col("most")) \
+        .withColumn("tenths", weight_tenths()) \
+        .select(*SIGNATURE, "weight_bucket", "pos", "video_id", "tenths", "duration", "duration_bucket")
+
+
+def quota_pick(aug_users: DataFrame, aug_videos: DataFrame, inclusive: bool = False) -> DataFrame:
     """Per user and tier, the first videos by id: ``quota - 1`` of them, or ``quota`` if inclusive.
 
     Returns user_id, video_id, weight_bucket and the video's duration,
     duration_bucket and the user's toleration_level for the view synthesis.
     """
-    bounds = bounds or max_quotas(aug_users)
-    lists = signature_pick_lists(aug_users, aug_videos, bounds)
-    users = _user_tier_quotas(aug_users)
-    # No list is longer than the largest quota of the signature's own users.
-    own = users.groupBy(*SIGNATURE, "weight_bucket").agg(F.max("quota").alias("most"))
-    lists = lists.join(own, [*SIGNATURE, "weight_bucket"]).where(F.col("pos") <= F.col("most")).drop("most")
+    aug_users = materialize(aug_users.select("user_id", *SIGNATURE, "toleration_level", *[f"views_from_{t}" for t in TIERS]),
+                            "users")
+    lists = signature_pick_lists(materialize(signature_quotas(aug_users), "signatures"), aug_videos)
     keep = (F.col("pos") <= F.col("quota")) if inclusive else (F.col("pos") < F.col("quota"))
-    joined = users.join(materialize(lists), [*SIGNATURE, "weight_bucket"]).where(keep)
+    joined = _user_tier_quotas(aug_users).join(materialize(lists), [*SIGNATURE, "weight_bucket"]).where(keep)
     return joined.select("user_id", "video_id", "weight_bucket", (F.col("tenths") / 10.0)
                          .alias("weight"), "duration", "duration_bucket", "toleration_level")
 
