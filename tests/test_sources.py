@@ -110,3 +110,20 @@ def test_posting_times_are_utc_in_any_session(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [1600000000, 1600000000, 1599955200, None]
+
+
+def test_one_large_csv_file_is_read_by_several_tasks(spark, sf001, tmp_path):
+    from viewloom.schemas import CATALOG_SCHEMA
+    from viewloom.sources.files import read_csv, write_csv
+    from viewloom.sources.video_catalog import read_catalog_csv
+    catalog = spark.read.parquet(f"{sf001}/video_catalog.parquet").select(*CATALOG_SCHEMA.names)
+    path = str(tmp_path / "catalog")
+    write_csv(catalog.coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        got = read_csv(spark, path, CATALOG_SCHEMA, line_breaks=False)
+        assert got.rdd.getNumPartitions() > 2 and read_catalog_csv(spark, path).rdd.getNumPartitions() > 2
+        assert sorted(got.collect(), key=str) == sorted(catalog.collect(), key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -30,10 +30,13 @@ class Delivery:
 
 
 def read_delivery(spark: SparkSession, files: Delivery) -> dict[str, DataFrame]:
-    """The raw tables of a delivery: export lines, catalog, quotas and category feed."""
+    """The raw tables of a delivery: export lines, catalog, quotas and category feed.
+
+    Catalog and quotas have one row to a line, so that several tasks read a large file.
+    """
     return {"user_lines": read_text_export(spark, files.users),
-            "video_catalog": read_csv(spark, files.videos, CATALOG_SCHEMA),
-            "view_quotas": read_csv(spark, files.quotas, QUOTA_SCHEMA),
+            "video_catalog": read_csv(spark, files.videos, CATALOG_SCHEMA, line_breaks=False),
+            "view_quotas": read_csv(spark, files.quotas, QUOTA_SCHEMA, line_breaks=False),
             "category_feed": read_feed_json(spark, files.categories)}
 
 

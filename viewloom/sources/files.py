@@ -36,9 +36,14 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     _replace_in_text(df, r"^(\\+N)\z", r"\\$1").write.mode("overwrite").options(**opts).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
-    """Read CSV parts written by ``write_csv`` under a declared schema."""
-    opts = dict(CSV_OPTIONS, header=str(header).lower(), mode="PERMISSIVE")
+def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True,
+             line_breaks: bool = True) -> DataFrame:
+    """Read CSV parts written by ``write_csv`` under a declared schema.
+
+    Quoted text may hold line breaks, so each file is read by one task.  Files that
+    have none (``line_breaks=False``) are split over tasks, however large they are.
+    """
+    opts = dict(CSV_OPTIONS, header=str(header).lower(), mode="PERMISSIVE", multiLine=str(line_breaks).lower())
     opts.pop("emptyValue")
     return _replace_in_text(spark.read.schema(schema).options(**opts).csv(path), r"^\\(\\+N)\z", "$1")
 

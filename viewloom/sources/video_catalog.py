@@ -25,12 +25,13 @@ def scan_videos_typed(catalog: DataFrame) -> DataFrame:
     return catalog.select(*cols)
 
 
-def read_catalog_csv(spark, path: str) -> DataFrame:
+def read_catalog_csv(spark, path: str, line_breaks: bool = False) -> DataFrame:
     """Read catalog CSV files of other programs, where an empty field is a null.
 
     The first, unnamed column is the export's row number (``_c0``).  Values that
-    do not fit the declared type become null.
+    do not fit the declared type become null.  Each row is one line, so large files are
+    read by several tasks; ``line_breaks`` allows breaks in quoted text, at one task a file.
     """
     return (spark.read.schema(CATALOG_SCHEMA)
-            .options(header="true", quote='"', escape='"', multiLine="true", mode="PERMISSIVE")
+            .options(header="true", quote='"', escape='"', multiLine=str(line_breaks).lower(), mode="PERMISSIVE")
             .csv(path))
