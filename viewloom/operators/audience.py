@@ -28,6 +28,22 @@ def trending_by_month(history: DataFrame, videos: DataFrame, top: int = 100) ->
                     "previous_rank"))
 
 
+def trending_now(daily: DataFrame, videos: DataFrame, half_life_days: float = 7.0, top: int = 100) -> DataFrame:
+    """The ``top`` videos by viewers, ties included, where a viewer's weight halves every ``half_life_days``.
+
+    ``daily`` has video_id, view_date and viewers; ages count from its latest day.
+    Only the videos that reach the list are ranked among each other.
+    """
+    latest = daily.agg(F.max("view_date")).first()[0]
+    age = F.datediff(F.lit(latest).cast("date"), F.col("view_date"))
+    scores = daily.groupBy("video_id").agg(
+        F.round(F.sum(F.col("viewers") * F.pow(F.lit(0.5), age / half_life_days)), 6).alias("score"))
+    least = scores.orderBy(F.desc("score")).limit(top).agg(F.min("score")).first()[0]
+    listed = scores.where(F.col("score") >= F.lit(least).cast("double"))
+    return listed.withColumn("rank", F.rank().over(Window.orderBy(F.desc("score")))).where(F.col("rank") <= top) \
+        .join(videos.select("video_id", "title"), "video_id", "left").select("video_id", "title", "score", "rank")
+
+
 def category_audience(history: DataFrame, users: DataFrame, videos: DataFrame, profiles: DataFrame) -> DataFrame:
     """Ages of each category's real viewers, every viewer once, beside its assumed age profile."""
     pairs = history.select(F.col("wh_user_id").alias("user_id"), F.col("wh_video_id").alias("video_id")).distinct()
@@ -157,3 +173,10 @@ SELECT a.join_month, strftime(a.m, '%Y-%m') AS view_month, any_value(n.users) AS
   count(b.user_id) AS returning_users, count(*) / any_value(n.users) AS active_share
 FROM a JOIN n ON n.join_month IS NOT DISTINCT FROM a.join_month
 LEFT JOIN a b ON b.user_id = a.user_id AND b.m + INTERVAL 1 MONTH = a.m GROUP BY a.join_month, a.m""")
+
+TRENDING_NOW_SQL = _sql("""
+d AS (SELECT DISTINCT wh_user_id, wh_video_id AS v, view_date FROM watch_events WHERE view_date IS NOT NULL),
+s AS (SELECT v, round(sum(0.5 ** (date_diff('day', view_date, (SELECT max(view_date) FROM d)) / 7.0)), 6) AS score
+      FROM d GROUP BY v)
+SELECT v AS video_id, title, score, (rank() OVER (ORDER BY score DESC))::INT AS rank
+FROM s LEFT JOIN vids ON video_id = v QUALIFY rank <= 100""")

@@ -501,3 +501,24 @@ def q_retention_by_join_month(spark: SparkSession, root: str) -> DataFrame:
     from viewloom.operators.audience import retention_by_join_month
     i = Inputs(spark, root)
     return retention_by_join_month(i.history, augment_users(i.users, i.quotas))
+
+
+def q_next_category(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators.next_view import next_category
+    i = Inputs(spark, root)
+    return next_category(i.history, i.videos)
+
+
+def q_trendsetters(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators.trendsetting import trendsetters
+    return trendsetters(Inputs(spark, root).history)
+
+
+def q_stream_trending_videos(spark: SparkSession, root: str) -> DataFrame:
+    """The live list once the whole history has arrived."""
+    from viewloom.streaming import jobs
+    folder = run_folder(spark, "trending_now")
+    landing, glob = _landing(root, "watch_events")
+    i = Inputs(spark, root)
+    jobs.stream_trending_videos(spark, landing, glob, folder, f"{folder}/checkpoint", i.history.schema)
+    return jobs.read_trending_videos(spark, folder, i.videos)
