@@ -67,6 +67,19 @@ def test_sketches_estimate_and_merge(spark):
     assert sketches.compare_with_edits(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_sentences_are_found_in_longer_texts(spark):
+    rng = random.Random(41)
+    books = [_words(rng, 600) for _ in range(200)]
+    rows = [(b, " ".join(b.split()[300:312]), _words(rng, 12)) for b in books]
+    inside, apart = sketches.sketch(F.col("inside")), sketches.sketch(F.col("apart"))
+    book = sketches.sketch(F.col("book"))
+    got = spark.createDataFrame(rows, "book string, inside string, apart string").select(
+        (F.size(inside) == 0).alias("empty"), sketches.containment(inside, book).alias("found"),
+        sketches.containment(apart, book).alias("other")).collect()
+    assert sum(r["found"] == 1.0 for r in got) >= 190 and all(r["found"] == 1.0 or r["empty"] for r in got)
+    assert all(r["other"] == 0.0 for r in got)
+
+
 def test_code_lengths_are_those_of_the_context_trees(spark):
     rng = random.Random(6)
     rows = [(i, _words(rng, 40, letters), lang) for i in range(60)

@@ -2,7 +2,8 @@
 
 What a text keeps depends on its shingles alone, so sketches of parts merge by
 union, and the share of one sketch found in another estimates containment even
-between a sentence and a book.
+between a sentence and a book.  Half of all hashes are kept: fewer would leave many
+sentences without any.
 """
 
 from __future__ import annotations
@@ -16,14 +17,15 @@ from viewloom.session import materialize
 
 BLANKS = r"[\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
-ONE_IN = 8
+ONE_IN = 2
 
 
 def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, one_in: int = ONE_IN) -> Column:
-    """Sorted distinct shingle hashes in the lowest 1/one_in of the range, as array<bigint>.
+    """Sorted distinct 32-bit shingle hashes in the lowest 1/one_in of the range, as array<int>.
 
-    A text with fewer words is one shingle.  A text too short to keep any hash
-    keeps its smallest one; a null or blank text has an empty sketch.
+    A text with fewer words is one shingle.  A null or blank text has an empty sketch,
+    and so has a short one whose few hashes all lie above the limit: nothing can be
+    said about its likeness to other texts.
     """
     words = F.filter(F.split(F.coalesce(text, F.lit("")), BLANKS), lambda w: w != "")
     codes = F.transform(words, lambda w: F.xxhash64(w))
@@ -33,27 +35,26 @@ def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, one_in: int = ONE_I
             F.transform(F.sequence(F.lit(0), F.greatest(F.size(h) - shingle_words, F.lit(0))),
                         lambda i: F.xxhash64(*[F.get(h, i + j) for j in range(shingle_words)])))
 
-    limit = -2**63 + 2**64 // one_in
+    limit = -2**31 + 2**32 // one_in
 
     def keep(s: Column) -> Column:
-        low = F.array_sort(F.array_distinct(F.filter(s, lambda x: x < F.lit(limit))))
-        return F.when(F.size(low) > 0, low).otherwise(F.array(F.array_min(s)))
+        short = F.transform(s, lambda x: F.shiftright(x, 32).cast("int"))
+        return F.array_sort(F.array_distinct(F.filter(short, lambda x: x < F.lit(limit))))
 
     # Binding an array by a one-element transform computes it once for all its uses.
-    kept = F.transform(F.array(codes), lambda h: F.when(F.size(h) == 0, F.array().cast("array<bigint>"))
-                       .otherwise(F.get(F.transform(F.array(shingles(h)), keep), F.lit(0))))
+    kept = F.transform(F.array(codes), lambda h: F.when(F.size(h) == 0, F.array().cast("array<int>"))
+                       .otherwise(keep(shingles(h))))
     return F.get(kept, F.lit(0))
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of a's shingles that b has; 1 between two empty sketches."""
-    return F.when(F.size(a) == 0, (F.size(b) == 0).cast("double")) \
-        .otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
+    """Estimated share of a's shingles that b has; 0 for an empty sketch."""
+    return F.when(F.size(a) == 0, F.lit(0.0)).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of all shingles of two texts that both have (0 to 1)."""
-    return F.when((F.size(a) == 0) & (F.size(b) == 0), F.lit(1.0)) \
+    """Estimated share of all shingles of two texts that both have (0 to 1); 0 between empty sketches."""
+    return F.when((F.size(a) == 0) & (F.size(b) == 0), F.lit(0.0)) \
         .otherwise(F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b)))
 
 
@@ -63,8 +64,8 @@ def merge(*sketches: Column) -> Column:
 
 
 def as_text(kept: Column) -> Column:
-    """A sketch as hexadecimal digits, 16 for each hash."""
-    return F.array_join(F.transform(kept, lambda h: F.lower(F.lpad(F.hex(h), 16, "0"))), "")
+    """A sketch as hexadecimal digits, 8 for each hash."""
+    return F.array_join(F.transform(kept, lambda h: F.lower(F.lpad(F.hex(h.cast("bigint").bitwiseAND(F.lit(2**32 - 1))), 8, "0"))), "")
 
 
 def next_ids(ids: DataFrame) -> DataFrame:
@@ -90,7 +91,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     The edited copy has the last quarter of its characters replaced by the first
     as many of the next document in ascending doc_id.  Null texts are empty, and
     rows with a null doc_id, which have no next one, are left out.  Rows that
-    repeat a doc_id are each compared with the same next text.
+    repeat a doc_id are each compared with the same next text.  Equal texts are fully
+    alike; otherwise a text with an empty fingerprint is like no other.
     """
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", text.alias("text"), sketch(text).alias("sketch"))
@@ -99,21 +101,25 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         quarters.groupBy("doc_id").agg(F.max("quarter").alias("quarter")), "doc_id")
     following = (pairs.withColumnRenamed("doc_id", "id").join(texts, F.col("next_id") == F.col("doc_id"))
                  .select("id", F.substring("text", F.lit(1), F.col("quarter").cast("int")).alias("head"),
-                         F.col("sketch").alias("next_sketch"))
-                 .groupBy("id").agg(F.min(F.struct("head", "next_sketch")).alias("n")))
+                         F.col("sketch").alias("next_sketch"), F.xxhash64("text").alias("next_hash"))
+                 .groupBy("id").agg(F.min(F.struct("head", "next_sketch", "next_hash")).alias("n")))
     n_chars = F.char_length("text")
     quarter = F.floor(n_chars / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n_chars - quarter),
                       F.substring("n.head", F.lit(1), quarter))
+
+    def near(same: str, other: str) -> Column:
+        return F.when(F.col(same), F.lit(1.0)).otherwise(likeness(F.col("sketch"), F.col(other)))
     return (texts.join(following, F.col("doc_id") == F.col("id"))
             .select("doc_id", n_chars.cast("bigint").alias("n_chars"), "sketch", "n.next_sketch",
+                    (F.xxhash64("text") == F.col("n.next_hash")).alias("next_same"), (edited == F.col("text")).alias("edit_same"),
                     edited.alias("edited"))
             .select("*", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
                     sketch(F.col("edited")).alias("edited_sketch"))
             .select("doc_id", "n_chars", "edited_sha256", as_text(F.col("sketch")).alias("fingerprint"),
                     as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-                    likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-                    likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next")))
+                    near("edit_same", "edited_sketch").alias("near_edited"),
+                    near("next_same", "next_sketch").alias("near_next")))
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
