@@ -53,11 +53,11 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def count_grams(texts: DataFrame, least_share: float = 1e-7) -> pd.DataFrame:
+def count_grams(texts: DataFrame) -> pd.DataFrame:
     """(lang, gram, n) over all of ``texts`` (lang, text), counted in parallel.
 
-    Grams below ``least_share`` of their language are left out, so at most
-    1/least_share of them per language reach the driver.
+    However large the corpus, a language has at most 64**4 different grams; natural
+    text uses a small part of them.  These counts are what reaches the driver.
     """
     def count(batches):
         sums: dict[str, np.ndarray] = {}
@@ -80,10 +80,8 @@ def count_grams(texts: DataFrame, least_share: float = 1e-7) -> pd.DataFrame:
                 [pa.array([name] * len(code), pa.string()), pa.array(code.astype(np.int32)),
                  pa.array(n[code].astype(np.int64))], names=["lang", "gram", "n"])
 
-    counted = texts.select("lang", "text").mapInArrow(count, "lang string, gram int, n bigint") \
+    return texts.select("lang", "text").mapInArrow(count, "lang string, gram int, n bigint") \
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    total = counted.groupby("lang")["n"].transform("sum")
-    return counted[counted["n"] >= least_share * total]
 
 
 class ContextTrees:
