@@ -139,7 +139,8 @@ def test_archives_round_trip(spark):
     page = "<p>é</p>" * 200
     rows = [(1, "http://a.example/ b", page), (2, None, page), (3, "u", page), (4, "u", "short"), (5, "u", "short"),
             (6, "u", None), (7, "u", "x\r\n\r\n" * 400_000)]
-    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string") \
+        .select("*", *[F.lit("clash").alias(c) for c in ("id", "digest", "same", "refers_to", "payload")])
     index = warc.write_archives(pages, run_folder(spark, "test-warc"))
     got = {r["page_id"]: r for r in warc.read_archives(index).collect()}
     assert {i: r["refers_to"] for i, r in got.items()} == {1: 3, 2: 3, 3: None, 4: None, 5: None, 6: None, 7: None}

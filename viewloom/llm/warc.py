@@ -134,6 +134,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = 1000) -> D
     record each.  The index names the bundles of finished tasks only, so a task
     that is run again leaves at most an unused file.
     """
+    pages = pages.select("page_id", "url", "html")
     html = F.coalesce("html", F.lit("")).cast("binary")
     digests = pages.select("page_id", F.sha1(html).alias("digest"), F.octet_length(html).alias("size")) \
         .where(F.col("size") >= revisit_from)
