@@ -522,3 +522,17 @@ def q_stream_trending_videos(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     jobs.stream_trending_videos(spark, landing, glob, folder, f"{folder}/checkpoint", i.history.schema)
     return jobs.read_trending_videos(spark, folder, i.videos)
+
+
+def q_trending_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from viewloom.operators.trend_forecast import trending_forecast
+    return trending_forecast(Inputs(spark, root).history)
+
+
+def q_audience_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Every viewer's segment; the segments' sizes and mean category shares are written beside."""
+    from viewloom.operators.segments import audience_segments
+    i = Inputs(spark, root)
+    viewers, segments = audience_segments(i.history, materialize(i.videos))
+    segments.write.parquet(run_folder(spark, "audience_segments"))
+    return viewers
