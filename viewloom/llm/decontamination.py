@@ -1,16 +1,14 @@
 """Benchmark decontamination: documents that hold a benchmark item, whole or slightly changed.
 
 Windows of a document that are as long as an item get a SimHash over their word
-shingles.  An index of four blocks of the 64 bits finds all items within the
-radius: of the differing bits at most a quarter, rounded down, can lie in every
+shingles.  An index of eight blocks of the 64 bits finds all items within the
+radius: of the differing bits at most an eighth, rounded down, can lie in every
 block, so one block is that close.  The weighted shingle similarity of window and
 item then decides.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +20,11 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Texts with a weighted similarity of 0.8 differ in about 10 of 64 bits, with a deviation of 3.
 RADIUS = 23
-BLOCKS = 4
-BLOCK_BITS = 16
-# Items searched for in one pass over the documents; this bounds what every task holds.
-ITEMS_AT_ONCE = 5000
+BLOCKS = 8
+# Items searched for in one pass over the documents; this bounds what every task holds, to about 2 KB an item.
+ITEMS_AT_ONCE = 50_000
+# Windows fingerprinted at once.
+PIECE = 1 << 13
 
 # Bytes that separate words: all of ASCII but letters and digits.
 GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -59,87 +58,130 @@ def _pack(votes: np.ndarray, n) -> np.ndarray:
     return np.packbits(2 * votes > n, axis=1, bitorder="little").view(np.uint64).ravel()
 
 
-def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Shared weight over total weight of two lists of shingles, weighed by how often each occurs."""
-    kinds, of = np.unique(np.concatenate((a, b)), return_inverse=True)
-    x, y = np.bincount(of[:len(a)], minlength=len(kinds)), np.bincount(of[len(a):], minlength=len(kinds))
-    return float(np.minimum(x, y).sum() / max(np.maximum(x, y).sum(), 1))
+def running_votes(h: np.ndarray) -> np.ndarray:
+    """How many shingles before each place have each bit."""
+    votes = np.zeros((len(h) + 1, 64), np.int32)
+    np.cumsum(_bits(h), axis=0, out=votes[1:])
+    return votes
+
+
+def window_similarities(h: np.ndarray, size: int, item: np.ndarray) -> np.ndarray:
+    """Similarity to ``item`` of every ``size`` shingles in a row.
+
+    It is the shared weight over the total weight, where a shingle weighs as much as it occurs.
+    """
+    kinds, times = np.unique(item, return_counts=True)
+    spot = np.minimum(np.searchsorted(kinds, h), len(kinds) - 1)
+    at = np.flatnonzero(kinds[spot] == h)
+    order = np.argsort(spot[at], kind="stable")
+    at, kind = at[order], spot[at][order]
+    # A shingle adds nothing to windows in which the item's number of it came before.
+    enough = np.arange(len(at)) - times[kind]
+    same = (enough >= 0) & (kind[np.maximum(enough, 0)] == kind)
+    first = np.maximum(np.where(same, at[np.maximum(enough, 0)] + 1, 0), at - size + 1)
+    windows = len(h) - size + 1
+    change = np.bincount(np.minimum(first, windows), minlength=windows + 1) \
+        - np.bincount(np.minimum(at + 1, windows), minlength=windows + 1)
+    shared = np.cumsum(change)[:windows]
+    return shared / (size + len(item) - shared)
+
+
+class BlockIndex:
+    """Fingerprints of items, found by the values of their blocks of bits."""
+
+    def __init__(self, prints: np.ndarray):
+        self.prints = prints
+        values = np.ascontiguousarray(prints).view(np.uint8).reshape(-1, BLOCKS)
+        every = np.arange(256, dtype=np.uint8)[:, None]
+        # For each block and value, the items whose block differs in few enough bits.
+        self.near = [np.bitwise_count(every ^ values[:, b]) <= RADIUS // BLOCKS for b in range(BLOCKS)]
+
+    def search(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(place in ``prints``, item, distance) of all pairs within the radius."""
+        values = np.ascontiguousarray(prints).view(np.uint8).reshape(-1, BLOCKS)
+        found = np.zeros((len(prints), len(self.prints)), bool)
+        for b in range(BLOCKS):
+            found |= self.near[b][values[:, b]]
+        window, item = np.nonzero(found)
+        distance = np.bitwise_count(prints[window] ^ self.prints[item])
+        close = distance <= RADIUS
+        return window[close], item[close], distance[close]
 
 
 class ItemIndex:
-    """Fingerprints of benchmark items and, for each block of bits, the items near each value."""
+    """The shingles of benchmark items, and a block index for each length of item."""
 
     def __init__(self, items: pa.Table):
         data, offsets = text_bytes(pa.array([t.lower() for t in items.column("text").to_pylist()], pa.string()))
         h, first = shingles(data, offsets)
-        self.ids = np.asarray(items.column("item_id"))
-        self.words = np.diff(first)
+        some = np.diff(first) > 0
+        self.ids, self.words = np.asarray(items.column("item_id"))[some], np.diff(first)[some]
         self.shingles = [h[a:max(b - SHINGLE_WORDS + 1, a + 1)] for a, b in zip(first, first[1:]) if b > a]
-        self.ids, self.words = self.ids[self.words > 0], self.words[self.words > 0]
-        self.prints = np.array([_pack(_bits(s).sum(0, keepdims=True), len(s))[0] for s in self.shingles], np.uint64)
         self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles]))
-        of = [np.searchsorted(self.known, np.unique(s)) for s in self.shingles]
-        order = np.argsort(np.concatenate([np.zeros(0, int), *of]), kind="stable")
-        self.holders = np.repeat(np.arange(len(of)), [len(x) for x in of])[order]
-        self.held_from = np.r_[0, np.cumsum(np.bincount(np.concatenate([np.zeros(0, int), *of]).astype(int),
-                                                        minlength=len(self.known)))]
-        near = np.array([sum(1 << b for b in c) for n in range(RADIUS // BLOCKS + 1)
-                         for c in combinations(range(BLOCK_BITS), n)], np.uint64)
-        self.near_value = np.zeros(1 << BLOCK_BITS, bool)
-        self.near_value[near.astype(np.int64)] = True
-
-    def candidates(self, fingerprint: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """Distance of each fingerprint to its item, or -1 where no block is near or it is beyond the radius."""
-        differ = fingerprint ^ self.prints[items]
-        found = np.zeros(len(differ), bool)
-        for block in range(BLOCKS):
-            part = (differ >> np.uint64(block * BLOCK_BITS)) & np.uint64((1 << BLOCK_BITS) - 1)
-            found |= self.near_value[part.astype(np.int64)]
-        distance = np.bitwise_count(differ).astype(np.int64)
-        return np.where(found & (distance <= RADIUS), distance, -1)
-
-
-def _windows(index: ItemIndex, h: np.ndarray, n_words: int):
-    """(item, first word, distance, similarity) of the best window for every item in one text.
-
-    A window that is similar enough shares a shingle with its item, so only
-    windows around shared shingles get a fingerprint.
+        sizes = np.array([len(s) for s in self.shingles], int)
+        self.by_size = {}
+        for size in np.unique(sizes).tolist():
+            items = np.flatnonzero(sizes == size)
+            prints = np.concatenate([_pack(running_votes(self.shingles[i])[-1:], size) for i in items])
+            self.by_size[size] = items, BlockIndex(prints)
+
+    def knows(self, h: np.ndarray) -> np.ndarray:
+        """Which shingles are in any item."""
+        return self.known[np.minimum(np.searchsorted(self.known, h), len(self.known) - 1)] == h
+
+
+def _apart(starts: np.ndarray, alike: np.ndarray, size: int) -> list[int]:
+    """The most similar windows of which no two share a shingle; of equals, the earlier."""
+    free, chosen = np.ones(starts[-1] - starts[0] + 1, bool), []
+    for i in np.lexsort((starts, -alike)).tolist():
+        at = starts[i] - starts[0]
+        if free[at]:
+            free[max(at - size + 1, 0):at + size] = False
+            chosen.append(i)
+    return sorted(chosen)
+
+
+def leaks_in_text(index: ItemIndex, h: np.ndarray):
+    """(item, first word, distance, similarity) of every passage of one text that is an item.
+
+    ``h`` has a shingle for each word.  Windows with too few shingles of any item
+    can't be similar enough, so they get no fingerprint.
     """
-    full = h[:max(n_words - SHINGLE_WORDS + 1, 1)]
-    spot = np.searchsorted(index.known, full)
-    spot[spot == len(index.known)] = 0
-    hit = np.flatnonzero(index.known[spot] == full)
-    if not len(hit):
+    full = h[:max(len(h) - SHINGLE_WORDS + 1, 1)]
+    known = np.r_[0, np.cumsum(index.knows(full))]
+    if not known[-1]:
         return
-    wanted: dict[int, list[int]] = {}
-    for at, s in zip(hit.tolist(), spot[hit].tolist()):
-        for item in index.holders[index.held_from[s]:index.held_from[s + 1]].tolist():
-            wanted.setdefault(item, []).append(at)
-    for item, places in wanted.items():
-        words = int(index.words[item])
-        size = min(max(words - SHINGLE_WORDS + 1, 1), len(full))
-        at = np.array(places)
-        starts = np.unique(np.clip((at[:, None] - np.arange(size)).ravel(), 0, len(full) - size))
-        for part in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
-            around = full[part[0]:part[-1] + size]
-            sums = np.zeros((len(around) + 1, 64), np.int32)
-            np.cumsum(_bits(around), axis=0, out=sums[1:])
-            prints = _pack(sums[size:] - sums[:-size], size)
-            distance = index.candidates(prints, np.full(len(prints), item))
-            near = np.flatnonzero(distance >= 0)
-            if len(near):
-                near = near[np.argsort(distance[near], kind="stable")]
-                best = max(((similarity(full[part[i]:part[i] + size], index.shingles[item]), -int(part[i]),
-                             int(distance[i])) for i in near.tolist()))
-                if best[0] >= SIMILARITY:
-                    yield item, -best[1], best[2], best[0]
+    found = {}
+    for begin in range(0, len(full), PIECE):
+        votes = None
+        for length, (_, blocks) in index.by_size.items():
+            size = min(length, len(full))
+            enough = SIMILARITY / (1 + SIMILARITY) * (size + length) - 1e-6
+            before = known[begin:begin + PIECE + size]
+            at = np.flatnonzero(before[size:] - before[:-size] >= enough)
+            if not len(at):
+                continue
+            if votes is None:
+                votes = running_votes(full[begin:begin + PIECE + max(index.by_size)])
+            window, item, distance = blocks.search(_pack(votes[at + size] - votes[at], size))
+            found.setdefault(length, []).append((at[window] + begin, item, distance))
+    for length, parts in found.items():
+        items, size = index.by_size[length][0], min(length, len(full))
+        window, item, distance = (np.concatenate(x) for x in zip(*parts))
+        for i in np.unique(item).tolist():
+            at, bits = window[item == i], distance[item == i]
+            alike = window_similarities(full[at[0]:at[-1] + size], size, index.shingles[items[i]])[at - at[0]]
+            at, bits, alike = (x[alike >= SIMILARITY] for x in (at, bits, alike))
+            for k in _apart(at, alike, size) if len(at) else ():
+                yield int(items[i]), int(at[k]), int(bits[k]), float(alike[k])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where documents (doc_id, text) hold items of ``benchmark`` (item_id, text).
 
     Returns doc_id, item_id, first_word, n_words, bits and similarity, one row for
-    each passage.  Case and punctuation do not count.  Null and wordless texts
+    each passage, also where an item is repeated.  Repeated documents give repeated
+    rows; repeated items count once.  Case and punctuation do not count.  Null and wordless texts
     match nothing; an item with fewer than five words matches as a whole.
     The items are searched for in blocks, so a task holds a bounded number of them.
     """
@@ -159,11 +201,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     h, first = shingles(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
                     if not len(h) or not len(index.known):
                         continue
-                    spot = np.minimum(np.searchsorted(index.known, h), len(index.known) - 1)
-                    texts = np.unique(np.searchsorted(first, np.flatnonzero(index.known[spot] == h), "right") - 1)
+                    texts = np.unique(np.searchsorted(first, np.flatnonzero(index.knows(h)), "right") - 1)
                     for t in texts.tolist():
-                        for item, at, bits, alike in _windows(index, h[first[t]:first[t + 1]],
-                                                              int(first[t + 1] - first[t])):
+                        for item, at, bits, alike in leaks_in_text(index, h[first[t]:first[t + 1]]):
                             rows.append((b.column(0)[i + t].as_py(), int(index.ids[item]), at,
                                          int(index.words[item]), bits, alike))
                 types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.float64())
