@@ -107,7 +107,27 @@ def test_grammar_marks_matches():
     assert kinds("A dolt.") == [insult] and kinds("You are a dolt") == [insult | toxicity.AIMED]
     assert kinds("This is not a dolt, fine") == [insult | toxicity.DENIED]
     assert kinds("She said: he is a dolt.") == [insult | toxicity.REPORTED]
-    assert kinds("I will kill you") == [toxicity.THREAT] and kinds("doltish. You said") == [] and kinds("") == []
+    assert kinds("doltish. You said") == [] and kinds("") == []
+
+
+def test_threats_need_a_target_as_object():
+    # Sentences made up for the test.
+    matcher = toxicity.Matcher([])
+
+    def threats(text):
+        return [toxicity.KINDS[i] - toxicity.THREAT for i in np.flatnonzero(matcher.counts(text))]
+    for text in ("I will kill you.", "Ich werde dich töten!", "je vais te tuer", "Kill yourself", "We hurt people like you"):
+        assert threats(text) == [toxicity.AIMED], text
+    for text in ("The frost will kill the tomatoes.", "You should kill the process", "Kill it, you know why", "killer whales"):
+        assert threats(text) == [], text
+    assert threats("I would never hurt you") == [toxicity.AIMED | toxicity.DENIED]
+    assert threats("He said: I will kill you") == [toxicity.AIMED | toxicity.REPORTED]
+
+
+def test_learned_words_cover_their_endings_only():
+    matcher = toxicity.Matcher(["grumbol*"])
+    assert [matcher.symbol(w) == toxicity.INSULT for w in ("grumbol", "grumbols", "grumbolen", "grumbolist", "grumble")] \
+        == [True, True, True, False, False]
 
 
 def test_toxicity_learns_from_labels(spark):

@@ -1,10 +1,12 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Words become symbols: insult, threat, target (who is addressed), negation,
-reporting verb, end of clause, end of sentence, or any other word.  Small transducers
-mark each insult and threat with what its clause says about it: denied,
-reported, aimed at someone.  Their composition is one machine that reads a clause
-once.  A text's score weighs its marked matches, not its single words.
+Words become symbols: insult, threat, target (who is addressed, as doer or as object),
+negation, reporting verb, end of clause, end of sentence, or any other word.  Small
+transducers mark each insult and threat with what its clause says about it: denied,
+reported, aimed at someone.  Their composition is one machine that reads a sentence
+forwards; another reads what it writes backwards, as the target may come last.  A harmful
+verb is a threat only if it has a target for its object.  A text's score weighs its marked
+matches, not its single words.
 
 Which words insult or threaten is learned from labelled texts, with a few common
 threats as a start; so are the weights of the marks.
@@ -26,23 +28,26 @@ from viewloom.llm.sketches import sketch
 from viewloom.session import materialize
 
 # Input symbols.
-OTHER, CLAUSE, SENTENCE, TARGET, NEGATION, REPORT = range(6)
+OTHER, CLAUSE, SENTENCE, TARGET, OBJECT, NEGATION, REPORT = range(7)
 INSULT, THREAT = 8, 16
 # Marks that the transducers add to an insult or threat.
 DENIED, REPORTED, AIMED = 1, 2, 4
-KINDS = [match | marks for match in (INSULT, THREAT) for marks in range(8)]
+INSULTS, VERBS = ([match | marks for marks in range(8)] for match in (INSULT, THREAT))
+KINDS = INSULTS + VERBS
 
 # Words of the grammar in English, German, French and Spanish.
-TARGETS = "you your you're du dich dir ihr euch dein tu toi te vous ton tú ti usted ustedes vosotros".split()
+TARGETS = "you your you're du ihr dein tu ton tú usted ustedes vosotros".split()
+# Forms that are the object of a verb wherever they stand.
+OBJECTS = "yourself yourselves dich dir euch toi te vous ti".split()
 NEGATIONS = "not no never isn't aren't don't nicht kein keine nie ne jamais nunca jamás".split()
 REPORTS = "said says wrote called quoted sagte sagt schrieb nannte disait écrit dijo dice escribió llamó".split()
-THREATS = "kill hurt destroy töten umbringen verletzen tuer détruire matar destruir".split()
+THREATS = ("kill murder hurt stab shoot strangle destroy töten umbringen erschießen erwürgen verletzen "
+           "tuer frapper étrangler détruire matar golpear apuñalar destruir").split()
 
 # Labelled texts that the words and weights are learned from, at most (about).
 SAMPLE = 20_000
-# Terms learned, at most; longer words are also known by their first letters.
-TERMS = 2000
-STEM = 5
+# Words of more than STEM letters are also known without an ending of up to ENDING letters.
+STEM, ENDING = 4, 2
 NEGATION_REACH = 3
 
 
@@ -68,42 +73,49 @@ def compose(first: Transducer, second: Transducer, symbols) -> Transducer:
     return Transducer(arcs, first.states * second.states)
 
 
-def _marker(mark: int, opens: int, closes: tuple) -> Transducer:
-    """Marks matches between an opening symbol and the next closing one."""
-    arcs = {(0, opens): (1, opens)} | {(1, c): (0, c) for c in closes}
-    return Transducer(arcs | {(1, k): (1, k | mark) for k in KINDS}, 2)
+def _marker(mark: int, opens: tuple, closes: tuple, matches: list) -> Transducer:
+    """Marks ``matches`` between an opening symbol and the next closing one."""
+    arcs = {(0, o): (1, o) for o in opens} | {(1, c): (0, c) for c in closes}
+    return Transducer(arcs | {(1, k): (1, k | mark) for k in matches}, 2)
 
 
 def grammar() -> Transducer:
-    """Negation, reported speech and target, composed."""
+    """Negation, reported speech and an earlier target, composed."""
     arcs = {}
     for left in range(NEGATION_REACH + 1):
-        for symbol in (OTHER, TARGET, REPORT, *KINDS):
+        for symbol in (OTHER, TARGET, OBJECT, REPORT, *KINDS):
             denied = symbol | DENIED if left and symbol in KINDS else symbol
             arcs[left, symbol] = max(left - 1, 0), denied
         arcs[left, NEGATION] = NEGATION_REACH, NEGATION
         arcs[left, CLAUSE], arcs[left, SENTENCE] = (0, CLAUSE), (0, SENTENCE)
     symbols = range(max(KINDS) + 1)
-    machine = compose(Transducer(arcs, NEGATION_REACH + 1), _marker(REPORTED, REPORT, (SENTENCE,)), symbols)
-    return compose(machine, _marker(AIMED, TARGET, (CLAUSE, SENTENCE)), symbols)
+    machine = compose(Transducer(arcs, NEGATION_REACH + 1), _marker(REPORTED, (REPORT,), (SENTENCE,), KINDS), symbols)
+    # Before a verb, "you" is who does it.
+    for opens, matches in (((TARGET, OBJECT), INSULTS), ((OBJECT,), VERBS)):
+        machine = compose(machine, _marker(AIMED, opens, (CLAUSE, SENTENCE), matches), symbols)
+    return machine
 
 
 TOKEN = re.compile(r"[^\W_]+(?:'[^\W_]+)?|[,;:]|[.!?\n]+")
 SENTENCE_ENDS = re.compile(r"[.!?\n]")
 
 
+def forms(word: str) -> list[str]:
+    """The word, and what may be left of it without its ending (with a *)."""
+    return [word, *[word[:n] + "*" for n in range(len(word), max(len(word) - ENDING, STEM) - 1, -1)]]
+
+
 def terms_of(text: str) -> set[str]:
-    """The distinct words of a text, and the first letters (with a *) of longer ones."""
-    words = set(re.findall(r"[^\W_]+", text.lower()))
-    return words | {w[:STEM] + "*" for w in words if len(w) > STEM}
+    """The forms of all words of a text."""
+    return {form for word in set(re.findall(r"[^\W_]+", text.lower())) for form in forms(word)}
 
 
 class Matcher:
     """Counts the marked matches of each kind in a text."""
 
     def __init__(self, insults):
-        self.machine = grammar()
-        self.symbols = {w: s for s, ws in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) for w in ws}
+        self.forwards, self.backwards = grammar(), _marker(AIMED, (TARGET, OBJECT), (CLAUSE, SENTENCE), KINDS)
+        self.symbols = {w: s for s, ws in ((TARGET, TARGETS), (OBJECT, OBJECTS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) for w in ws}
         self.symbols |= {w: THREAT for w in THREATS} | {w: INSULT for w in insults}
         self.finder = ahocorasick.Automaton()
         for w, s in self.symbols.items():
@@ -114,7 +126,17 @@ class Matcher:
     def symbol(self, token: str) -> int:
         if not token[0].isalnum():
             return CLAUSE if token[0] in ",;:" else SENTENCE
-        return self.symbols.get(token) or self.symbols.get(token[:STEM] + "*" if len(token) > STEM else token, OTHER)
+        return next((self.symbols[form] for form in forms(token) if form in self.symbols), OTHER)
+
+    def read(self, tokens: list[str]) -> list[int]:
+        """The marked insults and threats of one sentence."""
+        written = [self.symbol(t) for t in tokens]
+        for machine in (self.forwards, self.backwards):
+            state = 0
+            for i, symbol in enumerate(written):
+                state, written[i] = machine.step(state, symbol)
+            written.reverse()
+        return [w for w in written if w in INSULTS or w in VERBS and w & AIMED]
 
     def evidence(self, text: str) -> list[float]:
         """Matches by kind on a log scale and, if there are any, the text's length on one."""
@@ -131,11 +153,8 @@ class Matcher:
             begin = max(text.rfind(c, done, start) for c in ".!?\n") + 1 or done
             close = SENTENCE_ENDS.search(text, start)
             done = close.end() if close else len(text)
-            state = 0
-            for token in TOKEN.findall(text, begin, done):
-                state, written = self.machine.step(state, self.symbol(token))
-                if written >= INSULT:
-                    out[KINDS.index(written)] += 1
+            for match in self.read(TOKEN.findall(text, begin, done)):
+                out[KINDS.index(match)] += 1
         return out
 
 
@@ -162,7 +181,8 @@ def learn_terms(texts: DataFrame) -> list[str]:
     """Terms that mark toxic texts among ``texts`` (text, toxic), strongest first.
 
     Copies of a text would lend all its words the same weight as its insults, so
-    texts that share a smallest shingle hash count once.
+    texts that share a smallest shingle hash count once.  All terms with enough evidence
+    are returned; the size of the labelled sample bounds them.
     """
     for seed in (1, 2):
         least = F.array_min(F.transform(sketch(F.col("text"), 3), lambda h: F.xxhash64(h, F.lit(seed))))
@@ -189,7 +209,7 @@ def learn_terms(texts: DataFrame) -> list[str]:
     # How unlikely chance is to gather a term in toxic texts, against the number of terms that it could.
     evidence = F.col("toxic") * F.log(F.col("toxic") / (F.col("toxic") + F.col("clean")) / usual)
     strong = counted.where((F.col("toxic") > F.col("clean")) & (evidence > math.log(max(counted.count(), 1))))
-    return [r["term"] for r in strong.orderBy(evidence.desc(), "term").limit(TERMS).collect()]
+    return [r["term"] for r in strong.orderBy(evidence.desc(), "term").collect()]
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
