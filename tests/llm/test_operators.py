@@ -203,3 +203,15 @@ def test_a_repeated_line_is_quoted_from_its_latest_writer(spark):
         messages, "thread string, message_id bigint, role string, text string")).collect()
     assert {r["message_id"]: (r["parent_id"], r["depth"]) for r in rows} == {
         1: (None, 0), 2: (1, 1), 3: (2, 2), 4: (3, 3), 5: (4, 4), 6: (None, 0)}
+
+
+def test_quotes_wrapped_anew_find_their_parent(spark):
+    # These messages are made up for the test.
+    first = "The pump in the cellar runs day and night. Since Monday it has also made a noise\nlike a kettle"
+    messages = [("t", 1, "user", first), ("t", 2, "helper", "Which pump do you mean, the old one or the new one next to it?"),
+                ("t", 3, "helper", "> The pump in the cellar\n> runs day and night. Since\n> Monday it has also\n> made a noise like\n> a kettle\nOil it."),
+                ("t", 4, "user", ">> The pump in the\n>> cellar runs day and night.\n> Which pump do you mean, the old\n> one or the new one next to it?\nThe old one."),
+                ("t", 5, "user", "> The pump in\nOne\n> do you mean\nTwo")]
+    rows = quotations.reply_order(spark.createDataFrame(
+        messages, "thread string, message_id bigint, role string, text string")).collect()
+    assert {r["message_id"]: r["parent_id"] for r in rows} == {1: None, 2: None, 3: 1, 4: 2, 5: None}

@@ -1,9 +1,10 @@
 """Conversations rebuilt from quotations.
 
-Messages answer others by quoting them with one '>' a line and level.  Each
-quoted line is traced by its hash to the latest earlier message that wrote it, the message
-quoted most at the lowest level becomes the parent, and the messages are put in
-reply order without their quotes.
+Messages answer others by quoting them with one '>' a line and level.  Quoted lines
+next to each other form a passage, whose sentences don't depend on where a mail program
+broke its lines.  Each quoted sentence and line is traced by its hash to the latest
+earlier message that wrote it, the message quoted most at the lowest level becomes the
+parent, and the messages are put in reply order without their quotes.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from viewloom.session import materialize
 
 QUOTE = r"^[ \t]*((?:>[ \t]?)+)"
+SENTENCE_END = r"[.!?]+\s+|\n"
 
 
 def parse_lines(text: Column) -> Column:
@@ -26,8 +28,18 @@ def parse_lines(text: Column) -> Column:
         F.regexp_replace(line, QUOTE, "").alias("body")))
 
 
+def sentences(lines: Column) -> Column:
+    """Sentences of the passages of each level, like ``parse_lines``; other levels and blank lines part passages."""
+    def of_level(level: Column) -> Column:
+        inside = F.transform(lines, lambda x: F.when((x["level"] == level) & (F.trim(x["body"]) != ""), x["body"])
+                             .otherwise("\n"))
+        return F.transform(F.split(F.array_join(inside, " "), SENTENCE_END),
+                           lambda sentence: F.struct(level.alias("level"), sentence.alias("body")))
+    return F.flatten(F.transform(F.array_distinct(F.transform(lines, lambda x: x["level"])), of_level))
+
+
 def normalised(body: Column) -> Column:
-    """A line without case, outer blanks, and differences in blanks and signs."""
+    """A line or sentence without case, outer blanks, and differences in blanks and signs."""
     return F.trim(F.regexp_replace(F.lower(body), r"[^\p{L}\p{N}]+", " "))
 
 
@@ -67,7 +79,7 @@ def reply_order(messages: DataFrame) -> DataFrame:
     once = messages.select("thread", "message_id", "role", "text").distinct()
     parsed = materialize(once.select("thread", "message_id", version.alias("version"), "role",
                                      parse_lines(F.col("text")).alias("lines")), "messages")
-    lines = parsed.where("message_id is not null").select(*MESSAGE, F.explode("lines").alias("line")) \
+    lines = parsed.where("message_id is not null").select(*MESSAGE, F.explode(F.concat("lines", sentences(F.col("lines")))).alias("line")) \
         .select(*MESSAGE, "line.level", normalised(F.col("line.body")).alias("line")) \
         .where("line <> ''").withColumn("hash", F.xxhash64("thread", "line"))
     # In order of time, quotes before the writers of the same message_id, the last writer so far is the one quoted.
