@@ -52,3 +52,18 @@ def test_model_evaluation_moves_no_row_per_user_and_profile(spark, sf001):
     after_scores = text[:text.index("Generate explode")]
     moved = [line for line in after_scores.splitlines() if "Exchange" in line]
     assert moved and not any("user_id" in line for line in moved)
+
+
+@pytest.mark.parametrize("name, moved_by", [
+    ("q_nb_training_counts", ("user_id#", "feature#")), ("q_nb_likelihoods", ("user_id#", "feature#")),
+    ("q_watch_recommendations", ("user_id#", "feature#")), ("q_co_viewed_videos", ("video_id#", "similar_video_id#")),
+])
+def test_large_intermediate_tables_stay_where_they_are_made(spark, sf001, name, moved_by):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = getattr(Q, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any(all(f"{sep}{c}" in line for c, sep in zip(moved_by, ("(", " "))) for line in moved)
