@@ -7,7 +7,7 @@ import math
 
 import pytest
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, norm_rows
 from viewloom import queries as Q
 from viewloom.operators import bayes, evaluation
 from viewloom.plans.experiment import Setting, evaluate, run_experiment, threshold_sweep
@@ -101,6 +101,22 @@ def test_profile_scores_match_per_feature_sums(spark):
         assert got[key] == (pytest.approx(w), pytest.approx(n))
 
 
+@pytest.mark.parametrize("setting", [{}, {"lam": 0.0}, {"laplace": True}, {"leak_free": True}], ids=str)
+def test_predictions_added_up_equal_those_of_single_users(spark, fixture, setting):
+    history, users, videos = fixture
+    # Made up for the test: a video without a country, and a user who watched as often as there are videos.
+    videos = videos.union(videos.where("video_id = 6").selectExpr("7L", "null", *videos.columns[2:]))
+    history = history.union(spark.createDataFrame([(3, 6)] * 7, history.schema))
+    thresholds = [0.0, 0.1, 5.0]
+    added = bayes.predicted_profiles(history, users, videos, thresholds=thresholds, **setting)
+    # Each task adds its users up, so no row stands for a single user and profile once users agree.
+    assert added.where("users > 1").count() and not added.where("users = 0").count()
+    scored = bayes.scored_profiles(history, users, videos, **setting)
+    for threshold in thresholds:
+        got = bayes.profile_summary(added.where(added.threshold == threshold))
+        assert norm_rows(got.collect()) == norm_rows(bayes.profile_summary(bayes.predict(scored, threshold)).collect())
+
+
 def test_empty_denominators_give_null(spark):
     conf = spark.createDataFrame([(0, 0, 0, 0, 3)], "tp long, fp long, fn long, tn long, "
                                                     "n_unscored long")
