@@ -82,3 +82,21 @@ def test_forecasts_are_as_good_as_the_most_frequent_category(spark, data_dir):
         F.avg((F.col("predicted_category") == F.col("actual_category")).cast("int")),
         F.avg((F.col("most.category") == F.col("actual_category")).cast("int"))).first()
     assert row[0] > row[1] - 0.005
+
+
+def test_rounds_leave_viewers_and_videos_where_they_are(spark, capsys):
+    # Made up for the test: two users who watched one video.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = spark.createDataFrame([(1, 7, 0.6), (2, 7, 0.4)], "user_id long, video_id long, gets double").repartition(parts, "user_id").persist()
+    influence = spark.createDataFrame([(1, 1, 0.5), (2, 1, 0.5)], "user_id long, videos long, influence double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        after = trendsetting.next_influence(links, influence, 2)
+        after.explain()
+        assert {r["user_id"]: round(r["now"], 9) for r in after.collect()} == {1: 0.585, 2: 0.415}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        links.unpersist()
+    # Only the users' influence and the sums per video are dealt anew.
+    assert capsys.readouterr().out.split("InMemoryRelation")[0].count("Exchange hashpartitioning") <= 2
