@@ -10,6 +10,7 @@ import pytest
 from tests.helpers import assert_same_rows, norm_rows
 from viewloom import queries as Q
 from viewloom.operators import bayes, evaluation
+from viewloom.operators import history as history_module
 from viewloom.plans.experiment import Setting, evaluate, run_experiment, threshold_sweep
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -153,3 +154,15 @@ def test_leak_free_model_ignores_users_without_training_views(spark, fixture):
     more = history.union(spark.createDataFrame([(3, 6)], history.schema))
     result = run_experiment(spark, more, users, videos, Setting(leak_free=True))
     assert result["n_actual"] == 1 and run_experiment(spark, more, users, videos)["n_actual"] == 2
+
+
+def test_what_a_task_gathers_does_not_grow_with_the_history(spark, fixture, monkeypatch):
+    history, users, videos = fixture
+    monkeypatch.setattr(history_module, "VIEWS_PER_TASK", 3)
+    many = history.union(history).union(history).union(history).union(history).union(history)
+    watched = bayes.watched_profiles(many, videos, bayes.test_profiles(videos))
+    assert watched.rdd.getNumPartitions() == 12
+    counts = {r["user_id"]: r for r in bayes.user_counts(many, users, videos).collect()}
+    # A user is one row, with an item for each of the catalog's ten values, also without any views.
+    assert {u: (r["pos_total"], r["kept_train_total"], len(r["pos_cnt"]), sum(r["pos_cnt"])) for u, r in counts.items()} == \
+        {1: (3, 2, 10, 12), 2: (2, 1, 10, 8), 3: (0, 0, 10, 0)}
