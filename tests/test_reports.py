@@ -137,3 +137,14 @@ def test_approx_distinct_viewers_close_to_exact(spark, sf001):
         if r["exact"] <= 100:
             assert abs(r["approx_viewers"] - r["exact"]) <= 1
         assert abs(r["approx_viewers"] - r["exact"]) <= 0.1 * r["exact"]
+
+
+def test_viewers_are_told_apart_in_as_many_tasks_as_the_history_needs(spark, monkeypatch):
+    monkeypatch.setattr(history, "VIEWS_PER_TASK", 3)
+    # Views made up for the test: 12 users watch 3 videos, the last of which is unknown.
+    views = spark.createDataFrame([(u, v) for u in range(12) for v in (1, 2, 3)], "wh_user_id bigint, wh_video_id bigint")
+    videos = spark.createDataFrame([(1, "Chess", 0.0, 0.0, ""), (2, "Chess", 0.0, 0.0, "")],
+                                   "video_id bigint, category string, lat double, long double, url string")
+    found = reports.report_distinct_viewers(views, videos)
+    assert "hashpartitioning(wh_user_id" in (plan := found._jdf.queryExecution().toString()) and ", 12), REPARTITION_BY_NUM" in plan
+    assert [tuple(r) for r in found.collect()] == [("Chess", 12), (None, 12)]

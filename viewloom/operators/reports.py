@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.operators.enrich import user_dimension, video_dimension
+from viewloom.operators.history import history_tasks
 
 
 def views_per_user(history: DataFrame) -> DataFrame:
@@ -148,11 +149,13 @@ def report_distinct_viewers(history: DataFrame, videos: DataFrame) -> DataFrame:
     """Distinct viewers per video category, largest first.
 
     Pairs are made distinct per (video, user) before the video join, so the
-    viral video contributes one row per viewer, not per view.
+    viral video contributes one row per viewer, not per view.  Both times viewers
+    are told apart in as many tasks as the history needs.
     """
-    pairs = history.select("wh_video_id", "wh_user_id").distinct()
+    tasks = history_tasks(history)
+    pairs = history.select("wh_video_id", "wh_user_id").repartition(tasks, "wh_user_id").distinct()
     frame = pairs.join(video_dimension(videos).select("wh_video_id", "category"),
-                       "wh_video_id", "left")
+                       "wh_video_id", "left").repartition(tasks, "wh_user_id")
     counts = frame.groupBy("category").agg(F.count_distinct("wh_user_id").alias("distinct_users"))
     return counts.orderBy(F.desc("distinct_users"), F.asc_nulls_last("category"))
 
