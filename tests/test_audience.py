@@ -18,7 +18,10 @@ def test_ranks_with_ties_and_gaps(spark):
              (3, 9, day(2021, 1, 1)), (1, 8, day(2021, 2, 1)), (1, 7, None)]
     history = spark.createDataFrame(views, "wh_user_id bigint, wh_video_id bigint, view_date date")
     videos = spark.createDataFrame([(8, "Eight")], "video_id bigint, title string")
-    assert {tuple(r) for r in audience.trending_by_month(history, videos).collect()} == {
+    found = audience.trending_by_month(history, videos)
+    # The history is read once; ranks and last month's ranks come from the stored numbers of viewers.
+    assert "wh_user_id" not in found._jdf.queryExecution().toString()
+    assert {tuple(r) for r in found.collect()} == {
         ("2021-01", 7, None, 2, 1, None), ("2021-01", 8, "Eight", 1, 2, None), ("2021-01", 9, None, 1, 2, None),
         ("2021-02", 8, "Eight", 1, 1, 2)}
 

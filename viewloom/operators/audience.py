@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewloom.operators.history import history_tasks
+from viewloom.session import materialize
+
 
 def trending_by_month(history: DataFrame, videos: DataFrame, top: int = 100) -> DataFrame:
     """Each month's ``top`` videos by different viewers (ties included), with last month's rank.
 
     Ranks follow from how many videos have each number of viewers, so a month
-    is never sorted as a whole.  Views without a date are left out.
+    is never sorted as a whole.  Views without a date are left out.  A video's views
+    of a month meet once, in as many tasks as the history needs, and only the numbers
+    of viewers are stored and read again.
     """
     month = F.trunc("view_date", "month")
-    viewers = (history.where(F.col("view_date").isNotNull())
-               .select(month.alias("month"), F.col("wh_video_id").alias("video_id"), "wh_user_id").distinct()
-               .groupBy("month", "video_id").agg(F.count("wh_user_id").alias("viewers")))
+    viewers = materialize(history.where(F.col("view_date").isNotNull())
+                          .select(month.alias("month"), F.col("wh_video_id").alias("video_id"), "wh_user_id")
+                          .repartition(history_tasks(history), "month", "video_id").distinct()
+                          .groupBy("month", "video_id").agg(F.count("wh_user_id").alias("viewers")), "viewers")
     more = Window.partitionBy("month").orderBy(F.desc("viewers")).rowsBetween(Window.unboundedPreceding, -1)
     ranks = (viewers.groupBy("month", "viewers").agg(F.count("*").alias("videos"))
              .select("month", "viewers", (F.coalesce(F.sum("videos").over(more), F.lit(0)) + 1).cast("int")
