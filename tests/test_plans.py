@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -67,3 +68,11 @@ def test_large_intermediate_tables_stay_where_they_are_made(spark, sf001, name,
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     moved = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
     assert moved and not any(all(f"{sep}{c}" in line for c, sep in zip(moved_by, ("(", " "))) for line in moved)
+
+
+@pytest.mark.parametrize("name", ["q_eval_confusion", "q_trending_videos", "q_nb_training_counts"])
+def test_the_watch_model_moves_views_only_to_their_users(spark, sf001, name):
+    plan = plan_text(getattr(Q, name)(spark, sf001))
+    assert "hashpartitioning(user_id#" in plan
+    # Dealt by user and video first, the history would move again for the catalog and for the user.
+    assert not re.search(r"hashpartitioning\(user_id#\d+L?, video_id#", plan)
