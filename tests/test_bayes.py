@@ -166,3 +166,11 @@ def test_what_a_task_gathers_does_not_grow_with_the_history(spark, fixture, monk
     # A user is one row, with an item for each of the catalog's ten values, also without any views.
     assert {u: (r["pos_total"], r["kept_train_total"], len(r["pos_cnt"]), sum(r["pos_cnt"])) for u, r in counts.items()} == \
         {1: (3, 2, 10, 12), 2: (2, 1, 10, 8), 3: (0, 0, 10, 0)}
+
+
+def test_stored_likelihoods_are_compressed(spark, fixture, tmp_path):
+    run_experiment(spark, *fixture, out=f"{tmp_path}/model")
+    stored = spark.read.option("header", "true").csv(f"{tmp_path}/model/{Setting().scores_folder}/likelihoods")
+    assert stored.inputFiles() and all(f.endswith(".csv.gz") for f in stored.inputFiles())
+    want = bayes.likelihood_rows(bayes.with_log_likelihoods(bayes.training_counts(*fixture)))
+    assert stored.count() == want.count()
